@@ -230,3 +230,195 @@ def predict_next_lap(spark, tables_dir, model_path: str | None = None):
         model_path = scratch_path(spark, "current-lap-model")
         models.save_model(models.fit_current_lap_model(rows), model_path)
     return models.score_current_lap(models.load_model(model_path), rows)
+
+
+# --- landed responses and loads ---------------------------------------------------
+
+def read_landed_records(spark, tables_dir):
+    from gridwalk.plans import loading
+    return loading.read_landed_records(Tables(spark, tables_dir).api_responses, "race_control")
+
+
+def endpoint_sample(spark, tables_dir):
+    from gridwalk.operators import profile
+    return profile.endpoint_sample(Tables(spark, tables_dir).api_responses)
+
+
+def profile_value_types(spark, tables_dir):
+    from gridwalk.operators import profile
+    return profile.profile_value_types(Tables(spark, tables_dir).api_responses)
+
+
+def infer_schema(spark, tables_dir):
+    from gridwalk.operators import profile
+    return profile.infer_schema(Tables(spark, tables_dir).api_responses)
+
+
+def conform_records(spark, tables_dir):
+    from gridwalk.plans import loading
+    return loading.conform_records(Tables(spark, tables_dir).api_responses)
+
+
+def insert_new_rows(spark, tables_dir):
+    from gridwalk.plans import loading
+    t = Tables(spark, tables_dir)
+    return loading.insert_new_rows(t.api_responses, t.laps)
+
+
+def upsert_ledger(spark, tables_dir, at=None):
+    """Next ledger version after loading the latest landed responses; ``at``
+    defaults to the current instant, fixed once for the whole job."""
+    import datetime as dt
+
+    from gridwalk.plans import loading
+    t = Tables(spark, tables_dir)
+    at = at or dt.datetime.now(dt.timezone.utc)
+    return loading.upsert_ledger(t.ingestion_logs, loading.loaded_triples(t.api_responses), at)
+
+
+def pending_by_ledger(spark, tables_dir):
+    from gridwalk.plans import loading
+    t = Tables(spark, tables_dir)
+    return loading.pending_by_ledger(t.sessions, t.api_responses, t.ingestion_logs)
+
+
+def read_through_sessions(spark, tables_dir):
+    from gridwalk.plans import loading
+    t = Tables(spark, tables_dir)
+    return loading.read_through_sessions(t.sessions, t.api_responses)
+
+
+def session_weather_summary(spark, tables_dir):
+    from gridwalk.plans import loading
+    return loading.session_weather_summary(Tables(spark, tables_dir).api_responses)
+
+
+def pit_backfill(spark, tables_dir, session_keys=None):
+    from gridwalk.plans import loading
+    t = Tables(spark, tables_dir)
+    return loading.pit_backfill(t.api_responses, t.pit, t.drivers, session_keys)
+
+
+def race_interval_load(spark, tables_dir):
+    from gridwalk.plans import loading
+    t = Tables(spark, tables_dir)
+    return loading.race_interval_load(t.api_responses, t.sessions)
+
+
+def stored_tables(spark, tables_dir) -> dict:
+    """Stored tables keyed by the endpoint that loads them."""
+    t = Tables(spark, tables_dir)
+    return {"meetings": t.meetings, "sessions": t.sessions, "drivers": t.drivers,
+            "laps": t.laps, "pit": t.pit, "stints": t.stints, "position": t.positions}
+
+
+def incremental_load(spark, tables_dir):
+    """Report of one incremental load of the landed responses (planned, not
+    written; see ``loading.apply_load`` to write it)."""
+    from gridwalk.plans import loading
+    t = Tables(spark, tables_dir)
+    plan = loading.incremental_load(t.api_responses, stored_tables(spark, tables_dir),
+                                    t.ingestion_logs)
+    return plan.report
+
+
+# --- quality checks -----------------------------------------------------------------
+
+def key_violations(spark, tables_dir):
+    from gridwalk.operators import quality
+    return quality.key_violations(Tables(spark, tables_dir))
+
+
+def orphan_rows(spark, tables_dir):
+    from gridwalk.operators import quality
+    return quality.orphan_rows(Tables(spark, tables_dir))
+
+
+def partition_time_series(spark, tables_dir, out_path: str | None = None):
+    """Write telemetry partitioned by UTC day and report the written days."""
+    from gridwalk.sources import partitioned
+    path = out_path or scratch_path(spark, "car-data-by-day")
+    partitioned.write_by_day(Tables(spark, tables_dir).car_data, path)
+    return partitioned.day_report(spark.read.parquet(path))
+
+
+def rebuild_dashboard_tables(spark, tables_dir, location: str | None = None):
+    t = Tables(spark, tables_dir)
+    tables = dashboards.dashboard_tables(t.sessions, t.drivers, t.laps, t.car_data)
+    return dashboards.rebuild_dashboard_tables(
+        spark, tables, location=location or scratch_path(spark, "dashboard"))
+
+
+# --- streams ------------------------------------------------------------------------
+
+def _topic_stream(spark, tables_dir):
+    from gridwalk.streaming import messages
+    return messages.read_message_files(spark, tables_dir, file_glob="topic_messages.parquet")
+
+
+def decode_messages(spark, tables_dir):
+    from gridwalk.streaming import messages
+    return messages.decode_messages(Tables(spark, tables_dir).topic_messages)
+
+
+def telemetry_dedup_stream(spark, tables_dir):
+    """Run the per-second telemetry stream to completion into a folder sink
+    and return the sink's rows."""
+    from gridwalk.streaming import live
+    base = scratch_path(spark, "telemetry-dedup")
+    q = live.run_to_folder(live.telemetry_per_second(_topic_stream(spark, tables_dir)),
+                           f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/out")
+
+
+def live_position_speed(spark, tables_dir):
+    """Run the position-telemetry stream join to completion into a folder
+    sink and return the sink's rows."""
+    from gridwalk.streaming import live
+    base = scratch_path(spark, "position-speed")
+    q = live.run_to_folder(live.position_speed(_topic_stream(spark, tables_dir)),
+                           f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/out")
+
+
+def live_running_order(spark, tables_dir):
+    from gridwalk.streaming import live
+    base = scratch_path(spark, "running-order")
+    q = live.run_running_order(_topic_stream(spark, tables_dir), f"{base}/log", f"{base}/checkpoint")
+    q.awaitTermination()
+    return live.read_running_order(spark, f"{base}/log")
+
+
+def publish_topics(spark, tables_dir, start=None, end=None, out_path: str | None = None):
+    """Replay stored positions and telemetry as topic messages; by default the
+    replay covers every stored row."""
+    import datetime as dt
+
+    from gridwalk.streaming import publish
+    t = Tables(spark, tables_dir)
+    if start is None or end is None:
+        both = (t.positions.select("date").unionByName(t.car_data.select("date"))
+                .agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first())
+        start = start or both["lo"].replace(microsecond=0) - dt.timedelta(seconds=1)
+        end = end or both["hi"] + dt.timedelta(seconds=30)
+    msgs = publish.publish_messages(t.positions, t.car_data, start, end)
+    publish.write_messages_to_folder(msgs, out_path or scratch_path(spark, "topics"))
+    return msgs
+
+
+def landed_stream_load(spark, tables_dir):
+    """Stream the landed responses into a fresh copy of the stored tables and
+    report the stored row counts afterwards."""
+    from gridwalk.sources.tables import read_table
+    from gridwalk.streaming import landed
+    base = scratch_path(spark, "landed-load")
+    for endpoint, table in [("meetings", "meetings"), ("sessions", "sessions"), ("drivers", "drivers"),
+                            ("laps", "laps"), ("pit", "pit"), ("stints", "stints"),
+                            ("position", "positions")]:
+        read_table(spark, tables_dir, table).write.parquet(f"{base}/tables/{table}")
+    schema = read_table(spark, tables_dir, "api_responses").schema
+    stream = landed.read_landed_stream(spark, tables_dir, schema, file_glob="api_responses.parquet")
+    landed.run_landed_load(stream, f"{base}/tables", f"{base}/checkpoint").awaitTermination()
+    return landed.stored_counts(spark, f"{base}/tables")
