@@ -75,3 +75,55 @@ def best_laps(laps: DataFrame) -> DataFrame:
     )
     return best.select("driver_number", "session_key", "meeting_key", "lap_number",
                        "date_start", "next_date_start", "lap_duration")
+
+
+# --- reference SQL (DuckDB, stored tables as views) -------------------------------
+# One row per lap key: least lap_duration (NULLs last), remaining ties by the
+# other columns in table order, NULLs first, as ``one_row_per_lap`` chooses.
+LAPS_ONE_PER_KEY_CTE = """
+laps1 AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY session_key, driver_number, lap_number
+      ORDER BY lap_duration ASC NULLS LAST, meeting_key ASC NULLS FIRST,
+               i1_speed ASC NULLS FIRST, i2_speed ASC NULLS FIRST, st_speed ASC NULLS FIRST,
+               date_start ASC NULLS FIRST, is_pit_out_lap ASC NULLS FIRST,
+               duration_sector_1 ASC NULLS FIRST, duration_sector_2 ASC NULLS FIRST,
+               duration_sector_3 ASC NULLS FIRST, segments_sector_1 ASC NULLS FIRST,
+               segments_sector_2 ASC NULLS FIRST, segments_sector_3 ASC NULLS FIRST) AS rn
+    FROM laps) WHERE rn = 1)"""
+
+CLEAN_LAPS_SQL = f"""
+WITH {LAPS_ONE_PER_KEY_CTE}
+SELECT driver_number, session_key, meeting_key, i1_speed, i2_speed, st_speed,
+       timezone('UTC', try_cast(trim(date_start) AS TIMESTAMPTZ)) AS date_start,
+       lap_duration,
+       CASE lower(trim(is_pit_out_lap)) WHEN 'true' THEN true WHEN 'false' THEN false END
+         AS is_pit_out_lap,
+       duration_sector_1, duration_sector_2, duration_sector_3,
+       segments_sector_1, segments_sector_2, segments_sector_3, lap_number
+FROM laps1
+"""
+
+# Every lap with its parsed start and the next lap's start (per driver and
+# session by start, NULLs last, then lap number).
+LAP_SPANS_CTE = LAPS_ONE_PER_KEY_CTE + """,
+spans AS (
+  SELECT session_key, driver_number, meeting_key, lap_number, lap_duration, date_start,
+         lead(date_start) OVER (PARTITION BY session_key, driver_number
+                                ORDER BY date_start ASC NULLS LAST, lap_number) AS next_date_start
+  FROM (SELECT session_key, driver_number, meeting_key, lap_number, lap_duration,
+               timezone('UTC', try_cast(trim(date_start) AS TIMESTAMPTZ)) AS date_start
+        FROM laps1)),
+best AS (
+  SELECT * EXCLUDE (b) FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_key, driver_number
+                                 ORDER BY lap_duration ASC NULLS LAST, lap_number) AS b
+    FROM spans) WHERE b = 1)"""
+
+BEST_LAPS_SQL = f"""
+WITH {LAP_SPANS_CTE}
+SELECT driver_number, session_key, meeting_key, lap_number, date_start, next_date_start,
+       lap_duration
+FROM best
+"""

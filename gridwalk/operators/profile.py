@@ -72,3 +72,52 @@ def endpoint_sample(api: DataFrame, n: int = 50) -> DataFrame:
     ranked = recs.select("endpoint", "response_id", "ordinal", F.row_number().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= n).select("endpoint", F.col("rank").cast("int"),
                                                    "response_id", "ordinal")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+from gridwalk.sources.landed import RESPONSES_CTE
+
+VALUE_CLASSES_CTE = RESPONSES_CTE + f""",
+kv AS (SELECT r.endpoint, j.key AS field, j.type AS jtype,
+              trim(json_extract_string(j.value, '$')) AS v
+       FROM ok_recs r, json_each(r.e) j WHERE json_type(r.e) = 'OBJECT'),
+classes AS (
+  SELECT endpoint, field, CASE
+    WHEN jtype IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'INT'
+    WHEN jtype = 'DOUBLE' THEN 'FLOAT'
+    WHEN jtype <> 'VARCHAR' OR v = '' THEN 'TEXT'
+    WHEN regexp_matches(v, '{INT_PATTERN}') THEN 'INT'
+    WHEN regexp_matches(v, '{FLOAT_PATTERN}') THEN 'FLOAT'
+    WHEN regexp_matches(v, '{DATE_PATTERN}') AND (
+         (length(v) = 10 AND try_strptime(v, '%Y-%m-%d') IS NOT NULL) OR
+         (length(v) > 10 AND try_strptime(replace(v, ' ', 'T'), '%Y-%m-%dT%H:%M:%S') IS NOT NULL))
+      THEN 'DATE'
+    ELSE 'TEXT' END AS value_class
+  FROM kv)"""
+
+PROFILE_VALUE_TYPES_SQL = f"""
+WITH {VALUE_CLASSES_CTE}
+SELECT endpoint, field, value_class, count(*) AS n FROM classes
+GROUP BY endpoint, field, value_class
+"""
+
+INFER_SCHEMA_SQL = f"""
+WITH {VALUE_CLASSES_CTE}
+SELECT endpoint, field,
+       CASE WHEN bool_or(value_class = 'FLOAT') THEN 'REAL'
+            WHEN bool_and(value_class = 'INT') THEN 'INTEGER'
+            WHEN bool_and(value_class = 'DATE') THEN 'DATE'
+            ELSE 'TEXT' END AS sql_type,
+       count(*) AS n_values
+FROM classes GROUP BY endpoint, field
+"""
+
+ENDPOINT_SAMPLE_SQL = f"""
+WITH {RESPONSES_CTE}
+SELECT endpoint, CAST(rank AS INTEGER) AS rank, response_id, CAST(ordinal AS INTEGER) AS ordinal
+FROM (SELECT endpoint, response_id, ordinal,
+             row_number() OVER (PARTITION BY endpoint ORDER BY fetched_at, response_id, ordinal)
+               AS rank
+      FROM ok_recs)
+WHERE rank <= 50
+"""

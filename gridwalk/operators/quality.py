@@ -76,3 +76,42 @@ def orphan_rows(tables) -> DataFrame:
         part = orphans_of(getattr(tables, child), getattr(tables, parent), child, parent, ccols, pcols)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+TIMESTAMP_KEY_COLUMNS = {"date"}
+
+
+def key_text_sql(columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        text = (f"strftime(timezone('UTC', {c}), '%Y-%m-%d %H:%M:%S.%f')"
+                if c in TIMESTAMP_KEY_COLUMNS else f"CAST({c} AS VARCHAR)")
+        parts.append(f"coalesce({text}, 'NULL')")
+    return "concat_ws('|', " + ", ".join(parts) + ")"
+
+
+def _key_violation_sql(table: str, keys: list[str]) -> str:
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name,
+       CASE WHEN bool_or({any_null}) THEN 'null_key' ELSE 'duplicate_key' END AS reason,
+       {key_text_sql(keys)} AS key_text, count(*) AS n_rows
+FROM {table} GROUP BY {key_text_sql(keys)}
+HAVING bool_or({any_null}) OR count(*) > 1"""
+
+
+def _orphan_sql(child: str, parent: str, ccols: list[str], pcols: list[str]) -> str:
+    present = " AND ".join(f"c.{c} IS NOT NULL" for c in ccols)
+    match = " AND ".join(f"p.{p} = c.{c}" for p, c in zip(pcols, ccols))
+    key = key_text_sql([f"c.{c}" for c in ccols])
+    return f"""
+SELECT '{child}' AS child_table, '{parent}' AS parent_table, {key} AS key_text, count(*) AS n_rows
+FROM {child} c
+WHERE {present} AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE {match})
+GROUP BY {key}"""
+
+
+KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    _key_violation_sql(t, k) for t, k in PRIMARY_KEYS.items()) + "\n"
+ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(_orphan_sql(*fk) for fk in FOREIGN_KEYS) + "\n"

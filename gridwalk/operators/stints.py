@@ -26,13 +26,14 @@ def assign_stints(laps: DataFrame, stints: DataFrame,
     session, a small, physically bounded set, so no binning is needed.
     """
     stint_columns = stint_columns or ["lap_start", "lap_end", "compound", "tyre_age_at_start"]
+    bounds = [c for c in ("lap_start", "lap_end") if c not in stint_columns]
     s = distinct_stints(stints).select(
-        *[F.col(c).alias(f"_s_{c}") for c in K], "stint_number", *stint_columns)
+        *[F.col(c).alias(f"_s_{c}") for c in K], "stint_number", *stint_columns, *bounds)
     cond = ((F.col("session_key") == F.col("_s_session_key"))
             & (F.col("driver_number") == F.col("_s_driver_number"))
             & (F.col("lap_number") >= F.col("lap_start"))
             & (F.col("lap_number") <= F.col("lap_end")))
-    joined = laps.join(s, cond, "inner").drop("_s_session_key", "_s_driver_number")
+    joined = laps.join(s, cond, "inner").drop("_s_session_key", "_s_driver_number", *bounds)
     lap_key = K + ["lap_number"]
     rest = [c for c in joined.columns if c not in lap_key and c != "stint_number"]
     return first_by_order(joined, lap_key, [-F.col("stint_number")],
@@ -50,3 +51,20 @@ def lap_stint_assignment(laps: DataFrame, stints: DataFrame) -> DataFrame:
         on_tyre.cast("int").alias("laps_on_current_tire"),
         (F.col("tyre_age_at_start") + on_tyre - 1).cast("int").alias("tyre_age"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+LAP_STINT_ASSIGNMENT_SQL = """
+WITH st AS (SELECT DISTINCT * FROM stints),
+lk AS (SELECT DISTINCT session_key, driver_number, lap_number FROM laps),
+j AS (
+  SELECT lk.*, st.stint_number, st.compound, st.lap_start, st.tyre_age_at_start,
+         row_number() OVER (PARTITION BY lk.session_key, lk.driver_number, lk.lap_number
+                            ORDER BY st.stint_number DESC) AS rn
+  FROM lk JOIN st ON st.session_key = lk.session_key AND st.driver_number = lk.driver_number
+                 AND lk.lap_number >= st.lap_start AND lk.lap_number <= st.lap_end)
+SELECT session_key, driver_number, lap_number, stint_number, compound,
+       CAST(lap_number - lap_start + 1 AS INTEGER) AS laps_on_current_tire,
+       CAST(tyre_age_at_start + lap_number - lap_start AS INTEGER) AS tyre_age
+FROM j WHERE rn = 1
+"""

@@ -56,3 +56,13 @@ def rebuild_dashboard_tables(spark: SparkSession, tables: dict[str, DataFrame],
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+SESSION_ROSTER_SQL = """
+SELECT s.year, s.meeting_key, s.session_key, s.location, s.session_name,
+       d.driver_number, d.broadcast_name
+FROM sessions s
+JOIN (SELECT DISTINCT session_key, driver_number, broadcast_name FROM drivers) d
+  ON d.session_key = s.session_key
+"""

@@ -174,3 +174,113 @@ def slow_lap_report(features: DataFrame, factor: float = 1.20) -> DataFrame:
     return kept.select("session_key", "driver_number", "lap_number", "circuit_key",
                        "current_lap_time", "best_lap_time",
                        (F.col("current_lap_time") / F.col("best_lap_time")).alias("ratio"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE
+
+LAP_FEATURES_CTE = LAPS_ONE_PER_KEY_CTE + """,
+sess AS (SELECT session_key, circuit_key, session_type,
+                try_cast(trim(date_start) AS TIMESTAMPTZ) AS s_start FROM sessions),
+ld AS (
+  SELECT l.session_key, l.driver_number, l.lap_number, l.lap_duration,
+         l.duration_sector_1, l.duration_sector_2, l.duration_sector_3,
+         s.circuit_key, s.session_type,
+         timezone('UTC', CASE WHEN l.lap_number = 1 THEN s.s_start
+                              ELSE try_cast(trim(l.date_start) AS TIMESTAMPTZ) END) AS date
+  FROM laps1 l LEFT JOIN sess s ON s.session_key = l.session_key),
+st AS (SELECT DISTINCT * FROM stints),
+asg AS (
+  SELECT * EXCLUDE (srn) FROM (
+    SELECT ld.*, st.stint_number, st.lap_start, st.compound,
+           row_number() OVER (PARTITION BY ld.session_key, ld.driver_number, ld.lap_number
+                              ORDER BY st.stint_number DESC) AS srn
+    FROM ld JOIN st ON st.session_key = ld.session_key AND st.driver_number = ld.driver_number
+                   AND ld.lap_number >= st.lap_start AND ld.lap_number <= st.lap_end)
+  WHERE srn = 1),
+pitl AS (
+  SELECT session_key, driver_number, lap_number, CAST(count(*) AS DOUBLE) AS box_stops,
+         arg_min(pit_duration, date) AS box_stop_time
+  FROM pit WHERE pit_duration IS NOT NULL AND lap_number IS NOT NULL
+  GROUP BY session_key, driver_number, lap_number),
+fp AS (
+  SELECT session_key, driver_number, position AS first_position FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_key, driver_number
+                                 ORDER BY date, position) AS r FROM positions)
+  WHERE r = 1),
+frows AS (
+  SELECT a.*, ss.date AS stint_start, p.box_stops, p.box_stop_time, f.first_position
+  FROM asg a
+  LEFT JOIN ld ss ON ss.session_key = a.session_key AND ss.driver_number = a.driver_number
+                 AND ss.lap_number = a.lap_start
+  LEFT JOIN pitl p ON p.session_key = a.session_key AND p.driver_number = a.driver_number
+                  AND p.lap_number = a.lap_number
+  LEFT JOIN fp f ON f.session_key = a.session_key AND f.driver_number = a.driver_number),
+features AS (
+  SELECT date,
+         CAST(circuit_key AS VARCHAR) AS circuit_key,
+         CAST(session_key AS VARCHAR) AS session_key,
+         driver_number, lap_number,
+         lap_duration AS current_lap_time,
+         lap_number * 100.0 / max(lap_number) OVER (PARTITION BY session_key, driver_number)
+           AS race_percentage_completed,
+         compound AS current_tire,
+         CAST(lap_number - lap_start + 1 AS INTEGER) AS laps_on_current_tire,
+         coalesce(box_stops, 0.0) AS box_stops,
+         lag(lap_duration) OVER w AS previous_lap_time,
+         lap_duration - lag(lap_duration) OVER w AS lap_time_delta,
+         sum(lap_duration) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS accumulated_time,
+         CAST(CASE WHEN session_type = 'Race' THEN
+              CASE WHEN lap_number = 1 THEN first_position
+                   ELSE row_number() OVER (PARTITION BY session_key, lap_number
+                                           ORDER BY date ASC NULLS LAST, driver_number) END
+              END AS INTEGER) AS position_in_race,
+         CASE WHEN session_type = 'Race' THEN
+              CASE WHEN lap_number = 1 THEN 0.0
+                   ELSE (epoch_us(date) - epoch_us(min(date) OVER (PARTITION BY session_key,
+                                                                   lap_number))) / 1e6 END
+              END AS time_difference_with_leader,
+         duration_sector_1 AS sector_1_time, duration_sector_2 AS sector_2_time,
+         duration_sector_3 AS sector_3_time, box_stop_time,
+         (epoch_us(date) - epoch_us(stint_start)) / 1e6 AS time_since_last_box_stop,
+         session_type
+  FROM frows
+  WINDOW w AS (PARTITION BY session_key, driver_number ORDER BY lap_number))"""
+
+LAP_FEATURES_SQL = f"WITH {LAP_FEATURES_CTE}\nSELECT * FROM features\n"
+
+# Slow-lap filter at 1.20 x the best per (circuit, year, driver).
+SLOW_LAP_CTE = LAP_FEATURES_CTE + """,
+best AS (
+  SELECT circuit_key, year(date) AS y, driver_number, min(current_lap_time) AS best_lap_time
+  FROM features
+  WHERE current_lap_time IS NOT NULL AND circuit_key IS NOT NULL AND date IS NOT NULL
+  GROUP BY circuit_key, year(date), driver_number),
+fast AS (
+  SELECT f.*, b.best_lap_time FROM features f
+  JOIN best b ON b.circuit_key = f.circuit_key AND b.y = year(f.date)
+             AND b.driver_number = f.driver_number
+  WHERE f.current_lap_time <= 1.2 * b.best_lap_time)"""
+
+DROP_SLOW_LAPS_SQL = f"""
+WITH {SLOW_LAP_CTE}
+SELECT session_key, driver_number, lap_number, circuit_key, current_lap_time, best_lap_time,
+       current_lap_time / best_lap_time AS ratio
+FROM fast
+"""
+
+TRAINING_SET_CTE = SLOW_LAP_CTE + """,
+complete AS (
+  SELECT * EXCLUDE (best_lap_time) FROM fast
+  WHERE current_lap_time IS NOT NULL AND previous_lap_time IS NOT NULL
+    AND lap_time_delta IS NOT NULL AND accumulated_time IS NOT NULL
+    AND current_tire IS NOT NULL AND current_tire <> 'TEST_UNKNOWN'),
+labelled AS (
+  SELECT *, CASE WHEN lead(laps_on_current_tire) OVER w = laps_on_current_tire + 1
+                 THEN lead(current_lap_time) OVER w END AS next_lap_time
+  FROM complete
+  WINDOW w AS (PARTITION BY session_key, driver_number ORDER BY lap_number)),
+training AS (SELECT * FROM labelled WHERE next_lap_time IS NOT NULL)"""
+
+TRAINING_SET_SQL = f"WITH {TRAINING_SET_CTE}\nSELECT * FROM training\n"

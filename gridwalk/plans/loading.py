@@ -45,7 +45,11 @@ LAPS_STORED_COLUMNS = [
     "duration_sector_3", "segments_sector_1", "segments_sector_2", "segments_sector_3",
     "lap_number",
 ]
-BODY_ORDER = [F.unix_micros("fetched_at"), F.col("response_id"), F.col("ordinal")]
+
+
+def body_order() -> list[Column]:
+    """Load order of records: fetched_at, response_id, then position in the body."""
+    return [F.unix_micros("fetched_at"), F.col("response_id"), F.col("ordinal")]
 
 
 def conform(typed: DataFrame, endpoint: str) -> DataFrame:
@@ -87,7 +91,7 @@ def insert_new_rows(api: DataFrame, laps: DataFrame) -> DataFrame:
     recs = endpoint_records(latest_per_request(api), "laps")
     recs = recs.where(F.col("driver_number").isNotNull() & F.col("session_key").isNotNull()
                       & F.col("lap_number").isNotNull())
-    first = first_by_order(recs, key, BODY_ORDER,
+    first = first_by_order(recs, key, body_order(),
                            columns=[c for c in LAPS_STORED_COLUMNS if c not in key])
     fresh = first.join(laps.select(*key), key, "left_anti")
     return fresh.select(*LAPS_STORED_COLUMNS)
@@ -231,7 +235,7 @@ def pit_backfill(api: DataFrame, pit: DataFrame, drivers: DataFrame,
     ok = recs.where(F.col("driver_number").isNotNull() & F.col("session_key").isNotNull()
                     & F.col("date").isNotNull()).join(roster, ["session_key", "driver_number"],
                                                       "left_semi")
-    first = first_by_order(ok, key, BODY_ORDER, columns=["meeting_key", "pit_duration", "lap_number"])
+    first = first_by_order(ok, key, body_order(), columns=["meeting_key", "pit_duration", "lap_number"])
     fresh = first.join(pit.select(*key), key, "left_anti")
     return fresh.select("driver_number", "session_key", "meeting_key", "date", "pit_duration",
                         "lap_number")
@@ -260,7 +264,7 @@ def race_interval_load(api: DataFrame, sessions: DataFrame,
         F.col("session_key").isNotNull() & F.col("driver_number").isNotNull()
         & F.col("date").isNotNull())
     key = ["session_key", "driver_number", "date"]
-    first = first_by_order(recs, key, BODY_ORDER, columns=["meeting_key", "gap_to_leader", "interval"])
+    first = first_by_order(recs, key, body_order(), columns=["meeting_key", "gap_to_leader", "interval"])
     return first.select("driver_number", "session_key", "meeting_key", "date",
                         "gap_to_leader", "interval")
 
@@ -296,7 +300,7 @@ def _classify(recs: DataFrame, endpoint: str, stored: DataFrame | None,
     else:
         marked = marked.withColumn("_stored", F.lit(False))
     ok = ~F.col("_null_key") & F.col("_has_parent")
-    w = Window.partitionBy(*keys).orderBy(*BODY_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*body_order())
     first = F.when(ok, F.row_number().over(w)) == 1
     status = (F.when(F.col("_null_key"), "rejected_null_key")
               .when(~F.col("_has_parent"), "rejected_missing_parent")
@@ -399,3 +403,139 @@ def apply_load(plan: LoadPlan, target_dir: str, quarantine_path: str, ledger: Da
         append_new_rows(rows.select(*cols), f"{target_dir.rstrip('/')}/{ENDPOINT_TABLE[endpoint]}", keys)
     plan.rejects.write.mode("append").parquet(quarantine_path)
     upsert_ledger(ledger, plan.loaded, at).write.mode("errorifexists").parquet(ledger_out)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+from gridwalk.sources.landed import (RECORD_SCHEMAS, RESPONSES_CTE, field_sql,
+                                     request_param_sql, typed_fields_sql)
+
+_LAPS_FIELDS = ", ".join(
+    (f"lower({field_sql(f.name, f.dataType)}) AS {f.name}" if f.name == "is_pit_out_lap"
+     else f"{field_sql(f.name, f.dataType)} AS {f.name}")
+    for f in RECORD_SCHEMAS["laps"].fields)
+_LAPS_OUT = ", ".join(LAPS_STORED_COLUMNS)
+
+READ_LANDED_RECORDS_SQL = f"""
+WITH {RESPONSES_CTE}
+SELECT response_id, CAST(ordinal AS INTEGER) AS ordinal, {typed_fields_sql('race_control')}
+FROM ok_recs WHERE endpoint = 'race_control'
+"""
+
+CONFORM_RECORDS_SQL = f"""
+WITH {RESPONSES_CTE}
+SELECT response_id, CAST(ordinal AS INTEGER) AS ordinal, {_LAPS_FIELDS}
+FROM ok_recs WHERE endpoint = 'laps'
+"""
+
+INSERT_NEW_ROWS_SQL = f"""
+WITH {RESPONSES_CTE},
+c AS (SELECT fetched_at, response_id, ordinal, {_LAPS_FIELDS}
+      FROM latest_recs WHERE endpoint = 'laps'),
+f AS (SELECT *, row_number() OVER (PARTITION BY session_key, driver_number, lap_number
+                                   ORDER BY fetched_at, response_id, ordinal) AS rn
+      FROM c WHERE driver_number IS NOT NULL AND session_key IS NOT NULL
+                AND lap_number IS NOT NULL)
+SELECT {_LAPS_OUT} FROM f
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM laps l WHERE l.session_key = f.session_key
+    AND l.driver_number = f.driver_number AND l.lap_number = f.lap_number)
+"""
+
+PENDING_BY_LEDGER_SQL = f"""
+WITH {RESPONSES_CTE},
+landed AS (
+  SELECT {field_sql('meeting_key', RECORD_SCHEMAS['sessions']['meeting_key'].dataType)} AS meeting_key,
+         {field_sql('session_key', RECORD_SCHEMAS['sessions']['session_key'].dataType)} AS session_key,
+         fetched_at, response_id, ordinal
+  FROM ok_recs WHERE endpoint = 'sessions'),
+l1 AS (
+  SELECT meeting_key, session_key FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_key
+                                 ORDER BY fetched_at DESC, response_id DESC, ordinal) AS rn
+    FROM landed WHERE session_key IS NOT NULL)
+  WHERE rn = 1 AND session_key NOT IN (SELECT session_key FROM sessions)),
+every AS (SELECT meeting_key, session_key FROM sessions
+          UNION ALL SELECT meeting_key, session_key FROM l1),
+t AS (SELECT * FROM (VALUES ('drivers'), ('laps'), ('pit'), ('position'), ('race_control'),
+                            ('stints')) v(table_name))
+SELECT DISTINCT t.table_name, e.meeting_key, e.session_key
+FROM every e, t
+WHERE NOT EXISTS (SELECT 1 FROM ingestion_logs g WHERE g.table_name = t.table_name
+                    AND g.meeting_key = e.meeting_key AND g.session_key = e.session_key)
+"""
+
+READ_THROUGH_SESSIONS_SQL = f"""
+WITH {RESPONSES_CTE},
+meets AS (SELECT DISTINCT m FROM (
+  SELECT {field_sql('meeting_key', RECORD_SCHEMAS['meetings']['meeting_key'].dataType)} AS m
+  FROM latest_recs WHERE endpoint = 'meetings') WHERE m IS NOT NULL),
+stored AS (
+  SELECT meeting_key, session_key, 'stored' AS source, session_name,
+         timezone('UTC', try_cast(trim(date_start) AS TIMESTAMPTZ)) AS date_start
+  FROM sessions WHERE meeting_key IN (SELECT m FROM meets)),
+landed AS (
+  SELECT {request_param_sql('meeting_key')} AS meeting_key,
+         {field_sql('session_key', RECORD_SCHEMAS['sessions']['session_key'].dataType)} AS session_key,
+         json_extract_string(e, '$.session_name') AS session_name,
+         json_extract_string(e, '$.date_start') AS date_text, response_id, ordinal
+  FROM latest_recs WHERE endpoint = 'sessions'),
+l2 AS (
+  SELECT *, row_number() OVER (PARTITION BY meeting_key, session_key
+                               ORDER BY response_id, ordinal) AS rn
+  FROM landed
+  WHERE session_key IS NOT NULL AND meeting_key IN (SELECT m FROM meets)
+    AND meeting_key NOT IN (SELECT meeting_key FROM stored))
+SELECT meeting_key, session_key, source, session_name, date_start FROM stored
+UNION ALL
+SELECT meeting_key, session_key, 'landed', session_name,
+       timezone('UTC', try_cast(trim(date_text) AS TIMESTAMPTZ))
+FROM l2 WHERE rn = 1
+"""
+
+SESSION_WEATHER_SUMMARY_SQL = f"""
+WITH {RESPONSES_CTE},
+w AS (SELECT DISTINCT {typed_fields_sql('weather')} FROM latest_recs WHERE endpoint = 'weather')
+SELECT session_key, count(DISTINCT date) AS n_readings,
+       min(air_temperature) AS min_air, max(air_temperature) AS max_air,
+       min(track_temperature) AS min_track, max(track_temperature) AS max_track,
+       avg(humidity) AS mean_humidity, bool_or(rainfall > 0) AS any_rain,
+       max(wind_speed) AS max_wind
+FROM w WHERE session_key IS NOT NULL GROUP BY session_key
+"""
+
+PIT_BACKFILL_SQL = f"""
+WITH {RESPONSES_CTE},
+roster AS (SELECT DISTINCT session_key, driver_number FROM drivers),
+resp AS (SELECT * FROM latest_recs
+         WHERE endpoint = 'pit' AND {request_param_sql('session_key')}
+               IN (SELECT session_key FROM roster)),
+recs AS (SELECT fetched_at, response_id, ordinal, {typed_fields_sql('pit')} FROM resp),
+okr AS (SELECT * FROM recs r
+        WHERE driver_number IS NOT NULL AND session_key IS NOT NULL AND date IS NOT NULL
+          AND EXISTS (SELECT 1 FROM roster d WHERE d.session_key = r.session_key
+                        AND d.driver_number = r.driver_number)),
+f AS (SELECT *, row_number() OVER (PARTITION BY session_key, driver_number, date
+                                   ORDER BY fetched_at, response_id, ordinal) AS rn FROM okr)
+SELECT driver_number, session_key, meeting_key, date, pit_duration, lap_number FROM f
+WHERE rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM pit p WHERE p.session_key = f.session_key AND p.driver_number = f.driver_number
+    AND timezone('UTC', p.date) = f.date)
+"""
+
+RACE_INTERVAL_LOAD_SQL = f"""
+WITH {RESPONSES_CTE},
+races AS (
+  SELECT session_key FROM sessions WHERE session_name = 'Race'
+  UNION
+  SELECT {field_sql('session_key', RECORD_SCHEMAS['sessions']['session_key'].dataType)}
+  FROM ok_recs WHERE endpoint = 'sessions' AND json_extract_string(e, '$.session_name') = 'Race'),
+iv AS (SELECT * FROM latest_recs
+       WHERE endpoint = 'intervals'
+         AND {request_param_sql('driver_number')} IS NOT NULL
+         AND {request_param_sql('session_key')} IN (SELECT session_key FROM races)),
+recs AS (SELECT fetched_at, response_id, ordinal, {typed_fields_sql('intervals')} FROM iv),
+f AS (SELECT *, row_number() OVER (PARTITION BY session_key, driver_number, date
+                                   ORDER BY fetched_at, response_id, ordinal) AS rn
+      FROM recs WHERE session_key IS NOT NULL AND driver_number IS NOT NULL AND date IS NOT NULL)
+SELECT driver_number, session_key, meeting_key, date, gap_to_leader, "interval" FROM f WHERE rn = 1
+"""

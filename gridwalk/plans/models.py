@@ -163,3 +163,18 @@ def stand_in_metrics(training: DataFrame) -> DataFrame:
             .unionByName(race_rows.select(F.lit("race").alias("scope"), "*")))
     return both.select("scope", F.col("n").cast("long").alias("n"),
                        F.sqrt("mse").alias("rmse"), "mae", "mse")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+from gridwalk.plans.features import TRAINING_SET_CTE
+
+REGRESSION_METRICS_SQL = f"""
+WITH {TRAINING_SET_CTE},
+e AS (SELECT current_lap_time - next_lap_time AS e, session_type = 'Race' AS race FROM training),
+s AS (
+  SELECT 'all' AS scope, count(*) AS n, avg(e * e) AS mse, avg(abs(e)) AS mae FROM e
+  UNION ALL
+  SELECT 'race', count(*) FILTER (WHERE race), avg(e * e) FILTER (WHERE race),
+         avg(abs(e)) FILTER (WHERE race) FROM e)
+SELECT scope, n, sqrt(mse) AS rmse, mae, mse FROM s
+"""

@@ -84,3 +84,61 @@ def split_counts(training: DataFrame, seed: int = DEFAULT_SEED, holdout_session=
         "method string, split string")
     return (frame.join(counted, ["method", "split"], "left")
             .select("method", "split", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+from gridwalk.plans.features import LAP_FEATURES_CTE, TRAINING_SET_CTE
+
+
+def unit_hash_sql(*parts: str, seed: int = DEFAULT_SEED) -> str:
+    """DuckDB text of :func:`unit_hash` over the given column expressions."""
+    joined = " || '|' || ".join(f"CAST({p} AS VARCHAR)" for p in parts)
+    return (f"CAST(('0x' || substr(md5('{seed}|' || {joined}), 1, 8)) AS BIGINT) "
+            f"/ 4294967296.0")
+
+
+ROW_SPLIT_SQL = f"""
+WITH {LAP_FEATURES_CTE},
+u AS (
+  SELECT session_key, driver_number, lap_number,
+         {unit_hash_sql('session_key', 'driver_number', 'lap_number')} AS u
+  FROM features
+  WHERE current_lap_time IS NOT NULL AND previous_lap_time IS NOT NULL
+    AND lap_time_delta IS NOT NULL AND accumulated_time IS NOT NULL
+    AND current_tire IS NOT NULL AND current_tire <> 'TEST_UNKNOWN')
+SELECT session_key, driver_number, lap_number, u,
+       CASE WHEN u < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM u
+"""
+
+GROUP_SPLIT_SQL = f"""
+WITH {TRAINING_SET_CTE},
+g AS (SELECT circuit_key, session_key, count(*) AS n_rows FROM training
+      GROUP BY circuit_key, session_key),
+u AS (SELECT *, {unit_hash_sql('circuit_key', 'session_key')} AS u FROM g)
+SELECT circuit_key, session_key, u, CASE WHEN u <= 0.8 THEN 'train' ELSE 'test' END AS split,
+       n_rows
+FROM u
+"""
+
+SPLIT_COUNTS_SQL = f"""
+WITH {TRAINING_SET_CTE},
+hold AS (
+  SELECT session_key FROM training WHERE session_type = 'Race'
+  GROUP BY session_key ORDER BY count(*) DESC, CAST(session_key AS BIGINT) LIMIT 1),
+marked AS (
+  SELECT 'row' AS method,
+         CASE WHEN {unit_hash_sql('session_key', 'driver_number', 'lap_number')} < 0.8
+              THEN 'train' ELSE 'test' END AS split FROM training
+  UNION ALL
+  SELECT 'group', CASE WHEN {unit_hash_sql('circuit_key', 'session_key')} <= 0.8
+                       THEN 'train' ELSE 'test' END FROM training
+  UNION ALL
+  SELECT 'holdout', CASE WHEN session_key IN (SELECT session_key FROM hold)
+                         THEN 'test' ELSE 'train' END FROM training),
+frame AS (SELECT * FROM (VALUES ('row'), ('group'), ('holdout')) m(method),
+                        (VALUES ('train'), ('test')) s(split))
+SELECT f.method, f.split, count(m.method) AS n_rows
+FROM frame f LEFT JOIN marked m ON m.method = f.method AND m.split = f.split
+GROUP BY f.method, f.split
+"""

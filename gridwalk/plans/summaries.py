@@ -184,3 +184,128 @@ def tyre_dummy_columns(training: DataFrame, levels: list[str] | None = None) ->
     cols = [F.when(F.col("current_tire") == lv, 1).otherwise(0).cast("int").alias(f"tire_{lv}")
             for lv in levels]
     return training.select("session_key", "driver_number", "lap_number", "current_tire", *cols)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE
+
+OFFSET_PATTERN_SQL = r"'^([+-]?)(\d{1,2}):(\d{2}):(\d{2})$'"
+
+PARSE_SESSION_TIMES_SQL = f"""
+WITH p AS (
+  SELECT *, try_cast(trim(date_start) AS TIMESTAMPTZ) AS s,
+         try_cast(trim(date_end) AS TIMESTAMPTZ) AS e,
+         regexp_matches(trim(gmt_offset), {OFFSET_PATTERN_SQL}) AS ok,
+         try_cast(regexp_extract(trim(gmt_offset), {OFFSET_PATTERN_SQL}, 2) AS INTEGER) AS hh,
+         try_cast(regexp_extract(trim(gmt_offset), {OFFSET_PATTERN_SQL}, 3) AS INTEGER) AS mm,
+         try_cast(regexp_extract(trim(gmt_offset), {OFFSET_PATTERN_SQL}, 4) AS INTEGER) AS ss,
+         CASE WHEN regexp_extract(trim(gmt_offset), {OFFSET_PATTERN_SQL}, 1) = '-' THEN -1 ELSE 1 END
+           AS sgn
+  FROM sessions)
+SELECT session_key, meeting_key, session_type, session_name,
+       timezone('UTC', s) AS start_utc, timezone('UTC', e) AS end_utc,
+       (epoch_us(e) - epoch_us(s)) / 1e6 / 60.0 AS duration_minutes,
+       CASE WHEN ok AND mm < 60 AND ss < 60
+            THEN timezone('UTC', s) + to_seconds(sgn * (hh * 3600 + mm * 60 + ss)) END
+         AS local_start
+FROM p
+"""
+
+FINAL_POSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT session_key, driver_number, date, position FROM positions),
+r AS (SELECT *, row_number() OVER (PARTITION BY session_key, driver_number
+                                   ORDER BY date DESC, position ASC) AS rn,
+             count(*) OVER (PARTITION BY session_key, driver_number) AS n
+      FROM d)
+SELECT session_key, driver_number, position, timezone('UTC', date) AS last_change,
+       n AS n_changes
+FROM r WHERE rn = 1
+"""
+
+STINT_PACE_SQL = f"""
+WITH {LAPS_ONE_PER_KEY_CTE},
+st AS (SELECT DISTINCT * FROM stints),
+j AS (
+  SELECT l.session_key, l.driver_number, l.lap_number, l.lap_duration, st.stint_number,
+         st.compound,
+         row_number() OVER (PARTITION BY l.session_key, l.driver_number, l.lap_number
+                            ORDER BY st.stint_number DESC) AS rn
+  FROM laps1 l JOIN st ON st.session_key = l.session_key AND st.driver_number = l.driver_number
+                      AND l.lap_number >= st.lap_start AND l.lap_number <= st.lap_end)
+SELECT session_key, driver_number, stint_number, max(compound) AS compound,
+       count(*) AS n_laps, count(lap_duration) AS n_timed, min(lap_duration) AS best_lap,
+       avg(lap_duration) AS mean_lap
+FROM j WHERE rn = 1 GROUP BY session_key, driver_number, stint_number
+"""
+
+PIT_STOP_SUMMARY_SQL = """
+SELECT session_key, driver_number, count(*) AS n_visits, count(pit_duration) AS n_timed,
+       sum(pit_duration) AS total_pit_time, min(pit_duration) AS shortest_pit_time,
+       timezone('UTC', min(date)) AS first_visit
+FROM pit GROUP BY session_key, driver_number
+"""
+
+COMPOUND_CODES_SQL = """
+SELECT DISTINCT session_key, driver_number, stint_number, compound,
+       CAST(CASE compound WHEN 'SOFT' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HARD' THEN 3
+            WHEN 'INTERMEDIATE' THEN 4 WHEN 'WET' THEN 5 WHEN 'TEST_UNKNOWN' THEN 6
+            WHEN 'UNKNOWN' THEN 7 ELSE -1 END AS INTEGER) AS compound_code
+FROM stints
+"""
+
+BEST_LAP_BY_CIRCUIT_YEAR_SQL = """
+SELECT s.circuit_key, s.year, l.driver_number, min(l.lap_duration) AS best_lap,
+       count(DISTINCT CAST(l.session_key AS VARCHAR) || '|' || CAST(l.lap_number AS VARCHAR))
+         AS n_timed_laps
+FROM laps l JOIN sessions s ON s.session_key = l.session_key
+WHERE l.lap_duration IS NOT NULL
+GROUP BY s.circuit_key, s.year, l.driver_number
+"""
+
+TIME_CHUNKS_SQL = """
+WITH r AS (
+  SELECT session_key, try_cast(trim(date_start) AS TIMESTAMPTZ) AS s,
+         try_cast(trim(date_end) AS TIMESTAMPTZ) AS e
+  FROM sessions WHERE session_name = 'Race'),
+k AS (
+  SELECT session_key, s,
+         unnest(range(0, CAST(floor((epoch_us(e) - epoch_us(s)) / 600e6) AS BIGINT) + 1))
+           AS chunk_index
+  FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e),
+d AS (SELECT DISTINCT session_key, driver_number FROM drivers)
+SELECT k.session_key, d.driver_number, CAST(k.chunk_index AS INTEGER) AS chunk_index,
+       timezone('UTC', k.s + to_minutes(CAST(10 * k.chunk_index AS BIGINT))) AS chunk_start,
+       timezone('UTC', k.s + to_minutes(CAST(10 * (k.chunk_index + 1) AS BIGINT))) AS chunk_end
+FROM k JOIN d ON d.session_key = k.session_key
+"""
+
+PENDING_RACE_DRIVERS_SQL = """
+SELECT s.meeting_key, d.session_key, d.driver_number
+FROM (SELECT DISTINCT session_key, driver_number FROM drivers) d
+JOIN sessions s ON s.session_key = d.session_key AND s.session_name = 'Race'
+WHERE NOT EXISTS (SELECT 1 FROM car_data c
+                  WHERE c.session_key = d.session_key AND c.driver_number = d.driver_number)
+"""
+
+from gridwalk.plans.features import TRAINING_SET_CTE
+
+TYRE_INDEX_SQL = f"""
+WITH {TRAINING_SET_CTE}
+SELECT current_tire, count(*) AS n_rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, current_tire) - 1 AS INTEGER) AS tyre_index
+FROM training GROUP BY current_tire
+"""
+
+TYRE_ONE_HOT_SQL = f"""
+WITH {TRAINING_SET_CTE},
+lv AS (
+  SELECT current_tire,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, current_tire) - 1 AS INTEGER) AS tyre_index,
+         count(*) OVER () AS L
+  FROM training GROUP BY current_tire)
+SELECT t.session_key, t.driver_number, t.lap_number, t.current_tire, lv.tyre_index,
+       list_transform(range(0, lv.L - 1),
+                      lambda i: CASE WHEN i = lv.tyre_index THEN 1.0 ELSE 0.0 END)::DOUBLE[]
+         AS tyre_vector
+FROM training t JOIN lv ON lv.current_tire = t.current_tire
+"""

@@ -123,3 +123,54 @@ def segments_text(col: Column | str) -> Column:
     elements are written NULL; a NULL array stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isNotNull(), F.concat(F.lit("{"), F.array_join(c, ",", "NULL"), F.lit("}")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Successful responses, the latest per request, and their records (``e``: the
+# element's JSON, ``ordinal``: its 1-based position).
+RESPONSES_CTE = """
+ok AS (SELECT * FROM api_responses
+       WHERE http_status = 200 AND coalesce(json_valid(body), false)
+         AND json_type(body) = 'ARRAY'),
+latest AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY endpoint, request_query
+                                 ORDER BY fetched_at DESC, response_id DESC) AS rn FROM ok)
+  WHERE rn = 1),
+ok_recs AS (SELECT response_id, endpoint, request_query, fetched_at,
+                   unnest(range(1, CAST(json_array_length(body) AS BIGINT) + 1)) AS ordinal,
+                   unnest(json_extract(body, '$[*]')) AS e
+            FROM ok),
+latest_recs AS (SELECT r.* FROM ok_recs r JOIN latest l ON l.response_id = r.response_id)"""
+
+
+def field_sql(name: str, dtype, source: str = "e") -> str:
+    """DuckDB expression decoding one record field as ``from_json`` does:
+    numbers must be JSON numbers of a fitting kind, text takes any value."""
+    path = f"'$.{name}'"
+    if isinstance(dtype, (IntegerType, LongType)):
+        t = "INTEGER" if isinstance(dtype, IntegerType) else "BIGINT"
+        return (f"CASE WHEN json_type({source}, {path}) IN ('BIGINT', 'UBIGINT') "
+                f"THEN try_cast(json_extract_string({source}, {path}) AS {t}) END")
+    if isinstance(dtype, DoubleType):
+        return (f"CASE WHEN json_type({source}, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN try_cast(json_extract_string({source}, {path}) AS DOUBLE) END")
+    if isinstance(dtype, ArrayType):
+        return (f"CASE WHEN json_type({source}, {path}) = 'ARRAY' THEN '{{' || array_to_string("
+                f"list_transform(CAST(json_extract({source}, {path}) AS VARCHAR[]), "
+                f"lambda x: coalesce(x, 'NULL')), ',') || '}}' END")
+    return f"json_extract_string({source}, {path})"
+
+
+def typed_fields_sql(endpoint: str, source: str = "e", parse_instants: bool = True) -> str:
+    cols = []
+    for f in RECORD_SCHEMAS[endpoint].fields:
+        expr = field_sql(f.name, f.dataType, source)
+        if parse_instants and f.name in INSTANT_COLUMNS.get(endpoint, []):
+            expr = f"timezone('UTC', try_cast(trim({expr}) AS TIMESTAMPTZ))"
+        cols.append(f'{expr} AS "{f.name}"')
+    return ", ".join(cols)
+
+
+def request_param_sql(name: str) -> str:
+    return (f"try_cast(regexp_extract(request_query, '(?:^|&){name}=(-?[0-9]+)(?:&|$)', 1) "
+            f"AS BIGINT)")

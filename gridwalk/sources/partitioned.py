@@ -32,3 +32,11 @@ def day_report(df: DataFrame, ts: str = "date") -> DataFrame:
                                   F.min(ts).alias("first_sample"),
                                   F.max(ts).alias("last_sample"))
             .select(F.col("day").cast("date").alias("day"), "n_rows", "first_sample", "last_sample"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+PARTITION_TIME_SERIES_SQL = """
+SELECT CAST(timezone('UTC', date) AS DATE) AS day, count(*) AS n_rows,
+       timezone('UTC', min(date)) AS first_sample, timezone('UTC', max(date)) AS last_sample
+FROM car_data GROUP BY 1
+"""

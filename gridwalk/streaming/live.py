@@ -99,3 +99,18 @@ def run_running_order(raw: DataFrame, log_path: str, checkpoint: str,
 
 __all__ = ["telemetry_per_second", "position_changes", "position_speed", "run_to_folder",
            "latest_position_updates", "read_running_order", "run_running_order", "TELEMETRY"]
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+from gridwalk.streaming.messages import DECODED_MESSAGES_CTE
+
+LIVE_RUNNING_ORDER_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+p AS (SELECT * FROM decoded
+      WHERE topic = '{POSITION_TOPIC}' AND driver_number IS NOT NULL AND session_key IS NOT NULL
+        AND meeting_key IS NOT NULL AND date IS NOT NULL AND position IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY session_key, driver_number
+                                   ORDER BY date DESC, position ASC, meeting_key DESC) AS rn
+      FROM p)
+SELECT session_key, driver_number, meeting_key, position, date AS last_change FROM r WHERE rn = 1
+"""

@@ -81,3 +81,32 @@ def keyed_events(raw: DataFrame, topic: str) -> DataFrame:
     for c in IDS:
         ok = ok & F.col(c).isNotNull()
     return d.where(ok).withColumn("second", truncate_to_second("date"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+def _json_int(field: str, sql_type: str = "INTEGER") -> str:
+    return (f"CASE WHEN json_type(v, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN try_cast(json_extract_string(v, '$.{field}') AS {sql_type}) END")
+
+
+DECODED_MESSAGES_CTE = f"""
+m0 AS (SELECT *, coalesce(json_valid(value), false) AS ok FROM topic_messages),
+m AS (SELECT *, CASE WHEN ok THEN value ELSE '{{}}' END AS v FROM m0),
+decoded AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts,
+         {_json_int('driver_number')} AS driver_number,
+         {_json_int('session_key', 'BIGINT')} AS session_key,
+         {_json_int('meeting_key', 'BIGINT')} AS meeting_key,
+         CASE WHEN json_type(v, '$.date') = 'VARCHAR' THEN timezone('UTC',
+              try_cast(trim(json_extract_string(v, '$.date')) AS TIMESTAMPTZ)) END AS date,
+         CASE WHEN topic = '{POSITION_TOPIC}' THEN {_json_int('position')} END AS position,
+         {", ".join(f"CASE WHEN topic = '{CAR_DATA_TOPIC}' THEN {_json_int(c)} END AS {c}"
+                    for c in TELEMETRY)}
+  FROM m)"""
+
+DECODE_MESSAGES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT topic, kafka_partition, kafka_offset, driver_number, session_key, meeting_key, date,
+       position, rpm, speed, n_gear, throttle, brake, drs
+FROM decoded
+"""
