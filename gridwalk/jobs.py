@@ -422,3 +422,20 @@ def landed_stream_load(spark, tables_dir):
     stream = landed.read_landed_stream(spark, tables_dir, schema, file_glob="api_responses.parquet")
     landed.run_landed_load(stream, f"{base}/tables", f"{base}/checkpoint").awaitTermination()
     return landed.stored_counts(spark, f"{base}/tables")
+
+
+def lap_time_network(spark, tables_dir, session_key=None, model_path: str | None = None):
+    """Train the feed-forward network on the training set with one race
+    session held out, save its weights, and report held-out MSE, MAE, RMSE."""
+    from gridwalk.plans import network
+    training = materialize(_training(spark, tables_dir), "training-set")
+    levels = summaries.tyre_levels(training)
+    wide = summaries.tyre_dummy_columns(training, levels).drop("current_tire")
+    rows = training.join(wide, ["session_key", "driver_number", "lap_number"], "inner")
+    rows = splits.with_holdout_split(rows, session_key)
+    inputs = [*models.NEXT_LAP_INPUTS, *[f"tire_{lv}" for lv in levels]]
+    model, _ = network.train_network(rows.where(F.col("split") == "train"), inputs, "next_lap_time")
+    path = model_path or scratch_path(spark, "lap-time-network")
+    network.save_network(spark, model, path)
+    loaded = network.load_network(spark, path)
+    return network.holdout_metrics(network.score(rows, loaded), "next_lap_time")
