@@ -16,30 +16,40 @@ def distinct_stints(stints: DataFrame) -> DataFrame:
     return first_by_order(stints, STINT_KEY, [F.col(c) for c in rest], columns=rest)
 
 
-def assign_stints(laps: DataFrame, stints: DataFrame,
-                  stint_columns: list[str] | None = None) -> DataFrame:
-    """Attach to each lap the stint whose inclusive range holds it.
-
-    Equi-join on (session, driver) with a range condition; a NULL ``lap_end``
-    matches nothing, laps in no stint drop, and where stints overlap the highest
-    stint number wins. Each lap meets only the stints of its own driver and
-    session, a small, physically bounded set, so no binning is needed.
-    """
+def stint_candidates(laps: DataFrame, stints: DataFrame, stint_columns: list[str] | None = None,
+                     distinct: bool = True) -> DataFrame:
+    """Every (lap, stint) pair of the same session and driver whose inclusive
+    range holds the lap; a NULL ``lap_end`` matches nothing.
+
+    Equi-join on (session, driver) with a range condition: each lap meets only
+    the stints of its own driver and session, a small, physically bounded set
+    (tyre sets per car and session), so no binning is needed."""
     stint_columns = stint_columns or ["lap_start", "lap_end", "compound", "tyre_age_at_start"]
     bounds = [c for c in ("lap_start", "lap_end") if c not in stint_columns]
-    s = distinct_stints(stints).select(
+    s = (distinct_stints(stints) if distinct else stints).select(
         *[F.col(c).alias(f"_s_{c}") for c in K], "stint_number", *stint_columns, *bounds)
     cond = ((F.col("session_key") == F.col("_s_session_key"))
             & (F.col("driver_number") == F.col("_s_driver_number"))
             & (F.col("lap_number") >= F.col("lap_start"))
             & (F.col("lap_number") <= F.col("lap_end")))
-    joined = laps.join(s, cond, "inner").drop("_s_session_key", "_s_driver_number", *bounds)
+    return laps.join(s, cond, "inner").drop("_s_session_key", "_s_driver_number", *bounds)
+
+
+def resolve_overlaps(candidates: DataFrame) -> DataFrame:
+    """One stint per lap: where stints overlap, the highest stint number."""
     lap_key = K + ["lap_number"]
-    rest = [c for c in joined.columns if c not in lap_key and c != "stint_number"]
-    return first_by_order(joined, lap_key, [-F.col("stint_number")],
+    rest = [c for c in candidates.columns if c not in lap_key and c != "stint_number"]
+    return first_by_order(candidates, lap_key, [-F.col("stint_number")],
                           columns=["stint_number"] + rest)
 
 
+def assign_stints(laps: DataFrame, stints: DataFrame,
+                  stint_columns: list[str] | None = None, distinct: bool = True) -> DataFrame:
+    """Attach to each lap the stint whose inclusive range holds it; laps in no
+    stint drop, and where stints overlap the highest stint number wins."""
+    return resolve_overlaps(stint_candidates(laps, stints, stint_columns, distinct))
+
+
 def lap_stint_assignment(laps: DataFrame, stints: DataFrame) -> DataFrame:
     """Every lap key inside a stint, with its stint, compound as stored, laps
     on the current tyre set and the tyre age."""

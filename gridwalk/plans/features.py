@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from gridwalk.functions.times import parse_instant, seconds_between
 from gridwalk.operators.laps import one_row_per_lap
 from gridwalk.operators.rows import first_by_order
-from gridwalk.operators.stints import assign_stints
+from gridwalk.operators.stints import distinct_stints, resolve_overlaps, stint_candidates
 
 K = ["session_key", "driver_number"]
 LAP_KEY = K + ["lap_number"]
@@ -35,8 +35,12 @@ FEATURE_COLUMNS = [
 
 def dated_laps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per lap key with its start instant: the session start for lap 1,
-    else the lap's own ``date_start``; plus the session's circuit and type."""
-    one = one_row_per_lap(laps).select(
+    else the lap's own ``date_start``; plus the session's circuit and type.
+
+    Laps are hash-partitioned by (session, driver) once; every later step of
+    the feature plan (dedup, stint range join, per-driver windows) is keyed on
+    a superset of those columns and reuses this partitioning."""
+    one = one_row_per_lap(laps.repartition(*K)).select(
         *LAP_KEY, "date_start", "lap_duration",
         "duration_sector_1", "duration_sector_2", "duration_sector_3")
     sess = sessions.select(
@@ -51,16 +55,18 @@ def dated_laps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def pit_per_lap(pit: DataFrame) -> DataFrame:
-    """Per lap: number of timed pit visits and the earliest timed duration."""
+    """Per lap: number of timed pit visits and the earliest timed duration.
+    Pit rows are few per driver, so they are partitioned by (session, driver)
+    like the laps and aggregated without a further shuffle."""
     timed = pit.where(F.col("pit_duration").isNotNull() & F.col("lap_number").isNotNull())
-    return (timed.groupBy(*LAP_KEY)
+    return (timed.repartition(*K).groupBy(*LAP_KEY)
             .agg(F.count(F.lit(1)).cast("double").alias("box_stops"),
                  F.min(F.struct("date", "pit_duration"))["pit_duration"].alias("box_stop_time")))
 
 
 def first_position(positions: DataFrame) -> DataFrame:
     """Each driver's earliest position record in a session (ties: smaller
-    position)."""
+    position). Combined map-side before the shuffle on (session, driver)."""
     return (positions.groupBy(*K)
             .agg(F.min(F.struct("date", "position"))["position"].alias("_first_position")))
 
@@ -70,11 +76,17 @@ def lap_features(laps: DataFrame, sessions: DataFrame, positions: DataFrame,
     """The 21-column per-lap feature table, one row per lap key in a stint."""
     lapd = dated_laps(laps, sessions)
 
-    # Start instant of each stint: the date of its first lap.
-    starts = lapd.select(*K, F.col("lap_number").alias("lap_start"),
-                         F.col("date").alias("stint_start"))
-    assigned = assign_stints(lapd, stints, ["lap_start", "lap_end", "compound"])
-    assigned = assigned.join(starts, K + ["lap_start"], "left")
+    # Each stint's start instant is the date of its first lap. The range join
+    # already pairs every stint with all its laps, so the start is read from
+    # those pairs (before overlaps are resolved) instead of a second pass
+    # over the laps; all of it stays within the (session, driver) partitioning.
+    candidates = stint_candidates(lapd, distinct_stints(stints.repartition(*K)),
+                                  ["lap_start", "lap_end", "compound"], distinct=False)
+    per_stint = Window.partitionBy(*K, "stint_number")
+    candidates = candidates.withColumn(
+        "stint_start", F.max(F.when(F.col("lap_number") == F.col("lap_start"), F.col("date")))
+        .over(per_stint))
+    assigned = resolve_overlaps(candidates)
 
     rows = (assigned
             .join(pit_per_lap(pit), LAP_KEY, "left")
