@@ -23,7 +23,13 @@ def one_row_per_lap(laps: DataFrame) -> DataFrame:
     the least ``lap_duration`` (NULLs last). Remaining ties (same duration,
     other columns differ) go to the smallest values of the other columns in
     table order, so every job picks the same row. Pass whole lap rows so that
-    all jobs resolve a key identically."""
+    all jobs resolve a key identically.
+
+    Rows are hash-partitioned by (session, driver) first: repeated keys are
+    rare, so little is lost by skipping a map-side combine, and every
+    consumer (per-driver windows, stint joins) then reuses this partitioning
+    instead of shuffling the laps again."""
+    laps = laps.repartition(*K)
     canonical = [c for c in LAP_COLUMNS if c in laps.columns]
     extra = [c for c in laps.columns if c not in LAP_COLUMNS]
     rest = [c for c in canonical + extra if c not in LAP_KEY and c != "lap_duration"]
