@@ -309,7 +309,14 @@ def _classify(recs: DataFrame, endpoint: str, stored: DataFrame | None,
     return marked.withColumn("_status", status)
 
 
-def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataFrame) -> LoadPlan:
+def latest_records(api: DataFrame) -> DataFrame:
+    """Records of the latest successful response per request, one row per
+    array element, with the response's endpoint, request and fetch time."""
+    return records(latest_per_request(api))
+
+
+def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataFrame,
+                     landed: DataFrame | None = None, cut=None) -> LoadPlan:
     """Plan one incremental load of the latest successful responses.
 
     ``stored`` maps endpoint names to the stored tables (missing entries are
@@ -318,8 +325,15 @@ def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataF
     (meeting, session, table) is not yet in the ledger. A record is rejected
     for a NULL key column or a parent missing after this load; others insert
     unless their key is stored or came earlier in load order.
+
+    ``landed`` may carry :func:`latest_records` already written to a table:
+    every endpoint branch and parent check then decodes small record texts
+    instead of re-parsing the (large) response bodies. ``cut`` (for example
+    ``session.materialize``) is applied to each table's classified records,
+    so child tables, the report, the inserts and the quarantine read one
+    written result instead of re-planning the parent chain each time.
     """
-    latest = latest_per_request(api)
+    recs_all = landed if landed is not None else latest_records(api)
     classified: dict[str, DataFrame] = {}
     inserted: dict[str, DataFrame] = {}
 
@@ -334,29 +348,31 @@ def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataF
             out = out.unionByName(p)
         return out
 
-    def run(endpoint: str, responses: DataFrame, report_meeting: Column, report_session: Column):
-        responses = responses.select("*", report_meeting.alias("_report_meeting"),
-                                     report_session.alias("_report_session"))
-        recs = endpoint_records(responses, endpoint, keep=["_report_meeting", "_report_session"])
+    def run(endpoint: str, recs: DataFrame, report_meeting: Column, report_session: Column):
+        recs = recs.select("*", report_meeting.alias("_report_meeting"),
+                           report_session.alias("_report_session"))
+        recs = conform(typed_records(recs, endpoint), endpoint)
         parent = ENDPOINT_PARENT.get(endpoint)
         parent_keys = universe(parent[0], parent[1]) if parent else None
         c = _classify(recs, endpoint, stored.get(endpoint), parent_keys, parent[1] if parent else [])
+        if cut is not None:
+            c = cut(c.drop("record"), f"classified-{endpoint}")
         classified[endpoint] = c
         inserted[endpoint] = c.where(F.col("_status") == "inserted").drop(
             "_null_key", "_has_parent", "_stored", "_status", "_report_meeting", "_report_session")
 
-    run("meetings", latest.where(F.col("endpoint") == "meetings"),
+    run("meetings", recs_all.where(F.col("endpoint") == "meetings"),
         F.lit(None).cast("long"), F.lit(None).cast("long"))
 
-    stored_meetings = (stored["sessions"].select(F.col("meeting_key").alias("_m")).dropDuplicates()
-                       if stored.get("sessions") is not None else None)
-    sess_resp = latest.where(F.col("endpoint") == "sessions").withColumn("_m", request_param("meeting_key"))
-    if stored_meetings is not None:
-        sess_resp = sess_resp.join(stored_meetings, "_m", "left_anti")
-    run("sessions", sess_resp, F.col("_m"), F.lit(None).cast("long"))
+    sess_recs = recs_all.where(F.col("endpoint") == "sessions").withColumn(
+        "_m", request_param("meeting_key"))
+    if stored.get("sessions") is not None:
+        stored_meetings = stored["sessions"].select(F.col("meeting_key").alias("_m")).dropDuplicates()
+        sess_recs = sess_recs.join(stored_meetings, "_m", "left_anti")
+    run("sessions", sess_recs, F.col("_m"), F.lit(None).cast("long"))
 
     session_meeting = universe("sessions", ["session_key", "meeting_key"]).dropDuplicates(["session_key"])
-    per_session = (latest.where(F.col("endpoint").isin(PER_SESSION_ENDPOINTS))
+    per_session = (recs_all.where(F.col("endpoint").isin(PER_SESSION_ENDPOINTS))
                    .withColumn("_s", request_param("session_key"))
                    .join(session_meeting.select(F.col("session_key").alias("_s"),
                                                 F.col("meeting_key").alias("_m")), "_s", "left"))
