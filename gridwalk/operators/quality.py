@@ -32,17 +32,18 @@ FOREIGN_KEYS = [
 def key_violations_of(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     """NULL key columns and keys held by more than one row in one table.
 
-    Rows are counted per key with a map-side combined aggregate; only keys
-    with a NULL part or a count above one come out."""
+    Rows are counted per raw key (grouping treats NULLs as equal, like the
+    key text does) with a hash aggregate combined map-side; the key text is
+    built only for the few offending keys, not for every row."""
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    counted = (df.select(*keys).withColumn("key_text", key_text(df, keys))
-               .groupBy("key_text").agg(F.count(F.lit(1)).alias("n_rows"),
-                                        F.max(null_key.cast("int")).alias("has_null")))
-    reason = F.when(F.col("has_null") == 1, "null_key").when(F.col("n_rows") > 1, "duplicate_key")
-    return (counted.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select(F.lit(table).alias("table_name"), "reason", "key_text", "n_rows"))
+    counted = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+               .withColumn("_null", null_key))
+    offending = counted.where(F.col("_null") | (F.col("n_rows") > 1))
+    reason = F.when(F.col("_null"), "null_key").otherwise("duplicate_key")
+    return offending.select(F.lit(table).alias("table_name"), reason.alias("reason"),
+                            key_text(offending, keys).alias("key_text"), "n_rows")
 
 
 def key_violations(tables) -> DataFrame:
@@ -56,18 +57,18 @@ def key_violations(tables) -> DataFrame:
 def orphans_of(child: DataFrame, parent: DataFrame, child_table: str, parent_table: str,
                child_cols: list[str], parent_cols: list[str]) -> DataFrame:
     """Child rows whose non-NULL foreign key has no parent row, counted per
-    key. The parent side is reduced to its distinct keys before the anti
-    join."""
+    key. Child rows are first counted per foreign key (combined map-side), so
+    the anti join sees one row per distinct key rather than every child row;
+    the parent side is reduced to its distinct keys."""
     present = F.lit(True)
     for c in child_cols:
         present = present & F.col(c).isNotNull()
-    refs = child.select(*child_cols).where(present)
+    refs = (child.where(present).groupBy(*child_cols).agg(F.count(F.lit(1)).alias("n_rows")))
     parents = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).dropDuplicates()
     missing = refs.join(parents, child_cols, "left_anti")
-    return (missing.withColumn("key_text", key_text(missing, child_cols))
-            .groupBy("key_text").agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(child_table).alias("child_table"), F.lit(parent_table).alias("parent_table"),
-                    "key_text", "n_rows"))
+    return missing.select(F.lit(child_table).alias("child_table"),
+                          F.lit(parent_table).alias("parent_table"),
+                          key_text(missing, child_cols).alias("key_text"), "n_rows")
 
 
 def orphan_rows(tables) -> DataFrame:

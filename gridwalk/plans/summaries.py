@@ -30,7 +30,10 @@ def parse_session_times(sessions: DataFrame) -> DataFrame:
 def final_positions(positions: DataFrame) -> DataFrame:
     """Each driver's last recorded position per session (latest date; ties on
     date: smaller position) and the number of distinct position records."""
-    distinct = positions.select(*K, "date", "position").dropDuplicates()
+    # One hash partitioning on (session, driver) serves both the removal of
+    # repeated rows and the per-driver aggregate: a driver's position changes
+    # in one session are few.
+    distinct = positions.select(*K, "date", "position").repartition(*K).dropDuplicates()
     # Sort key for "latest date, then smallest position" as an ascending min.
     last = F.min(F.struct((-F.unix_micros("date")).alias("neg_t"), F.col("position"),
                           F.col("date")))
