@@ -133,6 +133,13 @@ def lap_features(laps: DataFrame, sessions: DataFrame, positions: DataFrame,
     return out.select(*[F.col(n).cast(t).alias(n) for n, t in FEATURE_COLUMNS])
 
 
+def append_features(features: DataFrame, path: str) -> DataFrame:
+    """Append feature rows to the stored feature table, only for lap keys it
+    does not hold yet, so a rerun adds no duplicates."""
+    from gridwalk.plans.loading import append_new_rows
+    return append_new_rows(features, path, ["session_key", "driver_number", "lap_number"])
+
+
 def best_by_circuit_year(features: DataFrame) -> DataFrame:
     """Least lap time per (circuit, calendar year, driver) over all session
     types; rows with a NULL grouping value or lap time take no part."""

@@ -555,3 +555,42 @@ f AS (SELECT *, row_number() OVER (PARTITION BY session_key, driver_number, date
       FROM recs WHERE session_key IS NOT NULL AND driver_number IS NOT NULL AND date IS NOT NULL)
 SELECT driver_number, session_key, meeting_key, date, gap_to_leader, "interval" FROM f WHERE rn = 1
 """
+
+
+# --- writing targeted reloads ---------------------------------------------------------
+
+def ledger_rows(rows: DataFrame, table_name: str, at, with_driver: bool = False) -> DataFrame:
+    """One ledger row per loaded (meeting, session[, driver]) of ``rows``."""
+    keys = ["meeting_key", "session_key"] + (["driver_number"] if with_driver else [])
+    return (rows.select(*keys).dropDuplicates()
+            .withColumn("table_name", F.lit(table_name))
+            .withColumn("last_ingested", F.lit(at).cast("timestamp")))
+
+
+def write_new_version(df: DataFrame, path: str) -> None:
+    """Write a table version to a new folder; an existing folder is an error,
+    so the version that was read is never overwritten."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def apply_interval_load(rows: DataFrame, intervals_path: str, ledger: DataFrame | None,
+                        ledger_out: str, at) -> DataFrame:
+    """Append interval rows (unseen keys only), then write the next version of
+    the per-driver ledger with a row per loaded (meeting, session, driver)."""
+    appended = append_new_rows(rows, intervals_path, ["session_key", "driver_number", "date"])
+    fresh = ledger_rows(rows, "intervals", at, with_driver=True)
+    keys = ["meeting_key", "session_key", "driver_number", "table_name"]
+    nxt = fresh if ledger is None else (
+        ledger.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh))
+    write_new_version(nxt, ledger_out)
+    return appended
+
+
+def apply_pit_backfill(rows: DataFrame, pit_path: str, ledger: DataFrame, ledger_out: str, at,
+                       sessions: DataFrame) -> DataFrame:
+    """Append backfilled pit stops, then refresh the pit ledger row of every
+    listed session (``sessions``: meeting_key, session_key)."""
+    appended = append_new_rows(rows, pit_path, ["session_key", "driver_number", "date"])
+    refreshed = sessions.select("meeting_key", "session_key").withColumn("table_name", F.lit("pit"))
+    write_new_version(upsert_ledger(ledger, refreshed, at), ledger_out)
+    return appended

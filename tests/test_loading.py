@@ -108,3 +108,43 @@ def test_insert_new_rows_twice_adds_nothing(spark, scratch):
     assert appended == n_new > 0
     second = loading.insert_new_rows(api, spark.read.parquet(target))
     assert second.count() == 0
+
+
+def test_features_append_twice_adds_nothing(spark, scratch):
+    from gridwalk import jobs
+    from gridwalk.plans.features import append_features
+    path = os.path.join(scratch, "features-store")
+    features = jobs.lap_features(spark, data_dir("sf0.001"))
+    first = append_features(features, path).count()
+    assert first == features.count()
+    assert append_features(features, path).count() == 0
+    assert spark.read.parquet(path).count() == first
+
+
+def test_interval_and_pit_reloads_write_ledgers(spark, scratch):
+    src = data_dir("sf0.01")
+    api = read_table(spark, src, "api_responses")
+    at = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    rows = loading.race_interval_load(api, read_table(spark, src, "sessions"))
+    base = os.path.join(scratch, "reloads")
+    loading.apply_interval_load(rows, os.path.join(base, "intervals"), None,
+                                os.path.join(base, "large-ledger-1"), at)
+    stored = spark.read.parquet(os.path.join(base, "intervals"))
+    assert stored.count() == rows.count() > 0
+    again = loading.race_interval_load(api, read_table(spark, src, "sessions"), stored)
+    assert again.count() == 0
+    ledger = spark.read.parquet(os.path.join(base, "large-ledger-1"))
+    assert ledger.select("meeting_key", "session_key", "driver_number").distinct().count() \
+        == rows.select("meeting_key", "session_key", "driver_number").distinct().count()
+
+    pit = read_table(spark, src, "pit")
+    pit_path = os.path.join(base, "pit")
+    pit.write.parquet(pit_path)
+    back = loading.pit_backfill(api, spark.read.parquet(pit_path), read_table(spark, src, "drivers"))
+    sessions = read_table(spark, src, "sessions").select("meeting_key", "session_key")
+    n = back.count()
+    loading.apply_pit_backfill(back, pit_path, read_table(spark, src, "ingestion_logs"),
+                               os.path.join(base, "ledger-1"), at, sessions)
+    assert spark.read.parquet(pit_path).count() == pit.count() + n
+    assert loading.pit_backfill(api, spark.read.parquet(pit_path),
+                                read_table(spark, src, "drivers")).count() == 0
