@@ -431,8 +431,7 @@ def lap_time_network(spark, tables_dir, session_key=None, model_path: str | None
     from gridwalk.plans import network
     training = materialize(_training(spark, tables_dir), "training-set")
     levels = summaries.tyre_levels(training)
-    wide = summaries.tyre_dummy_columns(training, levels).drop("current_tire")
-    rows = training.join(wide, ["session_key", "driver_number", "lap_number"], "inner")
+    rows = training.select("*", *summaries.dummy_columns(levels))
     rows = splits.with_holdout_split(rows, session_key)
     inputs = [*models.NEXT_LAP_INPUTS, *[f"tire_{lv}" for lv in levels]]
     model, _ = network.train_network(rows.where(F.col("split") == "train"), inputs, "next_lap_time")

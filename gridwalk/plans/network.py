@@ -147,10 +147,13 @@ def scaled_matrix(df: DataFrame, model: NetworkModel, label: str | None = None)
 
 def train_network(train: DataFrame, inputs: list[str], label: str, epochs: int = 5,
                   batch: int = 64, lr: float = 1e-3, validation_fraction: float = 0.2,
-                  seed: int = 99, key: list[str] | None = None) -> tuple[NetworkModel, list[float]]:
-    """Fit the network; returns the model and the validation MSE per epoch
-    (in label units squared). A hash of the row key holds out
-    ``validation_fraction`` of the training rows for validation."""
+                  seed: int = 99, key: list[str] | None = None,
+                  validate_every_epoch: bool = False) -> tuple[NetworkModel, list[float]]:
+    """Fit the network; returns the model and the validation MSE (in label
+    units squared) after the last epoch, or after every epoch with
+    ``validate_every_epoch``. A hash of the row key holds out
+    ``validation_fraction`` of the training rows for validation; validation
+    only monitors the fit, it does not steer it."""
     key = key or ["session_key", "driver_number", "lap_number"]
     mean, scale, lm, ls = standardise(train, inputs, label)
     params = init_params(len(inputs), seed)
@@ -169,9 +172,10 @@ def train_network(train: DataFrame, inputs: list[str], label: str, epochs: int =
             for r in rows:
                 vec[r["idx"]] = r["w"]
             model.params = unflatten(vec, model.params)
-        val = score(val_rows, model).agg(
-            F.avg(F.pow(F.col("prediction") - F.col(label), 2)).alias("mse")).first()["mse"]
-        history.append(val)
+        if validate_every_epoch or epoch == epochs - 1:
+            val = score(val_rows, model).agg(
+                F.avg(F.pow(F.col("prediction") - F.col(label), 2)).alias("mse")).first()["mse"]
+            history.append(val)
     return model, history
 
 

@@ -181,12 +181,17 @@ def tyre_levels(training: DataFrame) -> list[str]:
             tyre_index(training).orderBy("tyre_index").select("current_tire").collect()]
 
 
+def dummy_columns(levels: list[str], col: str = "current_tire") -> list:
+    """One 0/1 column expression ``tire_<level>`` per level."""
+    return [F.when(F.col(col) == lv, 1).otherwise(0).cast("int").alias(f"tire_{lv}")
+            for lv in levels]
+
+
 def tyre_dummy_columns(training: DataFrame, levels: list[str] | None = None) -> DataFrame:
     """One 0/1 column ``tire_<level>`` per tyre level, none dropped."""
     levels = tyre_levels(training) if levels is None else levels
-    cols = [F.when(F.col("current_tire") == lv, 1).otherwise(0).cast("int").alias(f"tire_{lv}")
-            for lv in levels]
-    return training.select("session_key", "driver_number", "lap_number", "current_tire", *cols)
+    return training.select("session_key", "driver_number", "lap_number", "current_tire",
+                           *dummy_columns(levels))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------

@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     # Let a join on (session, driver, lap) use inputs already hash-partitioned
     # on (session, driver) instead of shuffling them again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Stream state (per-second dedup, join buffers, running order) lives in
+    # RocksDB on local disk with checkpointed changes, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
