@@ -60,3 +60,10 @@ def shift_seconds(ts: Column | str, seconds: Column) -> Column:
     col = F.col(ts) if isinstance(ts, str) else ts
     micros = F.round(seconds.cast("double") * MICROS).cast("long")
     return F.timestamp_micros(F.unix_micros(col) + micros)
+
+
+def stamp_rows(df, column: str = "created_at", at=None):
+    """Add a load-time audit column: ``at`` if given (for reproducible loads),
+    else the query's current instant."""
+    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    return df.withColumn(column, value)
