@@ -300,13 +300,16 @@ def _classify(recs: DataFrame, endpoint: str, stored: DataFrame | None,
     else:
         marked = marked.withColumn("_stored", F.lit(False))
     ok = ~F.col("_null_key") & F.col("_has_parent")
-    w = Window.partitionBy(*keys).orderBy(*body_order())
-    first = F.when(ok, F.row_number().over(w)) == 1
+    # Rank only among accepted records: a rejected record never takes the
+    # insert from a later valid record with the same key.
+    marked = marked.withColumn("_ok", ok)
+    w = Window.partitionBy(*keys, "_ok").orderBy(*body_order())
+    first = F.when(F.col("_ok"), F.row_number().over(w)) == 1
     status = (F.when(F.col("_null_key"), "rejected_null_key")
               .when(~F.col("_has_parent"), "rejected_missing_parent")
               .when(F.col("_stored") | ~first, "duplicate")
               .otherwise("inserted"))
-    return marked.withColumn("_status", status)
+    return marked.withColumn("_status", status).drop("_ok")
 
 
 def latest_records(api: DataFrame) -> DataFrame:
@@ -594,3 +597,102 @@ def apply_pit_backfill(rows: DataFrame, pit_path: str, ledger: DataFrame, ledger
     refreshed = sessions.select("meeting_key", "session_key").withColumn("table_name", F.lit("pit"))
     write_new_version(upsert_ledger(ledger, refreshed, at), ledger_out)
     return appended
+
+
+# Reference SQL of the incremental load report. Per endpoint: the key
+# columns, the parent and its columns, the stored table and the record
+# fields needed to classify records.
+_LOAD_SPECS = [
+    ("meetings", ["meeting_key"], None, [], "meetings", "meetings"),
+    ("sessions", ["session_key"], "meetings", ["meeting_key"], "sessions", "sessions"),
+    ("drivers", ["session_key", "driver_number"], "sessions", ["session_key"], "drivers", "drivers"),
+    ("laps", ["session_key", "driver_number", "lap_number"], "drivers",
+     ["session_key", "driver_number"], "laps", "laps"),
+    ("pit", ["session_key", "driver_number", "date"], "drivers", ["session_key", "driver_number"],
+     "pit", "pit"),
+    ("stints", ["session_key", "driver_number", "stint_number"], "drivers",
+     ["session_key", "driver_number"], "stints", "stints"),
+    ("position", ["session_key", "driver_number", "date"], "drivers",
+     ["session_key", "driver_number"], "positions", "position"),
+    ("race_control", ["session_key", "driver_number", "date"], "drivers",
+     ["session_key", "driver_number"], None, "race_control"),
+]
+
+
+def _load_sql() -> str:
+    ctes = [RESPONSES_CTE]
+    ctes.append(f"""
+sess_recs AS (
+  SELECT l.*, {request_param_sql('meeting_key')} AS rm, CAST(NULL AS BIGINT) AS rs
+  FROM latest_recs l
+  WHERE endpoint = 'sessions' AND NOT EXISTS (
+    SELECT 1 FROM sessions x WHERE x.meeting_key = {request_param_sql('meeting_key')}))""")
+    ctes.append("""
+meet_recs AS (SELECT l.*, CAST(NULL AS BIGINT) AS rm, CAST(NULL AS BIGINT) AS rs
+              FROM latest_recs l WHERE endpoint = 'meetings')""")
+    reports = []
+    for endpoint, keys, parent, pcols, stored, schema_name in _LOAD_SPECS:
+        fields = sorted(set(keys) | set(pcols))
+        schema = RECORD_SCHEMAS[schema_name]
+        typed = ", ".join(
+            (f"timezone('UTC', try_cast(trim({field_sql(f, schema[f].dataType)}) AS TIMESTAMPTZ))"
+             if f == "date" else field_sql(f, schema[f].dataType)) + f" AS {f}" for f in fields)
+        if endpoint == "meetings":
+            source = "meet_recs"
+        elif endpoint == "sessions":
+            source = "sess_recs"
+        else:
+            source = f"(SELECT * FROM per_session WHERE endpoint = '{endpoint}')"
+        null_key = " OR ".join(f"r.{k} IS NULL" for k in keys)
+        has_parent = ("true" if parent is None else
+                      f"EXISTS (SELECT 1 FROM {parent}_universe p WHERE "
+                      + " AND ".join(f"p.{c} = r.{c}" for c in pcols) + ")")
+        stored_match = " AND ".join(
+            (f"timezone('UTC', s.{k}) = r.{k}" if k == "date" else f"s.{k} = r.{k}") for k in keys)
+        is_stored = "false" if stored is None else \
+            f"EXISTS (SELECT 1 FROM {stored} s WHERE {stored_match})"
+        part = ", ".join(keys)
+        ctes.append(f"""
+{endpoint}_mark AS (
+  SELECT r.*, ({null_key}) AS null_key, {has_parent} AS has_parent, {is_stored} AS is_stored
+  FROM (SELECT fetched_at, response_id, ordinal, rm, rs, {typed} FROM {source}) r),
+{endpoint}_cls AS (
+  SELECT *, CASE WHEN null_key THEN 'rejected' WHEN NOT has_parent THEN 'rejected'
+                 WHEN is_stored OR rn > 1 THEN 'duplicate' ELSE 'inserted' END AS status
+  FROM (SELECT *, row_number() OVER (PARTITION BY {part}, (NOT null_key AND has_parent)
+                                     ORDER BY fetched_at, response_id, ordinal) AS rn
+        FROM {endpoint}_mark))""")
+        if endpoint == "meetings":
+            ctes.append("""
+meetings_universe AS (SELECT meeting_key FROM meetings
+                      UNION ALL SELECT meeting_key FROM meetings_cls WHERE status = 'inserted')""")
+        if endpoint == "sessions":
+            ctes.append(f"""
+sessions_universe AS (SELECT session_key, meeting_key FROM sessions
+                      UNION ALL SELECT session_key, meeting_key FROM sessions_cls
+                      WHERE status = 'inserted'),
+su AS (SELECT session_key, min(meeting_key) AS meeting_key FROM sessions_universe
+       GROUP BY session_key),
+per_session AS (
+  SELECT l.*, su.meeting_key AS rm, {request_param_sql('session_key')} AS rs
+  FROM latest_recs l LEFT JOIN su ON su.session_key = {request_param_sql('session_key')}
+  WHERE l.endpoint IN ('drivers', 'laps', 'pit', 'position', 'race_control', 'stints')
+    AND NOT EXISTS (SELECT 1 FROM ingestion_logs g
+                    WHERE g.meeting_key = su.meeting_key
+                      AND g.session_key = {request_param_sql('session_key')}
+                      AND g.table_name = l.endpoint))""")
+        if endpoint == "drivers":
+            ctes.append("""
+drivers_universe AS (SELECT session_key, driver_number FROM drivers
+                     UNION ALL SELECT session_key, driver_number FROM drivers_cls
+                     WHERE status = 'inserted')""")
+        reports.append(f"""
+SELECT '{endpoint}' AS table_name, rm AS meeting_key, rs AS session_key, count(*) AS records,
+       count(*) FILTER (WHERE status = 'inserted') AS inserted,
+       count(*) FILTER (WHERE status = 'duplicate') AS duplicates,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected
+FROM {endpoint}_cls GROUP BY rm, rs""")
+    return "WITH " + ",".join(ctes) + "\n" + "\nUNION ALL".join(reports) + "\n"
+
+
+INCREMENTAL_LOAD_SQL = _load_sql()
