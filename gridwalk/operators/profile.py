@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from gridwalk.sources.landed import records, successful
+from gridwalk.sources.landed import RESPONSES_CTE, records, successful
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 # Text a decimal float parser accepts: digits with optional point and
@@ -75,8 +75,6 @@ def endpoint_sample(api: DataFrame, n: int = 50) -> DataFrame:
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------
-from gridwalk.sources.landed import RESPONSES_CTE
-
 VALUE_CLASSES_CTE = RESPONSES_CTE + f""",
 kv AS (SELECT r.endpoint, j.key AS field, j.type AS jtype,
               trim(json_extract_string(j.value, '$')) AS v

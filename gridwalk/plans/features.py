@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from gridwalk.functions.times import parse_instant, seconds_between
-from gridwalk.operators.laps import one_row_per_lap
-from gridwalk.operators.rows import first_by_order
+from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE, one_row_per_lap
 from gridwalk.operators.stints import distinct_stints, resolve_overlaps, stint_candidates
 
 K = ["session_key", "driver_number"]
@@ -196,8 +195,6 @@ def slow_lap_report(features: DataFrame, factor: float = 1.20) -> DataFrame:
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------
-from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE
-
 LAP_FEATURES_CTE = LAPS_ONE_PER_KEY_CTE + """,
 sess AS (SELECT session_key, circuit_key, session_type,
                 try_cast(trim(date_start) AS TIMESTAMPTZ) AS s_start FROM sessions),

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gridwalk.functions.times import parse_instant
 from gridwalk.operators.rows import first_by_order
-from gridwalk.sources.landed import (latest_per_request, records, request_param, segments_text,
-                                     successful, typed_records)
+from gridwalk.sources.landed import (RECORD_SCHEMAS, RESPONSES_CTE, field_sql, latest_per_request,
+                                     records, request_param, request_param_sql, segments_text,
+                                     successful, typed_fields_sql, typed_records)
 
 PER_SESSION_ENDPOINTS = ["drivers", "laps", "pit", "position", "race_control", "stints"]
 # Stored table receiving each endpoint's records.
@@ -425,9 +426,6 @@ def apply_load(plan: LoadPlan, target_dir: str, quarantine_path: str, ledger: Da
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------
-from gridwalk.sources.landed import (RECORD_SCHEMAS, RESPONSES_CTE, field_sql,
-                                     request_param_sql, typed_fields_sql)
-
 _LAPS_FIELDS = ", ".join(
     (f"lower({field_sql(f.name, f.dataType)}) AS {f.name}" if f.name == "is_pit_out_lap"
      else f"{field_sql(f.name, f.dataType)} AS {f.name}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gridwalk.functions.keys import unit_hash
-from gridwalk.plans.features import complete_rows
+from gridwalk.plans.features import LAP_FEATURES_CTE, TRAINING_SET_CTE, complete_rows
 
 DEFAULT_SEED = 99
 
@@ -87,8 +87,6 @@ def split_counts(training: DataFrame, seed: int = DEFAULT_SEED, holdout_session=
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------
-from gridwalk.plans.features import LAP_FEATURES_CTE, TRAINING_SET_CTE
-
 
 def unit_hash_sql(*parts: str, seed: int = DEFAULT_SEED) -> str:
     """DuckDB text of :func:`unit_hash` over the given column expressions."""

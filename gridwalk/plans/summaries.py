@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from gridwalk.functions.codes import compound_code
 from gridwalk.functions.times import offset_seconds, parse_instant, seconds_between, shift_seconds, utc_wall_clock
-from gridwalk.operators.laps import one_row_per_lap
-from gridwalk.operators.rows import first_by_order
+from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE, one_row_per_lap
 from gridwalk.operators.stints import assign_stints, distinct_stints
+from gridwalk.plans.features import TRAINING_SET_CTE
 
 K = ["session_key", "driver_number"]
 
@@ -195,8 +195,6 @@ def tyre_dummy_columns(training: DataFrame, levels: list[str] | None = None) ->
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------
-from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE
-
 OFFSET_PATTERN_SQL = r"'^([+-]?)(\d{1,2}):(\d{2}):(\d{2})$'"
 
 PARSE_SESSION_TIMES_SQL = f"""
@@ -295,7 +293,6 @@ WHERE NOT EXISTS (SELECT 1 FROM car_data c
                   WHERE c.session_key = d.session_key AND c.driver_number = d.driver_number)
 """
 
-from gridwalk.plans.features import TRAINING_SET_CTE
 
 TYRE_INDEX_SQL = f"""
 WITH {TRAINING_SET_CTE}

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridwalk.streaming.messages import CAR_DATA_TOPIC, IDS, POSITION_TOPIC, TELEMETRY, keyed_events
+from gridwalk.streaming.messages import (CAR_DATA_TOPIC, DECODED_MESSAGES_CTE, IDS, POSITION_TOPIC,
+                                         keyed_events)
 
 WATERMARK = "1 minute"
 
@@ -97,13 +98,7 @@ def run_running_order(raw: DataFrame, log_path: str, checkpoint: str,
     return writer.start()
 
 
-__all__ = ["telemetry_per_second", "position_changes", "position_speed", "run_to_folder",
-           "latest_position_updates", "read_running_order", "run_running_order", "TELEMETRY"]
-
-
 # --- reference SQL (DuckDB) ------------------------------------------------------------
-from gridwalk.streaming.messages import DECODED_MESSAGES_CTE
-
 LIVE_RUNNING_ORDER_SQL = f"""
 WITH {DECODED_MESSAGES_CTE},
 p AS (SELECT * FROM decoded

@@ -116,3 +116,40 @@ def test_running_order_keeps_latest_date(spark, folder):
              for r in live.read_running_order(spark, os.path.join(base, "log")).collect()}
     assert table[7][0] == 4 and table[8][0] == 1
     assert table[7][1] == dt.datetime(2023, 3, 3, 19, 0, 2)
+
+
+def test_stream_jobs_match_batch_keys(spark):
+    """Run over the stored messages in one batch: every key appears once, and
+    the kept speed is one of that second's telemetry speeds."""
+    from gridwalk import jobs
+    from gridwalk.streaming.messages import DECODED_MESSAGES_CTE
+    from tests.conftest import data_dir, duck_for
+    folder = data_dir("sf0.01")
+    con = duck_for(folder)
+    valid = """driver_number IS NOT NULL AND session_key IS NOT NULL
+               AND meeting_key IS NOT NULL AND date IS NOT NULL"""
+    car = con.execute(f"""
+        WITH {DECODED_MESSAGES_CTE}
+        SELECT driver_number, session_key, meeting_key, date_trunc('second', date) AS second,
+               list(DISTINCT speed) AS speeds
+        FROM decoded WHERE topic = 'car_data_topic' AND {valid} GROUP BY ALL""").df()
+    speeds = {(r.driver_number, r.session_key, r.meeting_key, r.second): set(r.speeds)
+              for r in car.itertuples()}
+    dedup = jobs.telemetry_dedup_stream(spark, folder).collect()
+    assert len(dedup) == len(speeds)
+    for r in dedup:
+        assert r.speed in speeds[(r.driver_number, r.session_key, r.meeting_key, r.second)]
+    pos = con.execute(f"""
+        WITH {DECODED_MESSAGES_CTE}
+        SELECT DISTINCT driver_number, session_key, meeting_key, date AS position_time, position
+        FROM decoded WHERE topic = 'position_topic' AND {valid}""").df()
+    expected = {(r.driver_number, r.session_key, r.meeting_key, r.position_time.to_pydatetime(),
+                 None if r.position != r.position else int(r.position))
+                for r in pos.itertuples()
+                if (r.driver_number, r.session_key, r.meeting_key,
+                    r.position_time.replace(microsecond=0)) in speeds}
+    joined = jobs.live_position_speed(spark, folder).collect()
+    got = {(r.driver_number, r.session_key, r.meeting_key, r.position_time, r.position)
+           for r in joined}
+    assert len(joined) == len(got) == len(expected)
+    assert got == expected
