@@ -153,3 +153,21 @@ def test_stream_jobs_match_batch_keys(spark):
            for r in joined}
     assert len(joined) == len(got) == len(expected)
     assert got == expected
+
+
+def test_join_state_stays_bounded(spark, folder):
+    src = os.path.join(folder, "in")
+    for i in range(6):
+        t = i * 120.0
+        land(spark, src, i, [car(t + 0.2, 300 + i), pos(t + 0.5, i + 1), car(t + 1.2, 200),
+                             pos(t + 1.7, 9)])
+    q = run(live.position_speed(read_stream(spark, folder)), folder, "bounded")
+    totals, removed = [], 0
+    for p in q.recentProgress:
+        for op in p["stateOperators"]:
+            totals.append(op["numRowsTotal"])
+            removed += op.get("numRowsRemoved", 0)
+    # Two minutes between batches: every batch's state expires two batches
+    # later, so state never grows with the number of batches.
+    assert max(totals) <= 8 and removed > 0
+    assert spark.read.parquet(os.path.join(folder, "bounded", "out")).count() == 12
