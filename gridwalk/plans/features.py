@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from gridwalk.functions.times import parse_instant, seconds_between
+from gridwalk.functions.times import parse_instant, seconds_between, utc_wall_clock
 from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE, one_row_per_lap
 from gridwalk.operators.stints import distinct_stints, resolve_overlaps, stint_candidates
 
@@ -142,7 +142,7 @@ def append_features(features: DataFrame, path: str) -> DataFrame:
 def best_by_circuit_year(features: DataFrame) -> DataFrame:
     """Least lap time per (circuit, calendar year, driver) over all session
     types; rows with a NULL grouping value or lap time take no part."""
-    keyed = features.withColumn("_year", F.year("date"))
+    keyed = features.withColumn("_year", F.year(utc_wall_clock("date")))
     keys = ["circuit_key", "_year", "driver_number"]
     return (keyed.where(F.col("current_lap_time").isNotNull())
             .groupBy(*keys).agg(F.min("current_lap_time").alias("best_lap_time")))
@@ -153,7 +153,7 @@ def drop_slow_laps(features: DataFrame, factor: float = 1.20) -> DataFrame:
     that year; the bound itself stays, NULLs drop. The best is a pre-combined
     aggregate joined back (a small per-driver table), not a window over a
     possibly huge (circuit, year) group."""
-    keyed = features.withColumn("_year", F.year("date"))
+    keyed = features.withColumn("_year", F.year(utc_wall_clock("date")))
     best = best_by_circuit_year(features)
     joined = keyed.join(best, ["circuit_key", "_year", "driver_number"], "inner")
     kept = joined.where(F.col("current_lap_time") <= F.lit(factor) * F.col("best_lap_time"))
