@@ -83,7 +83,7 @@ def best_laps(laps: DataFrame) -> DataFrame:
                        "date_start", "next_date_start", "lap_duration")
 
 
-# --- reference SQL (DuckDB, stored tables as views) -------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 # One row per lap key: least lap_duration (NULLs last), remaining ties by the
 # other columns in table order, NULLs first, as ``one_row_per_lap`` chooses.
 LAPS_ONE_PER_KEY_CTE = """

@@ -74,7 +74,7 @@ def endpoint_sample(api: DataFrame, n: int = 50) -> DataFrame:
                                                    "response_id", "ordinal")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 VALUE_CLASSES_CTE = RESPONSES_CTE + f""",
 kv AS (SELECT r.endpoint, j.key AS field, j.type AS jtype,
               trim(json_extract_string(j.value, '$')) AS v

@@ -1,4 +1,4 @@
-"""Key and reference checks over the stored tables."""
+"""Primary-key and foreign-key checks over the stored tables."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ def orphan_rows(tables) -> DataFrame:
     return out
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 TIMESTAMP_KEY_COLUMNS = {"date"}
 
 

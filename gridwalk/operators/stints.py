@@ -63,7 +63,7 @@ def lap_stint_assignment(laps: DataFrame, stints: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 LAP_STINT_ASSIGNMENT_SQL = """
 WITH st AS (SELECT DISTINCT * FROM stints),
 lk AS (SELECT DISTINCT session_key, driver_number, lap_number FROM laps),

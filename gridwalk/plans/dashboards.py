@@ -58,7 +58,7 @@ def rebuild_dashboard_tables(spark: SparkSession, tables: dict[str, DataFrame],
     return out
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 SESSION_ROSTER_SQL = """
 SELECT s.year, s.meeting_key, s.session_key, s.location, s.session_name,
        d.driver_number, d.broadcast_name

@@ -194,7 +194,7 @@ def slow_lap_report(features: DataFrame, factor: float = 1.20) -> DataFrame:
                        (F.col("current_lap_time") / F.col("best_lap_time")).alias("ratio"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 LAP_FEATURES_CTE = LAPS_ONE_PER_KEY_CTE + """,
 sess AS (SELECT session_key, circuit_key, session_type,
                 try_cast(trim(date_start) AS TIMESTAMPTZ) AS s_start FROM sessions),

@@ -425,7 +425,7 @@ def apply_load(plan: LoadPlan, target_dir: str, quarantine_path: str, ledger: Da
     upsert_ledger(ledger, plan.loaded, at).write.mode("errorifexists").parquet(ledger_out)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 _LAPS_FIELDS = ", ".join(
     (f"lower({field_sql(f.name, f.dataType)}) AS {f.name}" if f.name == "is_pit_out_lap"
      else f"{field_sql(f.name, f.dataType)} AS {f.name}")
@@ -597,7 +597,7 @@ def apply_pit_backfill(rows: DataFrame, pit_path: str, ledger: DataFrame, ledger
     return appended
 
 
-# Reference SQL of the incremental load report. Per endpoint: the key
+# The incremental load report stated in SQL. Per endpoint: the key
 # columns, the parent and its columns, the stored table and the record
 # fields needed to classify records.
 _LOAD_SPECS = [

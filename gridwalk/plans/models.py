@@ -167,7 +167,7 @@ def stand_in_metrics(training: DataFrame) -> DataFrame:
                        F.sqrt("mse").alias("rmse"), "mae", "mse")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 REGRESSION_METRICS_SQL = f"""
 WITH {TRAINING_SET_CTE},
 e AS (SELECT current_lap_time - next_lap_time AS e, session_type = 'Race' AS race FROM training),

@@ -86,7 +86,7 @@ def split_counts(training: DataFrame, seed: int = DEFAULT_SEED, holdout_session=
             .select("method", "split", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 
 def unit_hash_sql(*parts: str, seed: int = DEFAULT_SEED) -> str:
     """DuckDB text of :func:`unit_hash` over the given column expressions."""

@@ -194,7 +194,7 @@ def tyre_dummy_columns(training: DataFrame, levels: list[str] | None = None) ->
                            *dummy_columns(levels))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 OFFSET_PATTERN_SQL = r"'^([+-]?)(\d{1,2}):(\d{2}):(\d{2})$'"
 
 PARSE_SESSION_TIMES_SQL = f"""

@@ -125,7 +125,7 @@ def segments_text(col: Column | str) -> Column:
     return F.when(c.isNotNull(), F.concat(F.lit("{"), F.array_join(c, ",", "NULL"), F.lit("}")))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 # Successful responses, the latest per request, and their records (``e``: the
 # element's JSON, ``ordinal``: its 1-based position).
 RESPONSES_CTE = """

@@ -34,7 +34,7 @@ def day_report(df: DataFrame, ts: str = "date") -> DataFrame:
             .select(F.col("day").cast("date").alias("day"), "n_rows", "first_sample", "last_sample"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 PARTITION_TIME_SERIES_SQL = """
 SELECT CAST(timezone('UTC', date) AS DATE) AS day, count(*) AS n_rows,
        timezone('UTC', min(date)) AS first_sample, timezone('UTC', max(date)) AS last_sample

@@ -98,7 +98,7 @@ def run_running_order(raw: DataFrame, log_path: str, checkpoint: str,
     return writer.start()
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 LIVE_RUNNING_ORDER_SQL = f"""
 WITH {DECODED_MESSAGES_CTE},
 p AS (SELECT * FROM decoded

@@ -83,7 +83,7 @@ def keyed_events(raw: DataFrame, topic: str) -> DataFrame:
     return d.where(ok).withColumn("second", truncate_to_second("date"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 def _json_int(field: str, sql_type: str = "INTEGER") -> str:
     return (f"CASE WHEN json_type(v, '$.{field}') IN ('BIGINT', 'UBIGINT') "
             f"THEN try_cast(json_extract_string(v, '$.{field}') AS {sql_type}) END")

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result."""
+"""Comparing a Spark result with the result of a DuckDB SQL statement."""
 
 from __future__ import annotations
 
