@@ -139,24 +139,21 @@ def append_features(features: DataFrame, path: str) -> DataFrame:
     return append_new_rows(features, path, ["session_key", "driver_number", "lap_number"])
 
 
-def best_by_circuit_year(features: DataFrame) -> DataFrame:
-    """Least lap time per (circuit, calendar year, driver) over all session
-    types; rows with a NULL grouping value or lap time take no part."""
-    keyed = features.withColumn("_year", F.year(utc_wall_clock("date")))
-    keys = ["circuit_key", "_year", "driver_number"]
-    return (keyed.where(F.col("current_lap_time").isNotNull())
-            .groupBy(*keys).agg(F.min("current_lap_time").alias("best_lap_time")))
-
-
 def drop_slow_laps(features: DataFrame, factor: float = 1.20) -> DataFrame:
     """Keep rows within ``factor`` times the driver's best at that circuit in
-    that year; the bound itself stays, NULLs drop. The best is a pre-combined
-    aggregate joined back (a small per-driver table), not a window over a
-    possibly huge (circuit, year) group."""
+    that year; the bound itself stays, NULLs drop.
+
+    The best is a window minimum over (circuit, year, driver), so the feature
+    plan is computed once rather than once for the rows and again for an
+    aggregate joined back. Such a group holds the laps one car runs at one
+    circuit in one season, which is physically bounded."""
     keyed = features.withColumn("_year", F.year(utc_wall_clock("date")))
-    best = best_by_circuit_year(features)
-    joined = keyed.join(best, ["circuit_key", "_year", "driver_number"], "inner")
-    kept = joined.where(F.col("current_lap_time") <= F.lit(factor) * F.col("best_lap_time"))
+    keyed = keyed.where(F.col("circuit_key").isNotNull() & F.col("_year").isNotNull()
+                        & F.col("driver_number").isNotNull()
+                        & F.col("current_lap_time").isNotNull())
+    group = Window.partitionBy("circuit_key", "_year", "driver_number")
+    best = keyed.withColumn("best_lap_time", F.min("current_lap_time").over(group))
+    kept = best.where(F.col("current_lap_time") <= F.lit(factor) * F.col("best_lap_time"))
     return kept.drop("_year")
 
 
