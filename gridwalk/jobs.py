@@ -393,8 +393,9 @@ def live_running_order(spark, tables_dir):
 
 
 def publish_topics(spark, tables_dir, start=None, end=None, out_path: str | None = None):
-    """Replay stored positions and telemetry as topic messages; by default the
-    replay covers every stored row."""
+    """Replay stored positions and telemetry as topic messages into a folder
+    sink and return the written messages; by default the replay covers every
+    stored row."""
     import datetime as dt
 
     from gridwalk.streaming import publish
@@ -405,8 +406,9 @@ def publish_topics(spark, tables_dir, start=None, end=None, out_path: str | None
         start = start or both["lo"].replace(microsecond=0) - dt.timedelta(seconds=1)
         end = end or both["hi"] + dt.timedelta(seconds=30)
     msgs = publish.publish_messages(t.positions, t.car_data, start, end)
-    publish.write_messages_to_folder(msgs, out_path or scratch_path(spark, "topics"))
-    return msgs
+    path = out_path or scratch_path(spark, "topics")
+    publish.write_messages_to_folder(msgs, path)
+    return spark.read.parquet(path).select(*msgs.columns)
 
 
 def landed_stream_load(spark, tables_dir):

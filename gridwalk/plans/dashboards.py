@@ -30,26 +30,24 @@ def dashboard_tables(sessions: DataFrame, drivers: DataFrame, laps: DataFrame,
     }
 
 
-def rebuild_dashboard_tables(spark: SparkSession, tables: dict[str, DataFrame],
-                             database: str | None = None, location: str | None = None) -> DataFrame:
-    """Drop and recreate each typed dashboard table from its plan.
+def rebuild_dashboard_tables(spark: SparkSession, tables: dict[str, DataFrame], location: str,
+                             version: str | None = None) -> DataFrame:
+    """Recreate each typed dashboard table as a new version.
 
-    Tables are written as managed catalog tables (or Parquet folders below
-    ``location`` when no catalog database is given), replacing the previous
-    version. Returns one row per table with its row count, read back from the
-    written table.
+    Each table is a Parquet data set partitioned by ``version``; a rebuild
+    appends a complete new version and never deletes earlier ones, so readers
+    of the previous version are never disturbed and a failed rebuild leaves
+    the last good version in place (see :func:`read_dashboard_table`).
+    Returns one row per table with the new version's row count.
     """
+    import datetime as dt
+    version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     counts = []
     for name, df in tables.items():
-        if location is not None:
-            path = f"{location.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            written = spark.read.parquet(path)
-        else:
-            full = f"{database}.{name}" if database else name
-            spark.sql(f"DROP TABLE IF EXISTS {full}")
-            df.write.mode("overwrite").saveAsTable(full)
-            written = spark.table(full)
+        path = f"{location.rstrip('/')}/{name}"
+        (df.withColumn("version", F.lit(version))
+         .write.mode("append").partitionBy("version").parquet(path))
+        written = spark.read.parquet(path).where(F.col("version") == version)
         counts.append(written.agg(F.count(F.lit(1)).alias("n_rows"))
                       .select(F.lit(name).alias("table_name"), "n_rows"))
     out = counts[0]
@@ -58,6 +56,14 @@ def rebuild_dashboard_tables(spark: SparkSession, tables: dict[str, DataFrame],
     return out
 
 
+def read_dashboard_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The newest complete version of a dashboard table; the version filter
+    prunes every other version's folder."""
+    df = spark.read.parquet(f"{location.rstrip('/')}/{name}")
+    latest = df.select(F.max("version")).first()[0]
+    return df.where(F.col("version") == latest).drop("version")
+
+
 # --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 SESSION_ROSTER_SQL = """
 SELECT s.year, s.meeting_key, s.session_key, s.location, s.session_name,

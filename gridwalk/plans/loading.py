@@ -130,7 +130,8 @@ def most_common_meeting(recs: DataFrame) -> DataFrame:
 
 def loaded_triples(api: DataFrame) -> DataFrame:
     """(meeting_key, session_key, table_name) of each latest successful
-    per-session response with a non-empty body."""
+    per-session response with a non-empty body; meeting_key is NULL when no
+    record names one."""
     latest = latest_per_request(api).where(F.col("endpoint").isin(PER_SESSION_ENDPOINTS))
     latest = latest.where(F.size(F.from_json("body", "array<string>")) > 0)
     recs = records(latest).withColumn(
@@ -138,7 +139,7 @@ def loaded_triples(api: DataFrame) -> DataFrame:
     meeting = most_common_meeting(recs)
     return (latest.select("response_id", F.col("endpoint").alias("table_name"),
                           request_param("session_key").alias("session_key"))
-            .join(meeting, "response_id", "inner")
+            .join(meeting, "response_id", "left")
             .select("meeting_key", "session_key", "table_name").dropDuplicates())
 
 
@@ -694,3 +695,29 @@ FROM {endpoint}_cls GROUP BY rm, rs""")
 
 
 INCREMENTAL_LOAD_SQL = _load_sql()
+
+
+def upsert_ledger_sql(at_sql: str) -> str:
+    """The next ledger version stated in SQL, for a load time given as a SQL
+    timestamp literal."""
+    return f"""
+WITH {RESPONSES_CTE},
+resp AS (SELECT DISTINCT response_id, endpoint, request_query FROM latest_recs
+         WHERE endpoint IN ('drivers', 'laps', 'pit', 'position', 'race_control', 'stints')),
+counts AS (
+  SELECT response_id, {field_sql('meeting_key', RECORD_SCHEMAS['laps']['meeting_key'].dataType)}
+           AS meeting_key, count(*) AS n
+  FROM latest_recs GROUP BY ALL),
+top AS (SELECT response_id, arg_min(meeting_key, (-n, meeting_key)) AS meeting_key
+        FROM counts WHERE meeting_key IS NOT NULL GROUP BY response_id),
+loaded AS (SELECT DISTINCT t.meeting_key, {request_param_sql('session_key')} AS session_key,
+                  r.endpoint AS table_name
+           FROM resp r LEFT JOIN top t ON t.response_id = r.response_id)
+SELECT g.meeting_key, g.session_key, g.table_name, g.last_ingested
+FROM (SELECT meeting_key, session_key, table_name, timezone('UTC', last_ingested) AS last_ingested
+      FROM ingestion_logs) g
+WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.meeting_key IS NOT DISTINCT FROM g.meeting_key
+                    AND l.session_key = g.session_key AND l.table_name = g.table_name)
+UNION ALL
+SELECT meeting_key, session_key, table_name, {at_sql} FROM loaded
+"""

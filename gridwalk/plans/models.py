@@ -141,7 +141,8 @@ def score_current_lap(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to a new folder (an existing one is an error, never replaced)."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

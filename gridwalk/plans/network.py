@@ -204,7 +204,7 @@ def save_network(spark: SparkSession, model: NetworkModel, path: str) -> None:
     meta = [("input", i, 0.0, c) for i, c in enumerate(model.inputs)]
     df = spark.createDataFrame([(a, b, c, None) for a, b, c in rows] + meta,
                                "part string, idx long, value double, name string")
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_network(spark: SparkSession, path: str) -> NetworkModel:

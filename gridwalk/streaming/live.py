@@ -69,11 +69,12 @@ def latest_position_updates(raw: DataFrame) -> DataFrame:
 
 
 def write_update_log(path: str):
-    """foreachBatch sink: each micro-batch's changed rows go to their own
-    ``batch_id=<n>`` folder, overwritten if the batch is retried, so the log
-    holds each batch once."""
+    """foreachBatch sink: append each micro-batch's changed rows with their
+    batch id. A retried batch appends the same states again, which cannot
+    change the table read by :func:`read_running_order` (it keeps the newest
+    state per driver), so retries need no deletes."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
     return write
 
 

@@ -148,3 +148,31 @@ def test_interval_and_pit_reloads_write_ledgers(spark, scratch):
     assert spark.read.parquet(pit_path).count() == pit.count() + n
     assert loading.pit_backfill(api, spark.read.parquet(pit_path),
                                 read_table(spark, src, "drivers")).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_upsert_ledger_matches_its_sql(spark, tables):
+    from gridwalk import jobs
+    from tests.compare import assert_same
+    from tests.conftest import duck_for
+    folder = data_dir(tables)
+    at = dt.datetime(2026, 6, 1, 12, 0, tzinfo=dt.timezone.utc)
+    actual = jobs.upsert_ledger(spark, folder, at=at).toPandas()
+    expected = duck_for(folder).execute(
+        loading.upsert_ledger_sql("TIMESTAMP '2026-06-01 12:00:00'")).df()
+    assert_same(actual, expected, ["meeting_key", "session_key", "table_name"])
+
+
+def test_dashboard_rebuild_keeps_versions(spark, scratch):
+    from gridwalk.plans import dashboards
+    src = data_dir("sf0.001")
+    t = {n: read_table(spark, src, n) for n in ["sessions", "drivers", "laps", "car_data"]}
+    tables = dashboards.dashboard_tables(t["sessions"], t["drivers"], t["laps"], t["car_data"])
+    location = os.path.join(scratch, "dashboards")
+    first = {r.table_name: r.n_rows for r in
+             dashboards.rebuild_dashboard_tables(spark, tables, location, "v1").collect()}
+    dashboards.rebuild_dashboard_tables(spark, tables, location, "v2")
+    assert first["best_laps"] == tables["best_laps"].count()
+    latest = dashboards.read_dashboard_table(spark, location, "best_laps")
+    assert latest.count() == first["best_laps"]
+    assert spark.read.parquet(os.path.join(location, "best_laps")).count() == 2 * first["best_laps"]
