@@ -26,6 +26,27 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partitions_per_core: int = 3,
+                 broadcast_limit: str = "64m") -> dict:
+    """Settings for a large cluster, to pass as ``build_session(conf=...)``.
+
+    Shuffles start with a few partitions per core and adaptive execution
+    merges them toward 256 MB each, so a stage neither spills from oversized
+    partitions nor drowns in tiny tasks; file scans split at 256 MB; a join
+    side is broadcast only when its measured size is under
+    ``broadcast_limit`` (per-driver dimensions such as best laps qualify,
+    telemetry never does); a partition over five times the median is split
+    by the skew-join handling."""
+    return {
+        "spark.sql.shuffle.partitions": str(max(8, total_cores * partitions_per_core)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "gridwalk",
                   conf: dict | None = None) -> SparkSession:
     """Return a session with the settings the jobs expect."""

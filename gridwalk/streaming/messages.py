@@ -32,14 +32,19 @@ VALUE_SCHEMA = StructType([
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str,
-               topics: tuple[str, ...] = (POSITION_TOPIC, CAR_DATA_TOPIC)) -> DataFrame:
+               topics: tuple[str, ...] = (POSITION_TOPIC, CAR_DATA_TOPIC),
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the topics from the earliest offset (needs the Kafka
-    connector on the classpath)."""
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", ",".join(topics))
-           .option("startingOffsets", "earliest")
-           .load())
+    connector on the classpath). ``max_offsets_per_trigger`` bounds each
+    micro-batch, so catching up on a long backlog proceeds in batches of a
+    known size instead of one batch holding the whole backlog."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
     return raw.select("topic", F.col("partition").alias("kafka_partition"),
                       F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_ts"),
                       F.col("value").cast("string").alias("value"))
