@@ -19,81 +19,103 @@ from gridwalk.sources.tables import Tables
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature plan over the stored tables (lazy)."""
     t = Tables(spark, tables_dir)
     return features.lap_features(t.laps, t.sessions, t.positions, t.pit, t.stints)
 
 
 def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training-set plan over the stored tables (lazy)."""
     return features.training_set(_features(spark, tables_dir))
 
 
 # --- laps, stints, sessions -------------------------------------------------
 
 def clean_laps(spark, tables_dir):
+    """Typed laps, one row per lap key: instants parsed with their offsets, the out-lap flag
+    as boolean; repeated keys keep the least duration."""
     return lap_ops.clean_laps(Tables(spark, tables_dir).laps)
 
 
 def best_laps(spark, tables_dir):
+    """Dashboard table of each driver's fastest lap per session, with the next lap's start
+    as the lap's end."""
     return lap_ops.best_laps(Tables(spark, tables_dir).laps)
 
 
 def best_lap_speed_trace(spark, tables_dir):
+    """Every telemetry sample taken during each driver's best lap, with its offset from the
+    lap start."""
     t = Tables(spark, tables_dir)
     return tel.best_lap_speed_trace(lap_ops.best_laps(t.laps), t.car_data)
 
 
 def session_roster(spark, tables_dir):
+    """Dashboard list of every session with the drivers entered in it."""
     t = Tables(spark, tables_dir)
     return dashboards.session_roster(t.sessions, t.drivers)
 
 
 def lap_stint_assignment(spark, tables_dir):
+    """Each lap's tyre stint, laps on the current tyre set and tyre age."""
     t = Tables(spark, tables_dir)
     return stint_ops.lap_stint_assignment(t.laps, t.stints)
 
 
 def parse_session_times(spark, tables_dir):
+    """Typed calendar: start and end instants, duration in minutes, local start time."""
     return summaries.parse_session_times(Tables(spark, tables_dir).sessions)
 
 
 def final_positions(spark, tables_dir):
+    """Final classification: every driver's last recorded position per session."""
     return summaries.final_positions(Tables(spark, tables_dir).positions)
 
 
 def stint_pace(spark, tables_dir):
+    """Pace of each tyre stint: laps, timed laps, best and mean lap time."""
     t = Tables(spark, tables_dir)
     return summaries.stint_pace(t.laps, t.stints)
 
 
 def pit_stop_summary(spark, tables_dir):
+    """Pit-lane visits per driver and session: count, timed count, total and shortest time."""
     return summaries.pit_stop_summary(Tables(spark, tables_dir).pit)
 
 
 def compound_codes(spark, tables_dir):
+    """Each stint's tyre compound with its numeric code."""
     return summaries.compound_codes(Tables(spark, tables_dir).stints)
 
 
 def best_lap_by_circuit_year(spark, tables_dir):
+    """Each driver's fastest lap per circuit and season over all session types."""
     t = Tables(spark, tables_dir)
     return summaries.best_lap_by_circuit_year(t.laps, t.sessions)
 
 
 def lap_time_quantiles(spark, tables_dir):
+    """Approximate 10th, 50th and 90th percentile lap times per circuit and session type."""
     t = Tables(spark, tables_dir)
     return summaries.lap_time_quantiles(t.laps, t.sessions)
 
 
 def speed_quantiles_by_circuit(spark, tables_dir):
+    """Approximate median and 95th percentile telemetry speed per circuit, with exact counts
+    and maxima."""
     t = Tables(spark, tables_dir)
     return summaries.speed_quantiles_by_circuit(t.car_data, t.sessions)
 
 
 def time_chunks(spark, tables_dir):
+    """Ten-minute telemetry fetch windows per race driver, as the per-driver loader requests
+    them."""
     t = Tables(spark, tables_dir)
     return summaries.time_chunks(t.sessions, t.drivers)
 
 
 def pending_race_drivers(spark, tables_dir):
+    """Race drivers with no telemetry stored yet: the per-driver loader's work list."""
     t = Tables(spark, tables_dir)
     return summaries.pending_race_drivers(t.sessions, t.drivers, t.car_data)
 
@@ -101,20 +123,26 @@ def pending_race_drivers(spark, tables_dir):
 # --- telemetry ---------------------------------------------------------------
 
 def telemetry_per_second(spark, tables_dir):
+    """Telemetry thinned to the earliest sample per driver and second, with the sample
+    count."""
     return tel.earliest_per_second(Tables(spark, tables_dir).car_data)
 
 
 def position_speed_by_second(spark, tables_dir):
+    """Stored position changes with the speed of the same second's earliest telemetry
+    sample."""
     t = Tables(spark, tables_dir)
     return tel.position_speed_by_second(t.positions, t.car_data)
 
 
 def lap_speed_samples(spark, tables_dir):
+    """Every telemetry sample placed in the lap during which it was taken."""
     t = Tables(spark, tables_dir)
     return tel.lap_speed_samples(t.laps, t.car_data)
 
 
 def top_speed_per_lap(spark, tables_dir):
+    """Per lap with telemetry: top speed, samples, mean throttle, share of braking samples."""
     t = Tables(spark, tables_dir)
     return tel.top_speed_per_lap(t.laps, t.car_data)
 
@@ -130,85 +158,113 @@ def time_slice(spark, tables_dir, end=None, width_seconds: float = 30.0, closed:
 # --- features, training set, splits ------------------------------------------
 
 def lap_features(spark, tables_dir):
+    """The per-lap feature table: tyre, laps on tyre, pit stops, lap deltas, running time,
+    race position and gap to the leader."""
     return _features(spark, tables_dir)
 
 
 def training_set(spark, tables_dir):
+    """Next-lap-time training rows: slow, incomplete and unknown-tyre laps dropped, each lap
+    labelled with the next lap's time."""
     return _training(spark, tables_dir)
 
 
 def drop_slow_laps(spark, tables_dir):
+    """Feature rows within 120% of the driver's best at that circuit and season, with the
+    best and the ratio."""
     return features.slow_lap_report(_features(spark, tables_dir))
 
 
 def tyre_index(spark, tables_dir):
+    """Tyre levels of the training set, most frequent first."""
     return summaries.tyre_index(_training(spark, tables_dir))
 
 
 def tyre_one_hot(spark, tables_dir):
+    """Each training row's tyre as a one-hot vector with the last level dropped."""
     return summaries.tyre_one_hot(_training(spark, tables_dir))
 
 
 def tyre_dummy_columns(spark, tables_dir):
+    """One 0/1 column per tyre level for the network's input matrix."""
     training = materialize(_training(spark, tables_dir), "training-set")
     return summaries.tyre_dummy_columns(training)
 
 
 def row_split(spark, tables_dir):
+    """Reproducible 80/20 train/test split of complete feature rows by a hash of the lap
+    key."""
     return splits.row_split(_features(spark, tables_dir)).select(
         "session_key", "driver_number", "lap_number", "u", "split")
 
 
 def group_split(spark, tables_dir):
+    """Train/test split of whole (circuit, session) groups of the training set."""
     return splits.group_split(_training(spark, tables_dir))
 
 
 def split_counts(spark, tables_dir):
+    """Train and test row counts under the row, group and held-out-session splits."""
     training = materialize(_training(spark, tables_dir), "training-set")
     return splits.split_counts(training)
 
 
 def regression_metrics(spark, tables_dir):
+    """RMSE, MAE and MSE of the naive forecast 'next lap = this lap', over all and race
+    rows."""
     return models.stand_in_metrics(_training(spark, tables_dir))
 
 
 # --- models ------------------------------------------------------------------
 
 def _group_split_rows(spark, tables_dir):
+    """The training set written once to the shared folder, marked with its
+    group split; every model fit reads this table."""
     training = materialize(_training(spark, tables_dir), "training-set")
     return splits.with_group_split(training)
 
 
 def fit_linear(spark, tables_dir):
+    """Least-squares model of next lap time fitted on group-split train rows; predictions
+    for every row."""
     return models.fit_one(_group_split_rows(spark, tables_dir), "linear")
 
 
 def fit_forest(spark, tables_dir):
+    """Random forest (20 trees, depth 5) of next lap time; predictions for every row."""
     return models.fit_one(_group_split_rows(spark, tables_dir), "forest")
 
 
 def fit_gbt(spark, tables_dir):
+    """Gradient-boosted trees (20 rounds, depth 5, step 0.1) of next lap time; predictions
+    for every row."""
     return models.fit_one(_group_split_rows(spark, tables_dir), "gbt")
 
 
 def fit_tree(spark, tables_dir):
+    """One regression tree of depth 5 for next lap time; predictions for every row."""
     return models.fit_one(_group_split_rows(spark, tables_dir), "tree")
 
 
 def ensemble_mean(spark, tables_dir):
+    """Per test row: actual next lap time, the four models' predictions and their mean."""
     return models.ensemble_report(_group_split_rows(spark, tables_dir))
 
 
 def compare_models_group_split(spark, tables_dir, races_only: bool = False):
+    """Test RMSE of the four models and their mean with whole (circuit, session) groups held
+    out."""
     return models.compare_models(_group_split_rows(spark, tables_dir), races_only)
 
 
 def compare_models_holdout(spark, tables_dir, session_key=None, races_only: bool = False):
+    """Test RMSE of the four models and their mean with one whole race session held out."""
     training = materialize(_training(spark, tables_dir), "training-set")
     return models.compare_models(splits.with_holdout_split(training, session_key), races_only)
 
 
 def _current_lap_rows(spark, tables_dir):
+    """Row-split feature rows written once to the shared folder."""
     return materialize(splits.row_split(_features(spark, tables_dir)), "row-split")
 
 
@@ -235,31 +291,39 @@ def predict_next_lap(spark, tables_dir, model_path: str | None = None):
 # --- landed responses and loads ---------------------------------------------------
 
 def read_landed_records(spark, tables_dir):
+    """Landed race-control responses flattened to typed rows, one per record."""
     from gridwalk.plans import loading
     return loading.read_landed_records(Tables(spark, tables_dir).api_responses, "race_control")
 
 
 def endpoint_sample(spark, tables_dir):
+    """The first 50 landed records per endpoint, the sample a schema draft starts from."""
     from gridwalk.operators import profile
     return profile.endpoint_sample(Tables(spark, tables_dir).api_responses)
 
 
 def profile_value_types(spark, tables_dir):
+    """Per endpoint and field, how many landed values look like integers, decimals, dates or
+    text."""
     from gridwalk.operators import profile
     return profile.profile_value_types(Tables(spark, tables_dir).api_responses)
 
 
 def infer_schema(spark, tables_dir):
+    """A draft SQL type for every field of every landed endpoint."""
     from gridwalk.operators import profile
     return profile.infer_schema(Tables(spark, tables_dir).api_responses)
 
 
 def conform_records(spark, tables_dir):
+    """Landed lap records aligned to the stored laps columns."""
     from gridwalk.plans import loading
     return loading.conform_records(Tables(spark, tables_dir).api_responses)
 
 
 def insert_new_rows(spark, tables_dir):
+    """Landed lap records whose lap key is not stored yet: the rows an insert-if-absent load
+    appends."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
     return loading.insert_new_rows(t.api_responses, t.laps)
@@ -277,29 +341,34 @@ def upsert_ledger(spark, tables_dir, at=None):
 
 
 def pending_by_ledger(spark, tables_dir):
+    """Every (table, meeting, session) still to load according to the load ledger."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
     return loading.pending_by_ledger(t.sessions, t.api_responses, t.ingestion_logs)
 
 
 def read_through_sessions(spark, tables_dir):
+    """Each landed meeting's sessions: stored ones if any, else the landed ones."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
     return loading.read_through_sessions(t.sessions, t.api_responses)
 
 
 def session_weather_summary(spark, tables_dir):
+    """Per-session weather summary from landed per-minute readings."""
     from gridwalk.plans import loading
     return loading.session_weather_summary(Tables(spark, tables_dir).api_responses)
 
 
 def pit_backfill(spark, tables_dir, session_keys=None):
+    """Pit stops of listed sessions' latest landed responses that are not stored yet."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
     return loading.pit_backfill(t.api_responses, t.pit, t.drivers, session_keys)
 
 
 def race_interval_load(spark, tables_dir):
+    """Interval gaps of race drivers that have no interval rows stored yet."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
     return loading.race_interval_load(t.api_responses, t.sessions)
@@ -326,11 +395,14 @@ def incremental_load(spark, tables_dir):
 # --- quality checks -----------------------------------------------------------------
 
 def key_violations(spark, tables_dir):
+    """Primary-key violations in the stored tables: NULL key parts and keys held by several
+    rows."""
     from gridwalk.operators import quality
     return quality.key_violations(Tables(spark, tables_dir))
 
 
 def orphan_rows(spark, tables_dir):
+    """Rows whose foreign key points to no parent row, counted per key."""
     from gridwalk.operators import quality
     return quality.orphan_rows(Tables(spark, tables_dir))
 
@@ -344,6 +416,8 @@ def partition_time_series(spark, tables_dir, out_path: str | None = None):
 
 
 def rebuild_dashboard_tables(spark, tables_dir, location: str | None = None):
+    """Recreate the typed dashboard tables (roster, best laps, best-lap speed
+    traces) as a new version and report each table's row count."""
     t = Tables(spark, tables_dir)
     tables = dashboards.dashboard_tables(t.sessions, t.drivers, t.laps, t.car_data)
     return dashboards.rebuild_dashboard_tables(
@@ -353,11 +427,13 @@ def rebuild_dashboard_tables(spark, tables_dir, location: str | None = None):
 # --- streams ------------------------------------------------------------------------
 
 def _topic_stream(spark, tables_dir):
+    """The stored topic messages read as a stream (one file source)."""
     from gridwalk.streaming import messages
     return messages.read_message_files(spark, tables_dir, file_glob="topic_messages.parquet")
 
 
 def decode_messages(spark, tables_dir):
+    """Raw stream messages decoded into typed position and telemetry rows."""
     from gridwalk.streaming import messages
     return messages.decode_messages(Tables(spark, tables_dir).topic_messages)
 
@@ -385,6 +461,8 @@ def live_position_speed(spark, tables_dir):
 
 
 def live_running_order(spark, tables_dir):
+    """Keep every driver's current position per session from the position
+    stream; returns the live table after the stream has caught up."""
     from gridwalk.streaming import live
     base = scratch_path(spark, "running-order")
     q = live.run_running_order(_topic_stream(spark, tables_dir), f"{base}/log", f"{base}/checkpoint")
