@@ -1,0 +1,21 @@
+"""Joining large facts with small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+# Row limit under which a dimension is broadcast. Sessions, meetings and
+# rosters grow with the calendar (a few thousand rows per season), far below
+# it; at 40 bytes a row the limit keeps a broadcast near 10 MB.
+BROADCAST_ROW_LIMIT = 250_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str] | Column, how: str = "inner",
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``fact`` with a dimension, broadcasting the dimension only after a
+    count shows it holds at most ``max_rows`` rows; beyond that it is an
+    ordinary shuffle join. Broadcasting keeps the fact side (laps, telemetry)
+    where it is: no shuffle of the large table by the dimension key, and no
+    task holding every row of one hot session."""
+    small = dim.count() <= max_rows
+    return fact.join(F.broadcast(dim) if small else dim, on, how)

@@ -11,9 +11,14 @@ STINT_KEY = K + ["stint_number"]
 
 
 def distinct_stints(stints: DataFrame) -> DataFrame:
-    """One row per stint key (repeated rows of a key are copies)."""
+    """One row per stint key (repeated rows of a key are copies).
+
+    Stints are hash-partitioned by (session, driver) first, the key every
+    consumer joins on, so the dedup and the following join share one
+    shuffle."""
     rest = [c for c in stints.columns if c not in STINT_KEY]
-    return first_by_order(stints, STINT_KEY, [F.col(c) for c in rest], columns=rest)
+    return first_by_order(stints.repartition(*K), STINT_KEY, [F.col(c) for c in rest],
+                          columns=rest)
 
 
 def stint_candidates(laps: DataFrame, stints: DataFrame, stint_columns: list[str] | None = None,
@@ -53,7 +58,7 @@ def assign_stints(laps: DataFrame, stints: DataFrame,
 def lap_stint_assignment(laps: DataFrame, stints: DataFrame) -> DataFrame:
     """Every lap key inside a stint, with its stint, compound as stored, laps
     on the current tyre set and the tyre age."""
-    keys = laps.select(*K, "lap_number").dropDuplicates()
+    keys = laps.select(*K, "lap_number").repartition(*K).dropDuplicates()
     assigned = assign_stints(keys, stints)
     on_tyre = F.col("lap_number") - F.col("lap_start") + 1
     return assigned.select(

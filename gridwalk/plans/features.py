@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from gridwalk.functions.times import parse_instant, seconds_between, utc_wall_clock
+from gridwalk.operators.joins import join_dimension
 from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE, one_row_per_lap
 from gridwalk.operators.stints import distinct_stints, resolve_overlaps, stint_candidates
 
@@ -45,9 +46,9 @@ def dated_laps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     sess = sessions.select(
         F.col("session_key").alias("_sk"), "circuit_key", "session_type",
         parse_instant("date_start").alias("_session_start"))
-    # Sessions are a calendar-sized dimension; the planner broadcasts it from
-    # its measured size and falls back to a shuffle join beyond the threshold.
-    joined = one.join(sess, one["session_key"] == sess["_sk"], "left").drop("_sk")
+    # Sessions are a calendar-sized dimension: broadcast after a size check,
+    # so the laps keep their (session, driver) partitioning.
+    joined = join_dimension(one, sess, one["session_key"] == sess["_sk"], "left").drop("_sk")
     date = F.when(F.col("lap_number") == 1, F.col("_session_start")).otherwise(
         parse_instant("date_start"))
     return joined.withColumn("date", date).drop("date_start", "_session_start")
@@ -79,7 +80,7 @@ def lap_features(laps: DataFrame, sessions: DataFrame, positions: DataFrame,
     # already pairs every stint with all its laps, so the start is read from
     # those pairs (before overlaps are resolved) instead of a second pass
     # over the laps; all of it stays within the (session, driver) partitioning.
-    candidates = stint_candidates(lapd, distinct_stints(stints.repartition(*K)),
+    candidates = stint_candidates(lapd, distinct_stints(stints),
                                   ["lap_start", "lap_end", "compound"], distinct=False)
     per_stint = Window.partitionBy(*K, "stint_number")
     candidates = candidates.withColumn(

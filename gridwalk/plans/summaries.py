@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from gridwalk.functions.codes import compound_code
 from gridwalk.functions.times import offset_seconds, parse_instant, seconds_between, shift_seconds, utc_wall_clock
+from gridwalk.operators.joins import join_dimension
 from gridwalk.operators.laps import LAPS_ONE_PER_KEY_CTE, one_row_per_lap
 from gridwalk.operators.stints import assign_stints, distinct_stints
 from gridwalk.plans.features import TRAINING_SET_CTE
@@ -81,7 +82,7 @@ def best_lap_by_circuit_year(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     timed = (laps.where(F.col("lap_duration").isNotNull())
              .select(*K, "lap_number", "lap_duration"))
     sess = sessions.select("session_key", "circuit_key", "year")
-    joined = timed.join(sess, "session_key", "inner")
+    joined = join_dimension(timed, sess, "session_key", "inner")
     return (joined.groupBy("circuit_key", "year", "driver_number")
             .agg(F.min("lap_duration").alias("best_lap"),
                  F.count_distinct("session_key", "lap_number").alias("n_timed_laps")))
@@ -94,7 +95,7 @@ def lap_time_quantiles(laps: DataFrame, sessions: DataFrame, accuracy: int = 100
     per_key = (laps.where(F.col("lap_duration").isNotNull())
                .groupBy(*K, "lap_number").agg(F.min("lap_duration").alias("t")))
     sess = sessions.select("session_key", "circuit_key", "session_type")
-    joined = per_key.join(sess, "session_key", "inner")
+    joined = join_dimension(per_key, sess, "session_key", "inner")
     q = F.percentile_approx("t", [0.1, 0.5, 0.9], accuracy)
     return (joined.groupBy("circuit_key", "session_type")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -110,7 +111,7 @@ def speed_quantiles_by_circuit(car_data: DataFrame, sessions: DataFrame,
     samples = car_data.select("session_key", "driver_number", "date", "speed").dropDuplicates(
         ["session_key", "driver_number", "date"])
     sess = sessions.select("session_key", "circuit_key")
-    joined = samples.join(sess, "session_key", "inner")
+    joined = join_dimension(samples, sess, "session_key", "inner")
     q = F.percentile_approx("speed", [0.5, 0.95], accuracy)
     return (joined.groupBy("circuit_key")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"), F.max("speed").alias("max_speed"))
