@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gridwalk.functions.times import parse_instant
+from gridwalk.operators.joins import join_dimension
 from gridwalk.operators.rows import first_by_order
 from gridwalk.sources.landed import (RECORD_SCHEMAS, RESPONSES_CTE, field_sql, latest_per_request,
                                      records, request_param, request_param_sql, segments_text,
@@ -48,6 +49,19 @@ LAPS_STORED_COLUMNS = [
 ]
 
 
+def stored_keys_for(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored keys that a batch can collide with.
+
+    The stored side is first reduced to the values of the leading key column
+    (the session, or the meeting) that occur in the batch, with a semi join
+    against the batch's distinct values (broadcast after a size check). An
+    incremental batch touches few sessions, so the following anti join sees
+    only those sessions' stored keys, not the whole table."""
+    lead = keys[0]
+    present = batch.select(lead).where(F.col(lead).isNotNull()).dropDuplicates()
+    return join_dimension(stored.select(*keys), present, lead, "left_semi")
+
+
 def body_order() -> list[Column]:
     """Load order of records: fetched_at, response_id, then position in the body."""
     return [F.unix_micros("fetched_at"), F.col("response_id"), F.col("ordinal")]
@@ -94,7 +108,7 @@ def insert_new_rows(api: DataFrame, laps: DataFrame) -> DataFrame:
                       & F.col("lap_number").isNotNull())
     first = first_by_order(recs, key, body_order(),
                            columns=[c for c in LAPS_STORED_COLUMNS if c not in key])
-    fresh = first.join(laps.select(*key), key, "left_anti")
+    fresh = first.join(stored_keys_for(laps, first, key), key, "left_anti")
     return fresh.select(*LAPS_STORED_COLUMNS)
 
 
@@ -107,7 +121,7 @@ def append_new_rows(batch: DataFrame, target_path: str, keys: list[str]) -> Data
     spark = batch.sparkSession
     try:
         stored = spark.read.parquet(target_path)
-        fresh = batch.join(stored.select(*keys), keys, "left_anti")
+        fresh = batch.join(stored_keys_for(stored, batch, keys), keys, "left_anti")
     except Exception as exc:  # first load: the table does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
@@ -238,7 +252,7 @@ def pit_backfill(api: DataFrame, pit: DataFrame, drivers: DataFrame,
                     & F.col("date").isNotNull()).join(roster, ["session_key", "driver_number"],
                                                       "left_semi")
     first = first_by_order(ok, key, body_order(), columns=["meeting_key", "pit_duration", "lap_number"])
-    fresh = first.join(pit.select(*key), key, "left_anti")
+    fresh = first.join(stored_keys_for(pit, first, key), key, "left_anti")
     return fresh.select("driver_number", "session_key", "meeting_key", "date", "pit_duration",
                         "lap_number")
 
@@ -297,7 +311,7 @@ def _classify(recs: DataFrame, endpoint: str, stored: DataFrame | None,
     else:
         marked = marked.withColumn("_has_parent", F.lit(True))
     if stored is not None:
-        s = stored.select(*keys).dropDuplicates().withColumn("_stored", F.lit(True))
+        s = stored_keys_for(stored, recs, keys).dropDuplicates().withColumn("_stored", F.lit(True))
         marked = marked.join(s, keys, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
     else:
         marked = marked.withColumn("_stored", F.lit(False))

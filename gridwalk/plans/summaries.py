@@ -144,7 +144,9 @@ def pending_race_drivers(sessions: DataFrame, drivers: DataFrame, target: DataFr
     """Race roster entries with no row in the target table yet."""
     races = race_sessions(sessions).select("session_key", "meeting_key")
     roster = drivers.select("session_key", "driver_number").dropDuplicates()
-    done = target.select("session_key", "driver_number")
+    # Distinct (session, driver) pairs of the target, combined map-side, so
+    # the anti join never shuffles the (large) target table itself.
+    done = target.select("session_key", "driver_number").dropDuplicates()
     return (roster.join(races, "session_key", "inner")
             .join(done, ["session_key", "driver_number"], "left_anti")
             .select("meeting_key", "session_key", "driver_number"))
