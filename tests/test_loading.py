@@ -176,3 +176,47 @@ def test_dashboard_rebuild_keeps_versions(spark, scratch):
     latest = dashboards.read_dashboard_table(spark, location, "best_laps")
     assert latest.count() == first["best_laps"]
     assert spark.read.parquet(os.path.join(location, "best_laps")).count() == 2 * first["best_laps"]
+
+
+def test_landed_stream_restarts_without_loss_or_duplicates(spark, scratch):
+    from gridwalk.plans.loading import ENDPOINT_KEYS, ENDPOINT_TABLE
+    from gridwalk.streaming import landed
+    src = data_dir("sf0.01")
+    base = os.path.join(scratch, "landed-stream")
+    api = read_table(spark, src, "api_responses")
+    inbox = os.path.join(base, "inbox")
+    # Responses land in two files: the early half first, the rest later.
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    raw = pq.read_table(os.path.join(src, "api_responses.parquet"))
+    early = raw.filter(pc.less(raw["response_id"], 100030))
+    late = raw.filter(pc.greater_equal(raw["response_id"], 100030))
+    os.makedirs(inbox)
+    pq.write_table(early, os.path.join(inbox, "a.parquet"))
+    for _, table in ENDPOINT_TABLES:
+        read_table(spark, src, table).write.parquet(os.path.join(base, "tables", table))
+    tables, ck = os.path.join(base, "tables"), os.path.join(base, "checkpoint")
+
+    def run_once():
+        stream = landed.read_landed_stream(spark, inbox, api.schema)
+        landed.run_landed_load(stream, tables, ck).awaitTermination()
+        return {r.table_name: r.n_rows for r in landed.stored_counts(spark, tables).collect()}
+
+    first = run_once()
+    assert run_once() == first
+    pq.write_table(late, os.path.join(inbox, "b.parquet"))
+    third = run_once()
+    assert all(third[t] >= first.get(t, 0) for t in third)
+    assert third != first
+    def repeats(df, keys):
+        df = df.where(" AND ".join(f"{k} IS NOT NULL" for k in keys))
+        return df.count() - df.dropDuplicates(keys).count()
+
+    for endpoint, table in ENDPOINT_TABLE.items():
+        path = os.path.join(tables, table)
+        if not os.path.exists(path):
+            continue
+        keys = ENDPOINT_KEYS[endpoint]
+        before = (repeats(read_table(spark, src, table), keys)
+                  if os.path.exists(os.path.join(src, f"{table}.parquet")) else 0)
+        assert repeats(spark.read.parquet(path), keys) == before, table
