@@ -61,13 +61,18 @@ def build_session(master: str | None = None, app_name: str = "gridwalk",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``; jobs that write intermediate
-    results fail loudly when it is not set rather than fall back to a
-    machine-local folder.
+    It is read from ``spark.checkpoint.dir``. When it is unset and Spark runs
+    in local mode (one machine, so a local folder is visible to every
+    executor) a fresh temporary folder is set; on a cluster an unset folder is
+    an error rather than a machine-local fallback.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+        path = tempfile.mkdtemp(prefix="gridwalk-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
