@@ -386,9 +386,8 @@ def incremental_load(spark, tables_dir):
     written; see ``loading.apply_load`` to write it)."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
-    landed = materialize(loading.latest_records(t.api_responses), "landed-records")
     plan = loading.incremental_load(t.api_responses, stored_tables(spark, tables_dir),
-                                    t.ingestion_logs, landed, cut=materialize)
+                                    t.ingestion_logs)
     return plan.report
 
 

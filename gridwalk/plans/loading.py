@@ -335,7 +335,7 @@ def latest_records(api: DataFrame) -> DataFrame:
 
 
 def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataFrame,
-                     landed: DataFrame | None = None, cut=None) -> LoadPlan:
+                     landed: DataFrame | None = None, cut="materialize") -> LoadPlan:
     """Plan one incremental load of the latest successful responses.
 
     ``stored`` maps endpoint names to the stored tables (missing entries are
@@ -345,14 +345,19 @@ def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataF
     for a NULL key column or a parent missing after this load; others insert
     unless their key is stored or came earlier in load order.
 
-    ``landed`` may carry :func:`latest_records` already written to a table:
-    every endpoint branch and parent check then decodes small record texts
-    instead of re-parsing the (large) response bodies. ``cut`` (for example
-    ``session.materialize``) is applied to each table's classified records,
-    so child tables, the report, the inserts and the quarantine read one
-    written result instead of re-planning the parent chain each time.
+    The latest records (``landed``, computed when not given) and each
+    table's classified records are written once to the shared folder
+    (``cut``, default :func:`gridwalk.session.materialize`; ``None`` keeps
+    the plan lazy): every endpoint branch then decodes small record texts
+    instead of re-parsing the large response bodies, and child tables, the
+    report, the inserts and the quarantine read one written result instead of
+    re-planning the parent chain each time.
     """
+    if cut == "materialize":
+        from gridwalk.session import materialize as cut
     recs_all = landed if landed is not None else latest_records(api)
+    if cut is not None and landed is None:
+        recs_all = cut(recs_all, "landed-records")
     classified: dict[str, DataFrame] = {}
     inserted: dict[str, DataFrame] = {}
 
