@@ -110,6 +110,15 @@ def ensemble_report(split_rows: DataFrame, label: str = "next_lap_time") -> Data
         .alias("mean_prediction"))
 
 
+def prediction_range(report: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The common axis range of a predicted-versus-actual report: least and
+    greatest value over the label and every prediction column, in one
+    aggregate (the data behind the scatter plot's axes)."""
+    columns = columns or ["label", *MODEL_NAMES, "mean_prediction"]
+    return report.agg(F.least(*[F.min(c) for c in columns]).alias("lowest"),
+                      F.greatest(*[F.max(c) for c in columns]).alias("highest"))
+
+
 def fit_one(split_rows: DataFrame, name: str, label: str = "next_lap_time") -> DataFrame:
     """Fit one model on train rows and predict every row (train and test)."""
     model = fit_models(split_rows.where(F.col("split") == "train"), names=(name,))

@@ -36,6 +36,12 @@ def with_group_split(training: DataFrame, seed: int = DEFAULT_SEED,
             .withColumn("split", F.when(F.col("u") <= train_fraction, "train").otherwise("test")))
 
 
+def select_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose group key occurs in ``groups`` (a semi join: rows
+    are never repeated, whatever ``groups`` holds)."""
+    return df.join(groups.select(*keys).dropDuplicates(), keys, "left_semi")
+
+
 def group_split(training: DataFrame, seed: int = DEFAULT_SEED,
                 train_fraction: float = 0.8) -> DataFrame:
     """One row per (circuit, session) group with its split and row count."""

@@ -127,3 +127,14 @@ def test_training_set_never_holds_unknown_tyres(spark):
     ts = training_set(jobs.lap_features(spark, data_dir("odd")))
     assert ts.where("current_tire IS NULL OR current_tire = 'TEST_UNKNOWN' "
                     "OR next_lap_time IS NULL").count() == 0
+
+
+def test_select_groups_and_prediction_range(spark, split_rows):
+    test_groups = splits.group_split(split_rows.drop("u", "split")).where("split = 'test'")
+    chosen = splits.select_groups(split_rows, test_groups, ["circuit_key", "session_key"])
+    assert chosen.count() == split_rows.where("split = 'test'").count()
+    report = models.ensemble_report(split_rows)
+    rng = models.prediction_range(report).first()
+    pdf = report.toPandas()
+    cols = ["label", "linear", "forest", "gbt", "tree", "mean_prediction"]
+    assert rng.lowest == pdf[cols].min().min() and rng.highest == pdf[cols].max().max()
