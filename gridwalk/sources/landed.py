@@ -13,6 +13,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
                                StructField, StructType)
 
 from gridwalk.functions.times import parse_instant
+from gridwalk.operators.joins import join_dimension
 from gridwalk.operators.rows import first_by_order
 
 RESPONSE_COLUMNS = ["response_id", "endpoint", "request_query", "fetched_at"]
@@ -76,17 +77,23 @@ def body_elements(body: Column | str) -> Column:
 
 
 def successful(api: DataFrame) -> DataFrame:
-    """Responses with status 200 whose body parses as a JSON array."""
-    return api.where((F.col("http_status") == 200) & body_elements("body").isNotNull())
+    """Responses with status 200 whose body parses as a JSON array (checked
+    without building the array)."""
+    return api.where((F.col("http_status") == 200) & F.json_array_length("body").isNotNull())
 
 
 def latest_per_request(api: DataFrame) -> DataFrame:
     """The latest successful response per (endpoint, request_query): greatest
-    fetched_at, then greatest response_id."""
+    fetched_at, then greatest response_id.
+
+    The winner is chosen on the small columns only; the winners' bodies
+    (up to megabytes each) are then taken with a semi join against the
+    winning ids, broadcast after a size check, so bodies are never shuffled."""
     ok = successful(api)
-    rest = [c for c in ok.columns if c not in ("endpoint", "request_query")]
+    heads = ok.select("endpoint", "request_query", "fetched_at", "response_id")
     order = [-F.unix_micros("fetched_at"), -F.col("response_id")]
-    return first_by_order(ok, ["endpoint", "request_query"], order, columns=rest)
+    winners = first_by_order(heads, ["endpoint", "request_query"], order, columns=["response_id"])
+    return join_dimension(ok, winners.select("response_id"), "response_id", "left_semi")
 
 
 def records(responses: DataFrame, endpoint: str | None = None,
