@@ -64,3 +64,9 @@ def test_scans_prune_columns(spark):
     read = [line for line in text.split("\n") if line.startswith("ReadSchema")]
     car = [r for r in read if "speed" in r and "lap_number" not in r]
     assert car and all("rpm" not in r and "throttle" not in r for r in car)
+
+
+def test_time_slice_bounds_reach_the_scan(spark):
+    text = explain(jobs.time_slice(spark, data_dir("sf0.01")))
+    pushed = [line for line in text.split("\n") if line.startswith("PushedFilters")]
+    assert any("GreaterThan(date" in p and "LessThanOrEqual(date" in p for p in pushed), pushed
