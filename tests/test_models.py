@@ -138,3 +138,14 @@ def test_select_groups_and_prediction_range(spark, split_rows):
     pdf = report.toPandas()
     cols = ["label", "linear", "forest", "gbt", "tree", "mean_prediction"]
     assert rng.lowest == pdf[cols].min().min() and rng.highest == pdf[cols].max().max()
+
+
+def test_holdout_counts_agree(spark):
+    folder = data_dir("sf0.01")
+    counts = {(r.method, r.split): r.n_rows for r in jobs.split_counts(spark, folder).collect()}
+    compare = {r.model: r for r in jobs.compare_models_holdout(spark, folder).collect()}
+    assert compare["mean"].n_train == counts[("holdout", "train")]
+    assert compare["mean"].n_test == counts[("holdout", "test")]
+    net = jobs.lap_time_network(spark, folder).first()
+    assert (net.n_train, net.n_test) == (counts[("holdout", "train")], counts[("holdout", "test")])
+    assert math.isclose(net.rmse ** 2, net.mse, rel_tol=1e-9) and net.mae <= net.rmse
