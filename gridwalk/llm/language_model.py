@@ -20,7 +20,7 @@ from gridwalk.session import shared_dir
 
 # Entries of the trie in every task, at 16 bytes each. If the corpus has more,
 # the rarest contexts are pruned; all are counted.
-MAX_TRIE_ENTRIES = 4_000_000
+MAX_TRIE_ENTRIES = 2_000_000
 # A word that makes up at least one millionth of all tokens is looked up in each
 # task: there can be at most a million. Rarer words are joined.
 COMMON_SHARE = 1_000_000

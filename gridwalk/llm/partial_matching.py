@@ -23,7 +23,7 @@ ORDER = 6
 STARTS = (6, 5, 4)
 END = b"\n"
 _PAD = b"\0" * ORDER
-_CACHE_BITS = 22
+_CACHE_BITS = 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from gridwalk.llm.language_model import count_words
+from gridwalk.session import shared_dir
 
 TREES = 40
 DEPTH = 8
@@ -123,6 +124,9 @@ def fit_findings_model(findings: DataFrame, labels: DataFrame) -> RandomForestCl
         labels = labels.where(F.pmod(F.xxhash64("doc_id", "candidate"), F.lit(1_000_000)) < int(950_000 * MAX_LABELS / n))
     rows = findings.join(F.broadcast(labels), ["doc_id", "candidate"]).select(
         array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label"))
+    # The forest reads its rows several times; the documents are scanned for them once.
+    shared_dir(findings.sparkSession)
+    rows = rows.checkpoint()
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=11).fit(rows)
 
 
