@@ -20,12 +20,12 @@ from gridwalk.session import shared_dir
 
 # Entries of the trie in every task, at 16 bytes each. If the corpus has more,
 # the rarest contexts are pruned; all are counted.
-MAX_TRIE_ENTRIES = 2_000_000
+MAX_TRIE_ENTRIES = 1_000_000
 # A word that makes up at least one millionth of all tokens is looked up in each
 # task: there can be at most a million. Rarer words are joined.
 COMMON_SHARE = 1_000_000
 # Bytes of text that one task turns into windows at a time.
-_CHUNK = 4_000_000
+_CHUNK = 1_000_000
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -81,6 +81,7 @@ def train_trie(texts: DataFrame, max_entries: int = MAX_TRIE_ENTRIES) -> ByteTri
         every = every.withColumn("context", context).join(often, ["length", "context"])
     table = every.select("length", "gram", "n").toArrow()
     length, gram, n = (table[c].to_numpy() for c in ("length", "gram", "n"))
+    del table
     return ByteTrie({k: (gram[length == k].astype(np.uint64), n[length == k]) for k in range(ORDER + 1)})
 
 

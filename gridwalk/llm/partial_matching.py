@@ -24,6 +24,7 @@ STARTS = (6, 5, 4)
 END = b"\n"
 _PAD = b"\0" * ORDER
 _CACHE_BITS = 21
+_AT_A_TIME = 100_000
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,10 +94,13 @@ class ByteTrie:
         self.new_symbol = -np.log10(max(1, unseen))
         # Costs of the longest windows, for a quick first look.
         top = self.levels[-1].grams
-        self.cache_keys, self.cache_costs = np.zeros(2 ** _CACHE_BITS, np.uint64), np.zeros(2 ** _CACHE_BITS)
-        slots = (top * _SPREAD) >> np.uint64(64 - _CACHE_BITS)
-        self.cache_keys[slots] = top
-        self.cache_costs[slots] = self._mean_log10(self.cache_keys[slots])
+        self.cache_keys = np.zeros(2 ** _CACHE_BITS, np.uint64)
+        self.cache_costs = np.zeros(2 ** _CACHE_BITS)
+        for start in range(0, len(top), _AT_A_TIME):
+            some = top[start:start + _AT_A_TIME]
+            slots = (some * _SPREAD) >> np.uint64(64 - _CACHE_BITS)
+            self.cache_keys[slots] = some
+            self.cache_costs[slots] = self._mean_log10(self.cache_keys[slots])
 
     def log10(self, values: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each window, given the others."""
