@@ -14,6 +14,7 @@ from gridwalk.operators import laps as lap_ops
 from gridwalk.operators import stints as stint_ops
 from gridwalk.operators import telemetry as tel
 from gridwalk.plans import dashboards, features, models, splits, summaries
+from gridwalk.plans.loading import write_additions
 from gridwalk.session import materialize, scratch_path
 from gridwalk.sources.tables import Tables
 
@@ -37,23 +38,31 @@ def clean_laps(spark, tables_dir):
     return lap_ops.clean_laps(Tables(spark, tables_dir).laps)
 
 
-def best_laps(spark, tables_dir):
-    """Dashboard table of each driver's fastest lap per session, with the next lap's start
-    as the lap's end."""
-    return lap_ops.best_laps(Tables(spark, tables_dir).laps)
+def _replaced(spark, name: str, rows: DataFrame, location: str | None) -> DataFrame:
+    """Write ``rows`` as the newest version of a dashboard table and read it back."""
+    location = location or scratch_path(spark, "dashboard")
+    dashboards.rebuild_dashboard_tables(spark, {name: rows}, location=location)
+    return dashboards.read_dashboard_table(spark, location, name)
 
 
-def best_lap_speed_trace(spark, tables_dir):
-    """Every telemetry sample taken during each driver's best lap, with its offset from the
-    lap start."""
+def best_laps(spark, tables_dir, location: str | None = None):
+    """Replace the dashboard table of each driver's fastest lap per session, with the next
+    lap's start as the lap's end."""
+    return _replaced(spark, "best_laps", lap_ops.best_laps(Tables(spark, tables_dir).laps), location)
+
+
+def best_lap_speed_trace(spark, tables_dir, location: str | None = None):
+    """Replace the dashboard table of the telemetry taken during each driver's best lap, with
+    its offset from the lap start."""
     t = Tables(spark, tables_dir)
-    return tel.best_lap_speed_trace(lap_ops.best_laps(t.laps), t.car_data)
+    trace = tel.best_lap_speed_trace(lap_ops.best_laps(t.laps), t.car_data)
+    return _replaced(spark, "best_lap_speed", trace, location)
 
 
-def session_roster(spark, tables_dir):
-    """Dashboard list of every session with the drivers entered in it."""
+def session_roster(spark, tables_dir, location: str | None = None):
+    """Replace the dashboard list of every session with the drivers entered in it."""
     t = Tables(spark, tables_dir)
-    return dashboards.session_roster(t.sessions, t.drivers)
+    return _replaced(spark, "sessions", dashboards.session_roster(t.sessions, t.drivers), location)
 
 
 def lap_stint_assignment(spark, tables_dir):
@@ -157,16 +166,17 @@ def time_slice(spark, tables_dir, end=None, width_seconds: float = 30.0, closed:
 
 # --- features, training set, splits ------------------------------------------
 
-def lap_features(spark, tables_dir):
-    """The per-lap feature table: tyre, laps on tyre, pit stops, lap deltas, running time,
-    race position and gap to the leader."""
-    return _features(spark, tables_dir)
+def lap_features(spark, tables_dir, target: str | None = None):
+    """Append to the per-lap feature table (tyre, laps on tyre, pit stops, lap deltas, running
+    time, race position and gap to the leader) the laps it lacks, and return them."""
+    return write_additions(_features(spark, tables_dir), ["session_key", "driver_number", "lap_number"],
+                           target or scratch_path(spark, "lap-features"))
 
 
 def training_set(spark, tables_dir):
     """Next-lap-time training rows: slow, incomplete and unknown-tyre laps dropped, each lap
-    labelled with the next lap's time."""
-    return _training(spark, tables_dir)
+    labelled with the next lap's time. The set is written once, for all fits to share."""
+    return materialize(_training(spark, tables_dir), "training-set")
 
 
 def drop_slow_laps(spark, tables_dir):
@@ -321,23 +331,24 @@ def conform_records(spark, tables_dir):
     return loading.conform_records(Tables(spark, tables_dir).api_responses)
 
 
-def insert_new_rows(spark, tables_dir):
-    """Landed lap records whose lap key is not stored yet: the rows an insert-if-absent load
-    appends."""
+def insert_new_rows(spark, tables_dir, target: str | None = None):
+    """Insert the landed lap records whose lap key is not stored yet, below ``target`` beside
+    the stored laps, and return them."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
-    return loading.insert_new_rows(t.api_responses, t.laps)
+    return write_additions(loading.insert_new_rows(t.api_responses, t.laps),
+                           ["session_key", "driver_number", "lap_number"], target or scratch_path(spark, "laps"))
 
 
 def upsert_ledger(spark, tables_dir, at=None):
-    """Next ledger version after loading the latest landed responses; ``at``
+    """Write the next ledger version after loading the latest landed responses; ``at``
     defaults to the current instant, fixed once for the whole job."""
     import datetime as dt
 
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
     at = at or dt.datetime.now(dt.timezone.utc)
-    return loading.upsert_ledger(t.ingestion_logs, loading.loaded_triples(t.api_responses), at)
+    return materialize(loading.upsert_ledger(t.ingestion_logs, loading.loaded_triples(t.api_responses), at), "ledger")
 
 
 def pending_by_ledger(spark, tables_dir):
@@ -360,18 +371,48 @@ def session_weather_summary(spark, tables_dir):
     return loading.session_weather_summary(Tables(spark, tables_dir).api_responses)
 
 
-def pit_backfill(spark, tables_dir, session_keys=None):
-    """Pit stops of listed sessions' latest landed responses that are not stored yet."""
+def pit_backfill(spark, tables_dir, session_keys=None, target: str | None = None):
+    """Insert the pit stops of listed sessions' latest landed responses that are not stored
+    yet, write the ledger version that logs their sessions, and return the stops."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
-    return loading.pit_backfill(t.api_responses, t.pit, t.drivers, session_keys)
+    return _load_and_log(spark, t.ingestion_logs, loading.pit_backfill(t.api_responses, t.pit, t.drivers, session_keys),
+                         "pit", target)
+
+
+def _load_and_log(spark, ledger: DataFrame, rows: DataFrame, table: str, target: str | None) -> DataFrame:
+    """Insert unseen rows below ``target``, then write the ledger version that logs them."""
+    import datetime as dt
+
+    from gridwalk.plans import loading
+    target = target or scratch_path(spark, f"load-{table}")
+    written = write_additions(rows, ["session_key", "driver_number", "date"], f"{target}/{table}")
+    loaded = written.select("meeting_key", "session_key", F.lit(table).alias("table_name")).distinct()
+    now = dt.datetime.now(dt.timezone.utc)
+    loading.upsert_ledger(ledger, loaded, now).write.parquet(f"{target}/ledger/{now:%Y%m%dT%H%M%S%f}")
+    return written
 
 
-def race_interval_load(spark, tables_dir):
-    """Interval gaps of race drivers that have no interval rows stored yet."""
+def race_interval_load(spark, tables_dir, target: str | None = None):
+    """Insert the interval gaps of race drivers that have none stored yet, log their sessions
+    in the ledger, and return the gaps."""
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
-    return loading.race_interval_load(t.api_responses, t.sessions)
+    return _load_and_log(spark, t.ingestion_logs, loading.race_interval_load(t.api_responses, t.sessions),
+                         "intervals", target)
+
+
+def interval_gap_summary(spark, tables_dir):
+    """Each race driver's gap to the leader: median, worst, and most laps down."""
+    from gridwalk.plans import loading, race_summaries
+    t = Tables(spark, tables_dir)
+    return race_summaries.interval_gap_summary(loading.race_interval_load(t.api_responses, t.sessions))
+
+
+def race_control_summary(spark, tables_dir):
+    """Messages, flags and safety-car periods of each session."""
+    from gridwalk.plans import race_summaries
+    return race_summaries.race_control_summary(Tables(spark, tables_dir).api_responses)
 
 
 def stored_tables(spark, tables_dir) -> dict:
@@ -381,13 +422,18 @@ def stored_tables(spark, tables_dir) -> dict:
             "laps": t.laps, "pit": t.pit, "stints": t.stints, "position": t.positions}
 
 
-def incremental_load(spark, tables_dir):
-    """Report of one incremental load of the landed responses (planned, not
-    written; see ``loading.apply_load`` to write it)."""
+def incremental_load(spark, tables_dir, target: str | None = None):
+    """Load the landed responses: insert unseen records below ``target`` beside the stored
+    tables, quarantine rejected ones, write the next ledger version, and report the load."""
+    import datetime as dt
+
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
-    plan = loading.incremental_load(t.api_responses, stored_tables(spark, tables_dir),
-                                    t.ingestion_logs)
+    plan = loading.incremental_load(t.api_responses, stored_tables(spark, tables_dir), t.ingestion_logs)
+    target = target or scratch_path(spark, "incremental-load")
+    now = dt.datetime.now(dt.timezone.utc)
+    loading.apply_load(plan, f"{target}/tables", f"{target}/quarantine", t.ingestion_logs,
+                       f"{target}/ledger/{now:%Y%m%dT%H%M%S%f}", now)
     return plan.report
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from gridwalk.functions.text import strip_space
 from gridwalk.functions.times import parse_instant
 from gridwalk.operators.rows import first_by_order, nulls_last
 
@@ -39,7 +40,7 @@ def one_row_per_lap(laps: DataFrame) -> DataFrame:
 
 
 def pit_out_flag(text) -> "F.Column":
-    t = F.lower(F.trim(F.col(text) if isinstance(text, str) else text))
+    t = F.lower(strip_space(text))
     return F.when(t == "true", True).when(t == "false", False)
 
 

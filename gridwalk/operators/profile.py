@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from gridwalk.functions.text import strip_space
 from gridwalk.sources.landed import RESPONSES_CTE, records, successful
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -20,7 +21,7 @@ def value_class(value: Column) -> Column:
     integers as digits, other JSON numbers with a decimal point, and booleans,
     arrays and objects as text that is neither a number nor a date.
     """
-    v = F.trim(value)
+    v = strip_space(value)
     date_only = F.try_to_timestamp(v, F.lit("yyyy-MM-dd"))
     with_time = F.try_to_timestamp(F.regexp_replace(v, " ", "T"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     valid_date = v.rlike(DATE_PATTERN) & F.when(F.length(v) == 10, date_only.isNotNull()).otherwise(

@@ -7,14 +7,15 @@ and semi joins over whole tables instead of one lookup per record.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gridwalk.functions.times import parse_instant
-from gridwalk.operators.joins import join_dimension
 from gridwalk.operators.rows import first_by_order
-from gridwalk.sources.landed import (RECORD_SCHEMAS, RESPONSES_CTE, field_sql, latest_per_request,
+from gridwalk.sources.landed import (RECORD_SCHEMAS, RESPONSES_CTE, field_sql, latest_records,
                                      records, request_param, request_param_sql, segments_text,
                                      successful, typed_fields_sql, typed_records)
 
@@ -59,7 +60,7 @@ def stored_keys_for(stored: DataFrame, batch: DataFrame, keys: list[str]) -> Dat
     only those sessions' stored keys, not the whole table."""
     lead = keys[0]
     present = batch.select(lead).where(F.col(lead).isNotNull()).dropDuplicates()
-    return join_dimension(stored.select(*keys), present, lead, "left_semi")
+    return stored.select(*keys).join(present, lead, "left_semi")
 
 
 def body_order() -> list[Column]:
@@ -83,6 +84,10 @@ def endpoint_records(responses: DataFrame, endpoint: str, keep: list[str] | tupl
     return conform(typed_records(records(responses, endpoint, keep), endpoint), endpoint)
 
 
+def latest_endpoint_records(api: DataFrame, endpoint: str) -> DataFrame:
+    return conform(latest_records(api, endpoint), endpoint)
+
+
 # --- reading and conforming -----------------------------------------------------
 
 def read_landed_records(api: DataFrame, endpoint: str = "race_control") -> DataFrame:
@@ -103,7 +108,7 @@ def insert_new_rows(api: DataFrame, laps: DataFrame) -> DataFrame:
     stored yet; one record per key, the first in load order. Existing rows
     win, so loading the same responses again adds nothing."""
     key = ["session_key", "driver_number", "lap_number"]
-    recs = endpoint_records(latest_per_request(api), "laps")
+    recs = latest_endpoint_records(api, "laps")
     recs = recs.where(F.col("driver_number").isNotNull() & F.col("session_key").isNotNull()
                       & F.col("lap_number").isNotNull())
     first = first_by_order(recs, key, body_order(),
@@ -131,6 +136,23 @@ def append_new_rows(batch: DataFrame, target_path: str, keys: list[str]) -> Data
     return fresh
 
 
+def write_additions(batch: DataFrame, keys: list[str], target: str) -> DataFrame:
+    """Write the rows whose key ``target`` does not hold yet to a new folder below
+    it, beside the table they extend, and return the written rows. The same
+    batch written again adds nothing."""
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(keys)
+    try:
+        earlier = spark.read.parquet(f"{target.rstrip('/')}/*")
+        fresh = fresh.join(stored_keys_for(earlier, batch, keys), keys, "left_anti")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    path = f"{target.rstrip('/')}/{uuid.uuid4().hex}"
+    fresh.select(*batch.columns).write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
+
+
 # --- ledger ----------------------------------------------------------------------
 
 def most_common_meeting(recs: DataFrame) -> DataFrame:
@@ -146,14 +168,11 @@ def loaded_triples(api: DataFrame) -> DataFrame:
     """(meeting_key, session_key, table_name) of each latest successful
     per-session response with a non-empty body; meeting_key is NULL when no
     record names one."""
-    latest = latest_per_request(api).where(F.col("endpoint").isin(PER_SESSION_ENDPOINTS))
-    latest = latest.where(F.size(F.from_json("body", "array<string>")) > 0)
-    recs = records(latest).withColumn(
+    recs = latest_records(api.where(F.col("endpoint").isin(PER_SESSION_ENDPOINTS))).withColumn(
         "meeting_key", F.get_json_object("record", "$.meeting_key").try_cast("long"))
-    meeting = most_common_meeting(recs)
-    return (latest.select("response_id", F.col("endpoint").alias("table_name"),
-                          request_param("session_key").alias("session_key"))
-            .join(meeting, "response_id", "left")
+    return (recs.select("response_id", F.col("endpoint").alias("table_name"),
+                        request_param("session_key").alias("session_key")).dropDuplicates()
+            .join(most_common_meeting(recs), "response_id", "left")
             .select("meeting_key", "session_key", "table_name").dropDuplicates())
 
 
@@ -163,8 +182,10 @@ def upsert_ledger(ledger: DataFrame, loaded: DataFrame, at) -> DataFrame:
     keys = ["meeting_key", "session_key", "table_name"]
     fresh = loaded.select(*keys).dropDuplicates().withColumn(
         "last_ingested", F.lit(at).cast("timestamp"))
-    kept = ledger.select(*keys, "last_ingested").join(fresh.select(*keys), keys, "left_anti")
-    return kept.unionByName(fresh)
+    # NULL keys meet too, so a triple without a meeting keeps one row.
+    old, new = ledger.select(*keys, "last_ingested").alias("old"), fresh.alias("new")
+    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+    return old.join(new, same, "left_anti").unionByName(fresh)
 
 
 def pending_by_ledger(sessions: DataFrame, api: DataFrame, ledger: DataFrame,
@@ -189,14 +210,13 @@ def pending_by_ledger(sessions: DataFrame, api: DataFrame, ledger: DataFrame,
 def read_through_sessions(sessions: DataFrame, api: DataFrame) -> DataFrame:
     """Each landed meeting's sessions: the stored ones if the meeting has any,
     else the records of its latest landed sessions response."""
-    latest = latest_per_request(api)
-    meetings = (endpoint_records(latest, "meetings").where(F.col("meeting_key").isNotNull())
+    meetings = (latest_endpoint_records(api, "meetings").where(F.col("meeting_key").isNotNull())
                 .select("meeting_key").dropDuplicates())
     stored = (sessions.select("meeting_key", "session_key", "session_name",
                               parse_instant("date_start").alias("date_start"))
               .join(meetings, "meeting_key", "left_semi")
               .withColumn("source", F.lit("stored")))
-    landed = (endpoint_records(latest, "sessions")
+    landed = (latest_endpoint_records(api, "sessions")
               .withColumn("meeting_key", request_param("meeting_key"))
               .where(F.col("session_key").isNotNull())
               .join(meetings, "meeting_key", "left_semi")
@@ -215,7 +235,7 @@ def read_through_sessions(sessions: DataFrame, api: DataFrame) -> DataFrame:
 
 def session_weather_summary(api: DataFrame) -> DataFrame:
     """Per session: readings, temperature ranges, mean humidity, rain, wind."""
-    recs = typed_records(records(latest_per_request(api), "weather"), "weather")
+    recs = latest_records(api, "weather")
     fields = ["session_key", "meeting_key", "date", "air_temperature", "humidity", "pressure",
               "rainfall", "track_temperature", "wind_direction", "wind_speed"]
     distinct = recs.select(*fields).dropDuplicates()
@@ -239,15 +259,13 @@ def pit_backfill(api: DataFrame, pit: DataFrame, drivers: DataFrame,
     stored yet, bypassing the ledger. Records with a NULL key or no roster
     entry are rejected; a key loads once, first in body order."""
     key = ["session_key", "driver_number", "date"]
-    latest = (latest_per_request(api).where(F.col("endpoint") == "pit")
-              .withColumn("_req_session", request_param("session_key")))
+    recs = latest_endpoint_records(api, "pit").withColumn("_req_session", request_param("session_key"))
     roster = drivers.select("session_key", "driver_number").dropDuplicates()
     if session_keys is None:
-        latest = latest.join(roster.select(F.col("session_key").alias("_req_session"))
+        recs = recs.join(roster.select(F.col("session_key").alias("_req_session"))
                              .dropDuplicates(), "_req_session", "left_semi")
     else:
-        latest = latest.where(F.col("_req_session").isin([int(k) for k in session_keys]))
-    recs = endpoint_records(latest, "pit")
+        recs = recs.where(F.col("_req_session").isin([int(k) for k in session_keys]))
     ok = recs.where(F.col("driver_number").isNotNull() & F.col("session_key").isNotNull()
                     & F.col("date").isNotNull()).join(roster, ["session_key", "driver_number"],
                                                       "left_semi")
@@ -262,12 +280,11 @@ def race_interval_load(api: DataFrame, sessions: DataFrame,
     """Interval gaps of race drivers that have none stored yet: each pending
     (session, driver) request loads its latest successful response; a key
     loads once, first in body order."""
-    latest = latest_per_request(api)
     races = sessions.where(F.col("session_name") == "Race").select("session_key")
     landed_races = (endpoint_records(successful(api), "sessions")
                     .where(F.col("session_name") == "Race").select("session_key"))
     race_keys = races.unionByName(landed_races).dropDuplicates()
-    iv = (latest.where(F.col("endpoint") == "intervals")
+    iv = (latest_endpoint_records(api, "intervals")
           .withColumn("_s", request_param("session_key"))
           .withColumn("_d", request_param("driver_number").cast("int"))
           .where(F.col("_s").isNotNull() & F.col("_d").isNotNull())
@@ -276,7 +293,7 @@ def race_interval_load(api: DataFrame, sessions: DataFrame,
         done = intervals.select(F.col("session_key").alias("_s"),
                                 F.col("driver_number").alias("_d")).dropDuplicates()
         iv = iv.join(done, ["_s", "_d"], "left_anti")
-    recs = endpoint_records(iv, "intervals").where(
+    recs = iv.where(
         F.col("session_key").isNotNull() & F.col("driver_number").isNotNull()
         & F.col("date").isNotNull())
     key = ["session_key", "driver_number", "date"]
@@ -328,14 +345,9 @@ def _classify(recs: DataFrame, endpoint: str, stored: DataFrame | None,
     return marked.withColumn("_status", status).drop("_ok")
 
 
-def latest_records(api: DataFrame) -> DataFrame:
-    """Records of the latest successful response per request, one row per
-    array element, with the response's endpoint, request and fetch time."""
-    return records(latest_per_request(api))
-
-
 def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataFrame,
-                     landed: DataFrame | None = None, cut="materialize") -> LoadPlan:
+                     landed: DataFrame | None = None, cut="materialize",
+                     quarantine: DataFrame | None = None) -> LoadPlan:
     """Plan one incremental load of the latest successful responses.
 
     ``stored`` maps endpoint names to the stored tables (missing entries are
@@ -343,7 +355,9 @@ def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataF
     stored sessions, then rosters, then the per-session tables whose
     (meeting, session, table) is not yet in the ledger. A record is rejected
     for a NULL key column or a parent missing after this load; others insert
-    unless their key is stored or came earlier in load order.
+    unless their key is stored or came earlier in load order. Records that an
+    earlier load put in ``quarantine`` because their parent was missing are
+    tried again, whatever the ledger says.
 
     The latest records (``landed``, computed when not given) and each
     table's classified records are written once to the shared folder
@@ -402,7 +416,13 @@ def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataF
                                                 F.col("meeting_key").alias("_m")), "_s", "left"))
     done = ledger.select(F.col("meeting_key").alias("_m"), F.col("session_key").alias("_s"),
                          F.col("table_name").alias("endpoint"))
-    per_session = per_session.join(done, ["_m", "_s", "endpoint"], "left_anti")
+    keys = ["_m", "_s", "endpoint"]
+    pending = per_session.join(done, keys, "left_anti")
+    if quarantine is not None:
+        waiting = quarantine.where("reason = 'missing_parent'").select("response_id", "ordinal")
+        pending = pending.unionByName(per_session.join(done, keys, "left_semi")
+                                      .join(waiting, ["response_id", "ordinal"], "left_semi"))
+    per_session = pending
     for endpoint in ["drivers", "laps", "pit", "stints", "position", "race_control"]:
         run(endpoint, per_session.where(F.col("endpoint") == endpoint), F.col("_m"), F.col("_s"))
 
@@ -425,7 +445,9 @@ def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataF
     reject_df = rejects[0]
     for r in rejects[1:]:
         reject_df = reject_df.unionByName(r)
-    loaded = (report.where(F.col("table_name").isin(PER_SESSION_ENDPOINTS) & (F.col("records") > 0))
+    # A table counts as loaded once it stores something.
+    loaded = (report.where(F.col("table_name").isin(PER_SESSION_ENDPOINTS)
+                           & (F.col("inserted") + F.col("duplicates") > 0))
               .select("meeting_key", "session_key", "table_name"))
     return LoadPlan(report=report, inserts=inserted, rejects=reject_df, loaded=loaded)
 
@@ -441,7 +463,7 @@ def apply_load(plan: LoadPlan, target_dir: str, quarantine_path: str, ledger: Da
         cols = [c for c in rows.columns if c not in ("endpoint", "request_query", "fetched_at",
                                                      "response_id", "ordinal")]
         append_new_rows(rows.select(*cols), f"{target_dir.rstrip('/')}/{ENDPOINT_TABLE[endpoint]}", keys)
-    plan.rejects.write.mode("append").parquet(quarantine_path)
+    append_new_rows(plan.rejects, quarantine_path, ["response_id", "ordinal"])
     upsert_ledger(ledger, plan.loaded, at).write.mode("errorifexists").parquet(ledger_out)
 
 

@@ -35,8 +35,7 @@ def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_calendar_csv(df: DataFrame, path: str) -> None:
-    """Write rows in the calendar layout as one CSV file with a header."""
+    """Write rows in the calendar layout as CSV files with a header."""
     (df.select(*[F.col(c).cast(t.dataType) for c, t in
                  zip(CALENDAR_SCHEMA.fieldNames(), CALENDAR_SCHEMA.fields)])
-     .orderBy("date_start").coalesce(1)
      .write.option("header", True).option("encoding", "UTF-8").mode("errorifexists").csv(path))

@@ -13,7 +13,6 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
                                StructField, StructType)
 
 from gridwalk.functions.times import parse_instant
-from gridwalk.operators.joins import join_dimension
 from gridwalk.operators.rows import first_by_order
 
 RESPONSE_COLUMNS = ["response_id", "endpoint", "request_query", "fetched_at"]
@@ -79,21 +78,24 @@ def body_elements(body: Column | str) -> Column:
 def successful(api: DataFrame) -> DataFrame:
     """Responses with status 200 whose body parses as a JSON array (checked
     without building the array)."""
-    return api.where((F.col("http_status") == 200) & F.json_array_length("body").isNotNull())
+    return api.where((F.col("http_status") == 200) & F.json_array_length("body").isNotNull()
+                     & is_whole_json("body"))
 
 
-def latest_per_request(api: DataFrame) -> DataFrame:
-    """The latest successful response per (endpoint, request_query): greatest
-    fetched_at, then greatest response_id.
+def is_whole_json(col: Column | str) -> Column:
+    """Whether a text is one JSON value and nothing more. The JSON functions stop
+    after the first value; as the first of two array elements, a value with text
+    after it breaks the array or changes its length."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2, F.lit(False))
 
-    The winner is chosen on the small columns only; the winners' bodies
-    (up to megabytes each) are then taken with a semi join against the
-    winning ids, broadcast after a size check, so bodies are never shuffled."""
-    ok = successful(api)
-    heads = ok.select("endpoint", "request_query", "fetched_at", "response_id")
+
+def latest_responses(api: DataFrame) -> DataFrame:
+    """response_id of the latest successful response per (endpoint,
+    request_query): greatest fetched_at, then greatest response_id."""
+    heads = successful(api).select("endpoint", "request_query", "fetched_at", "response_id")
     order = [-F.unix_micros("fetched_at"), -F.col("response_id")]
-    winners = first_by_order(heads, ["endpoint", "request_query"], order, columns=["response_id"])
-    return join_dimension(ok, winners.select("response_id"), "response_id", "left_semi")
+    return first_by_order(heads, ["endpoint", "request_query"], order,
+                          columns=["response_id"]).select("response_id")
 
 
 def records(responses: DataFrame, endpoint: str | None = None,
@@ -120,6 +122,19 @@ def typed_records(recs: DataFrame, endpoint: str, parse_instants: bool = True) -
     return decoded.select(*carried, *cols)
 
 
+def latest_records(api: DataFrame, endpoint: str | None = None, typed: bool = True) -> DataFrame:
+    """Records of the latest successful response per request.
+
+    With an ``endpoint``, only its responses are read and, if ``typed``, records
+    are decoded. Bodies (up to megabytes) are split into records where they are
+    read; the join with the latest responses only moves records."""
+    one = api if endpoint is None else api.where(F.col("endpoint") == endpoint)
+    recs = records(successful(one))
+    if endpoint is not None and typed:
+        recs = typed_records(recs, endpoint)
+    return recs.join(latest_responses(one), "response_id", "left_semi").select(*recs.columns)
+
+
 def request_param(name: str) -> Column:
     """A numeric parameter of ``request_query`` (``session_key=9158``)."""
     return F.regexp_extract("request_query", rf"(?:^|&){name}=(-?\d+)(?:&|$)", 1).try_cast("long")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from gridwalk.sources.landed import is_whole_json
 from gridwalk.functions.times import parse_instant, truncate_to_second
 
 POSITION_TOPIC = "position_topic"
@@ -63,7 +64,7 @@ def decode(raw: DataFrame) -> DataFrame:
     """Decoded messages: fields by name, date parsed with its offset. A
     malformed value gives NULL in every decoded column; position is NULL on
     the telemetry topic and telemetry columns NULL on the position topic."""
-    v = F.from_json("value", VALUE_SCHEMA)
+    v = F.from_json(F.when(is_whole_json("value"), F.col("value")), VALUE_SCHEMA)
     is_pos = F.col("topic") == POSITION_TOPIC
     is_car = F.col("topic") == CAR_DATA_TOPIC
     return raw.select(

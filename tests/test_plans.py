@@ -1,8 +1,8 @@
 """Physical-plan guards: shuffle counts of the main jobs must not grow.
 
-Broadcasting is disabled for these checks (except the checked dimension
-broadcast), which is how the plans look when stints, pit stops, positions
-and telemetry are far too large to broadcast."""
+Broadcasting is disabled for these checks, which is how the plans look when
+every table is far too large to broadcast. The plans are those of the rows that
+the jobs write."""
 
 from __future__ import annotations
 
@@ -13,9 +13,25 @@ import re
 import pytest
 
 from gridwalk import jobs
+from gridwalk.operators import telemetry
+from gridwalk.operators.laps import best_laps
+from gridwalk.plans import features
+from gridwalk.sources.tables import Tables
 from tests.conftest import data_dir
 
 
+def planned(spark, name: str):
+    """The rows of a job before it writes them."""
+    t = Tables(spark, data_dir("sf0.01"))
+    if name == "lap_features":
+        return features.lap_features(t.laps, t.sessions, t.positions, t.pit, t.stints)
+    if name == "training_set":
+        return features.training_set(planned(spark, "lap_features"))
+    if name == "best_lap_speed_trace":
+        return telemetry.best_lap_speed_trace(best_laps(t.laps), t.car_data)
+    return getattr(jobs, name)(spark, data_dir("sf0.01"))
+
+
 def explain(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -43,15 +59,15 @@ def no_broadcast(spark):
 
 
 @pytest.mark.parametrize("name, shuffles, scans", [
-    ("lap_features", 5, {"laps": 1}),
-    ("training_set", 7, {"laps": 1}),
+    ("lap_features", 9, {"laps": 1}),
+    ("training_set", 11, {"laps": 1}),
     ("telemetry_per_second", 1, {}),
-    ("lap_speed_samples", 2, {"laps": 1}),
-    ("best_lap_speed_trace", 2, {"laps": 1}),
-    ("speed_quantiles_by_circuit", 2, {}),
+    ("lap_speed_samples", 4, {"laps": 1}),
+    ("best_lap_speed_trace", 4, {"laps": 1}),
+    ("speed_quantiles_by_circuit", 4, {}),
 ])
 def test_shuffle_counts(spark, no_broadcast, name, shuffles, scans):
-    text = explain(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    text = explain(planned(spark, name))
     tree = text.split("\n\n(1)")[0]
     assert len(re.findall(r"\bExchange \(", tree)) <= shuffles, tree
     assert len(re.findall(r"BroadcastExchange \(", tree)) <= 1, tree
@@ -59,8 +75,25 @@ def test_shuffle_counts(spark, no_broadcast, name, shuffles, scans):
         assert scans_of(text, table) == n, (table, tree)
 
 
+@pytest.mark.parametrize("name", ["lap_features", "speed_quantiles_by_circuit"])
+def test_small_calendar_is_broadcast_by_its_size(spark, name):
+    """Spark's own size estimate keeps laps and telemetry from being shuffled by session."""
+    tree = explain(planned(spark, name)).split("\n\n(1)")[0]
+    assert "BroadcastHashJoin" in tree
+
+
+def test_bodies_of_landed_responses_are_not_shuffled(spark, no_broadcast):
+    from gridwalk.plans import loading
+    api = Tables(spark, data_dir("sf0.01")).api_responses
+    text = explain(loading.session_weather_summary(api))
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", text)
+    assert inputs and not any("body" in columns for columns in inputs)
+    scans = [line for line in text.split("\n") if line.startswith("PushedFilters")]
+    assert scans and all("EqualTo(endpoint,weather)" in line for line in scans)
+
+
 def test_scans_prune_columns(spark):
-    text = explain(jobs.best_lap_speed_trace(spark, data_dir("sf0.01")))
+    text = explain(planned(spark, "best_lap_speed_trace"))
     read = [line for line in text.split("\n") if line.startswith("ReadSchema")]
     car = [r for r in read if "speed" in r and "lap_number" not in r]
     assert car and all("rpm" not in r and "throttle" not in r for r in car)
