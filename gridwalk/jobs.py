@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gridwalk.operators import laps as lap_ops
 from gridwalk.operators import stints as stint_ops
 from gridwalk.operators import telemetry as tel
-from gridwalk.plans import dashboards, features, models, splits, summaries
+from gridwalk.plans import dashboards, features, models, race_analysis, splits, summaries
 from gridwalk.plans.loading import write_additions
 from gridwalk.session import materialize, scratch_path
 from gridwalk.sources.tables import Tables
@@ -192,7 +192,7 @@ def tyre_index(spark, tables_dir):
 
 def tyre_one_hot(spark, tables_dir):
     """Each training row's tyre as a one-hot vector with the last level dropped."""
-    return summaries.tyre_one_hot(_training(spark, tables_dir))
+    return summaries.tyre_one_hot(materialize(_training(spark, tables_dir), "training-set"))
 
 
 def tyre_dummy_columns(spark, tables_dir):
@@ -380,16 +380,27 @@ def pit_backfill(spark, tables_dir, session_keys=None, target: str | None = None
                          "pit", target)
 
 
-def _load_and_log(spark, ledger: DataFrame, rows: DataFrame, table: str, target: str | None) -> DataFrame:
+def _newest_ledger(spark, ledger: DataFrame, target: str) -> DataFrame:
+    """The stored ledger with what earlier loads into ``target`` have logged."""
+    from gridwalk.plans import loading
+    earlier = loading.read_additions(spark, f"{target}/ledger")
+    if earlier is None:
+        return ledger
+    keys = ["meeting_key", "session_key", "table_name"]
+    return ledger.unionByName(earlier).groupBy(*keys).agg(F.max("last_ingested").alias("last_ingested"))
+
+
+def _load_and_log(spark, ledger: DataFrame, rows: DataFrame, table: str, target: str | None,
+                  keys=("session_key", "driver_number", "date")) -> DataFrame:
     """Insert unseen rows below ``target``, then write the ledger version that logs them."""
     import datetime as dt
 
     from gridwalk.plans import loading
     target = target or scratch_path(spark, f"load-{table}")
-    written = write_additions(rows, ["session_key", "driver_number", "date"], f"{target}/{table}")
+    written = write_additions(rows, list(keys), f"{target}/{table}")
     loaded = written.select("meeting_key", "session_key", F.lit(table).alias("table_name")).distinct()
     now = dt.datetime.now(dt.timezone.utc)
-    loading.upsert_ledger(ledger, loaded, now).write.parquet(f"{target}/ledger/{now:%Y%m%dT%H%M%S%f}")
+    loading.upsert_ledger(_newest_ledger(spark, ledger, target), loaded, now).write.parquet(f"{target}/ledger/{now:%Y%m%dT%H%M%S%f}")
     return written
 
 
@@ -422,19 +433,101 @@ def stored_tables(spark, tables_dir) -> dict:
             "laps": t.laps, "pit": t.pit, "stints": t.stints, "position": t.positions}
 
 
-def incremental_load(spark, tables_dir, target: str | None = None):
-    """Load the landed responses: insert unseen records below ``target`` beside the stored
-    tables, quarantine rejected ones, write the next ledger version, and report the load."""
+def _load_landed(spark, tables_dir, target: str):
+    """Write one load of the landed responses below ``target`` and return its plan."""
     import datetime as dt
 
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
     plan = loading.incremental_load(t.api_responses, stored_tables(spark, tables_dir), t.ingestion_logs)
-    target = target or scratch_path(spark, "incremental-load")
     now = dt.datetime.now(dt.timezone.utc)
     loading.apply_load(plan, f"{target}/tables", f"{target}/quarantine", t.ingestion_logs,
                        f"{target}/ledger/{now:%Y%m%dT%H%M%S%f}", now)
-    return plan.report
+    return plan
+
+
+def incremental_load(spark, tables_dir, target: str | None = None):
+    """Load the landed responses: insert unseen records below ``target`` beside the stored
+    tables, quarantine rejected ones, write the next ledger version, and report the load."""
+    return _load_landed(spark, tables_dir, target or scratch_path(spark, "incremental-load")).report
+
+
+def new_session_features(spark, tables_dir, target: str | None = None):
+    """Load the landed responses, append the lap features of sessions that had no laps before to
+    the feature table, and return the appended rows."""
+    target = target or scratch_path(spark, "new-sessions")
+    plan = _load_landed(spark, tables_dir, target)
+    stored = stored_tables(spark, tables_dir)
+    new = (plan.inserts["laps"].select("session_key").distinct()
+           .join(stored["laps"].select("session_key").distinct(), "session_key", "left_anti"))
+    # Features depend on rows of their own session only.
+    laps, sessions, positions, pits, stints = (
+        table.unionByName(plan.inserts[name].select(*table.columns)).join(new, "session_key", "left_semi")
+        for name, table in ((n, stored[n]) for n in ("laps", "sessions", "position", "pit", "stints")))
+    return write_additions(features.lap_features(laps, sessions, positions, pits, stints),
+                           ["session_key", "driver_number", "lap_number"], f"{target}/lap-features")
+
+
+def weather_load(spark, tables_dir, target: str | None = None):
+    """Insert landed weather readings of sessions that the ledger does not list, quarantine
+    unusable ones, log the sessions, and return the readings."""
+    from gridwalk.plans import landed_loads
+    t = Tables(spark, tables_dir)
+    target = target or scratch_path(spark, "load-weather")
+    rows, rejects = landed_loads.weather_load(t.api_responses, _newest_ledger(spark, t.ingestion_logs, target))
+    write_additions(rejects, ["response_id", "ordinal"], f"{target}/quarantine")
+    return _load_and_log(spark, t.ingestion_logs, rows, "weather", target, ["session_key", "date"])
+
+
+def driver_record_load(spark, responses: DataFrame, endpoint: str, tables_dir, target: str | None = None,
+                       races_only: bool = True):
+    """Insert the landed ``endpoint`` records of drivers that have none below ``target`` yet, log
+    each driver loaded, and return the records."""
+    from gridwalk.plans import landed_loads, loading
+    t = Tables(spark, tables_dir)
+    target = target or scratch_path(spark, f"load-{endpoint}")
+    entered = landed_loads.entered_drivers(t.drivers, t.sessions, races_only)
+    rows = landed_loads.pending_driver_records(responses, endpoint, entered,
+                                               loading.read_additions(spark, f"{target}/{endpoint}"))
+    written = write_additions(rows, ["session_key", "driver_number", "date"], f"{target}/{endpoint}")
+    driver = ["meeting_key", "session_key", "driver_number"]
+    log = written.select(*driver).distinct().select(*driver, F.lit(endpoint).alias("table_name"),
+                                                    F.current_timestamp().alias("last_ingested"))
+    write_additions(log, ["session_key", "driver_number", "table_name"], f"{target}/driver-ledger")
+    return written
+
+
+def refetched_lap_changes(spark, tables_dir):
+    """Laps that differ between the stored table and what was fetched again."""
+    from gridwalk.plans import landed_loads
+    t = Tables(spark, tables_dir)
+    return landed_loads.refetched_lap_changes(t.api_responses, t.laps)
+
+
+# --- race analysis ------------------------------------------------------------------
+
+def race_report(spark, tables_dir):
+    """Every race's classification: grid and final position, laps, best lap, pits and tyres."""
+    t = Tables(spark, tables_dir)
+    return race_analysis.race_report(t.sessions, t.drivers, t.positions, t.laps, t.pit, t.stints)
+
+
+def tyre_degradation(spark, tables_dir):
+    """Seconds per lap that each tyre compound loses with age at each circuit."""
+    t = Tables(spark, tables_dir)
+    return race_analysis.tyre_degradation(t.laps, t.stints, t.sessions, t.pit)
+
+
+def pit_loss_by_circuit(spark, tables_dir):
+    """Typical and least time that a race pit stop costs at each circuit."""
+    t = Tables(spark, tables_dir)
+    return race_analysis.pit_loss_by_circuit(t.laps, t.pit, t.sessions)
+
+
+def circuit_speed_profile(spark, tables_dir):
+    """Speed and braking along the lap at each circuit, from laps at racing pace."""
+    t = Tables(spark, tables_dir)
+    return race_analysis.circuit_speed_profile(t.laps, t.car_data, t.sessions)
 
 
 # --- quality checks -----------------------------------------------------------------

@@ -11,7 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from gridwalk.functions.times import parse_instant
 from gridwalk.operators.rows import first_by_order
@@ -103,16 +103,22 @@ def conform_records(api: DataFrame) -> DataFrame:
     return recs.select("response_id", "ordinal", *LAPS_STORED_COLUMNS)
 
 
-def insert_new_rows(api: DataFrame, laps: DataFrame) -> DataFrame:
-    """Lap records of the latest successful responses whose lap key is not
-    stored yet; one record per key, the first in load order. Existing rows
-    win, so loading the same responses again adds nothing."""
-    key = ["session_key", "driver_number", "lap_number"]
+def landed_laps(api: DataFrame) -> DataFrame:
+    """Lap records of the latest successful responses in the stored layout; one per lap key, the
+    first in load order."""
+    key = ENDPOINT_KEYS["laps"]
     recs = latest_endpoint_records(api, "laps")
     recs = recs.where(F.col("driver_number").isNotNull() & F.col("session_key").isNotNull()
                       & F.col("lap_number").isNotNull())
     first = first_by_order(recs, key, body_order(),
                            columns=[c for c in LAPS_STORED_COLUMNS if c not in key])
+    return first.select(*LAPS_STORED_COLUMNS)
+
+
+def insert_new_rows(api: DataFrame, laps: DataFrame) -> DataFrame:
+    """Landed laps whose key is not stored yet. Existing rows win, so loading the same responses
+    again adds nothing."""
+    key, first = ENDPOINT_KEYS["laps"], landed_laps(api)
     fresh = first.join(stored_keys_for(laps, first, key), key, "left_anti")
     return fresh.select(*LAPS_STORED_COLUMNS)
 
@@ -136,18 +142,25 @@ def append_new_rows(batch: DataFrame, target_path: str, keys: list[str]) -> Data
     return fresh
 
 
+def read_additions(spark: SparkSession, target: str) -> DataFrame | None:
+    """All rows that ``write_additions`` has put below ``target``; None if there is nothing yet."""
+    try:
+        return spark.read.parquet(f"{target.rstrip('/')}/*")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_additions(batch: DataFrame, keys: list[str], target: str) -> DataFrame:
     """Write the rows whose key ``target`` does not hold yet to a new folder below
     it, beside the table they extend, and return the written rows. The same
     batch written again adds nothing."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(keys)
-    try:
-        earlier = spark.read.parquet(f"{target.rstrip('/')}/*")
+    earlier = read_additions(spark, target)
+    if earlier is not None:
         fresh = fresh.join(stored_keys_for(earlier, batch, keys), keys, "left_anti")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
     path = f"{target.rstrip('/')}/{uuid.uuid4().hex}"
     fresh.select(*batch.columns).write.parquet(path)
     return spark.read.schema(batch.schema).parquet(path)

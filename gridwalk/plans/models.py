@@ -164,15 +164,14 @@ def stand_in_metrics(training: DataFrame) -> DataFrame:
     err = F.col("current_lap_time") - F.col("next_lap_time")
     scoped = training.select(err.alias("e"), (F.col("session_type") == "Race").alias("race"))
 
-    def agg(cond):
-        return [F.count(F.when(cond, 1)).alias("n"),
-                F.avg(F.when(cond, F.col("e") * F.col("e"))).alias("mse"),
-                F.avg(F.when(cond, F.abs("e"))).alias("mae")]
-
-    all_rows = scoped.agg(*agg(F.lit(True)))
-    race_rows = scoped.agg(*agg(F.col("race")))
-    both = (all_rows.select(F.lit("all").alias("scope"), "*")
-            .unionByName(race_rows.select(F.lit("race").alias("scope"), "*")))
+    def figures(scope, cond):
+        return F.struct(F.lit(scope).alias("scope"), F.count(F.when(cond, 1)).alias("n"),
+                        F.avg(F.when(cond, F.col("e") * F.col("e"))).alias("mse"),
+                        F.avg(F.when(cond, F.abs("e"))).alias("mae"))
+
+    # Both scopes come from one pass over the training rows.
+    both = scoped.agg(F.array(figures("all", F.lit(True)), figures("race", F.col("race"))).alias("scopes")).select(
+        F.inline("scopes"))
     return both.select("scope", F.col("n").cast("long").alias("n"),
                        F.sqrt("mse").alias("rmse"), "mae", "mse")
 

@@ -62,11 +62,19 @@ RECORD_SCHEMAS = {
                        ("wind_speed", D)),
     "intervals": _schema(("driver_number", I), ("session_key", L), ("meeting_key", L),
                          ("date", S), ("gap_to_leader", S), ("interval", S)),
+    "car_data": _schema(("driver_number", I), ("session_key", L), ("meeting_key", L), ("rpm", I),
+                        ("speed", I), ("n_gear", I), ("throttle", I), ("brake", I), ("drs", I),
+                        ("date", S)),
+    "location": _schema(("driver_number", I), ("session_key", L), ("meeting_key", L), ("date", S),
+                        ("x", I), ("y", I), ("z", I)),
+    "team_radio": _schema(("driver_number", I), ("session_key", L), ("meeting_key", L), ("date", S),
+                          ("recording_url", S)),
 }
 
 # Columns holding instants, parsed with their offsets after decoding.
 INSTANT_COLUMNS = {"pit": ["date"], "position": ["date"], "race_control": ["date"],
-                   "weather": ["date"], "intervals": ["date"]}
+                   "weather": ["date"], "intervals": ["date"], "car_data": ["date"],
+                   "location": ["date"], "team_radio": ["date"]}
 
 
 def body_elements(body: Column | str) -> Column:
