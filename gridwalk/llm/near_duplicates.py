@@ -26,6 +26,9 @@ SIMILARITY = 0.8
 RECALL = 0.999
 MAX_PICKS = 4
 BUCKET = 200
+# Bytes of a shingle's hash that travel to the buckets. Two texts of 20,000 words
+# share one of 2^40 hashes by chance once in thousands of comparisons.
+PACKED_BYTES = 5
 
 
 def runs_for_recall(similarity: float, recall: float, picks: int = 2) -> int:
@@ -158,7 +161,7 @@ def _compare_buckets(keyed: DataFrame, texts: DataFrame, homes: DataFrame, simil
     def spread(batches):
         for batch in batches:
             for key, text, homes in zip(*(batch[c].to_pylist() for c in ("key", "text", "homes"))):
-                shingles = np.unique(shingle_hashes(text, words)).tobytes()
+                shingles = pack_hashes(np.unique(shingle_hashes(text, words) >> np.uint64(64 - 8 * PACKED_BYTES)))
                 nodes = [h["node"] for h in homes]
                 rows = []
                 for home in homes:
@@ -191,6 +194,17 @@ def _compare_buckets(keyed: DataFrame, texts: DataFrame, homes: DataFrame, simil
             .mapInArrow(compare, "key binary, root binary, n_links bigint"))
 
 
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """The lowest ``PACKED_BYTES`` bytes of each hash."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PACKED_BYTES].tobytes()
+
+
+def unpack_hashes(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // PACKED_BYTES, 8), np.uint8)
+    out[:, :PACKED_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, PACKED_BYTES)
+    return out.view("<u8").ravel()
+
+
 def link_bucket(members: dict[bytes, dict], similarity: float) -> list[tuple[bytes, bytes, int]]:
     """Compare the texts of one bucket pair by pair: of one part with itself, or
     of two parts with each other. Gives (key, smallest key of its component in
@@ -199,7 +213,7 @@ def link_bucket(members: dict[bytes, dict], similarity: float) -> list[tuple[byt
         return []
     keys = sorted(members)
     rows = [members[k] for k in keys]
-    sets = [np.frombuffer(r["shingles"], np.uint64) for r in rows]
+    sets = [unpack_hashes(r["shingles"]) for r in rows]
     sizes = np.array([len(s) for s in sets])
     linked = shared_counts(sets) >= similarity / (1 + similarity) * (sizes[:, None] + sizes[None, :]) - 1e-9
     if rows[0]["low"] != rows[0]["high"]:
