@@ -1,31 +1,40 @@
 """Language-model scores: how probable each text is under the corpus.
 
 The model is a byte-context trie (see ``partial_matching``) counted over all
-training texts. A unigram word model with add-one smoothing gives a base score
-to compare with.
+training texts. It is never held whole: each part of it knows the contexts with
+certain last bytes and is a group of rows in a shuffle. Chunks of texts send
+their distinct windows to the parts and get back what each costs. A unigram word
+model with add-one smoothing gives a base score to compare with.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gridwalk.llm.partial_matching import ORDER, ByteTrie, count_windows, windows
+from gridwalk.llm.partial_matching import (ORDER, PART_CONTEXT, ByteTrie, count_windows, pack_numbers, part_of,
+                                           suffix_counts, sum_windows, unpack_numbers, windows)
 from gridwalk.llm.quality_classifier import is_held_out
 from gridwalk.session import shared_dir
 
-# Entries of the trie in every task, at 16 bytes each. If the corpus has more,
-# the rarest contexts are pruned; all are counted.
-MAX_TRIE_ENTRIES = 1_000_000
+# Characters of training text for each part of the trie, and the fewest parts.
+PART_CHARS = 16_000_000
+LEAST_PARTS = 64
+# Characters of text, about, that ask for the costs of their windows together.
+ASK_CHARS = 8_000_000
 # A word that makes up at least one millionth of all tokens is looked up in each
 # task: there can be at most a million. Rarer words are joined.
 COMMON_SHARE = 1_000_000
 # Bytes of text that one task turns into windows at a time.
 _CHUNK = 1_000_000
+# Distinct windows that one task counts before it sends them on.
+_COUNTED = 4_000_000
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -46,43 +55,95 @@ def _chunks(batches, column: str = "text"):
         yield batch, start, rows
 
 
-def train_trie(texts: DataFrame, max_entries: int = MAX_TRIE_ENTRIES) -> ByteTrie:
-    """Count the windows of all ``texts(text)`` and build the trie."""
-    shared_dir(texts.sparkSession)
+_PACK = "part int, chunk bigint, grams binary, figures binary"
+
+
+def _packs(grams: np.ndarray, n: np.ndarray | None, chunk: int | None, parts: int) -> pa.RecordBatch:
+    """One row for each part of the trie that knows some of ``grams``."""
+    part = part_of(grams, parts)
+    order = np.argsort(part, kind="stable")
+    part, grams = part[order], grams[order]
+    ends = np.append(np.flatnonzero(part[1:] != part[:-1]) + 1, len(part)) if len(part) else np.zeros(0, int)
+    spans = list(zip([0, *ends[:-1]], ends))
+    figures = [None] * len(spans) if n is None else [pack_numbers(n[order[a:b]]) for a, b in spans]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part[a] for a, _ in spans], pa.int32()), pa.array([chunk] * len(spans), pa.int64()),
+         pa.array([pack_numbers(grams[a:b]) for a, b in spans], pa.binary()), pa.array(figures, pa.binary())],
+        names=["part", "chunk", "grams", "figures"])
+
+
+def count_short_windows(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Windows with one context byte less than parts are cut by, and their counts
+    in all ``texts(text)``. There are at most 256 ** PART_CONTEXT of them."""
+    low = np.uint64((1 << 8 * PART_CONTEXT) - 1)
 
     def count(batches):
         for _, _, rows in _chunks(batches):
-            values, n = count_windows(windows(rows)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n, pa.int64())],
-                                             names=["gram", "n"])
-
-    longest = (texts.select("text").mapInArrow(count, "gram bigint, n bigint")
-               .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
-    every = None
-    for length in range(ORDER + 1):
-        part = (longest.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1)).alias("gram"))
-                .agg(F.sum("n").alias("n")).select(F.lit(length).alias("length"), "gram", "n"))
-        every = part if every is None else every.union(part)
-    every = every.checkpoint()
-    # A context is kept or pruned with all its symbols, by how often it occurs; one
-    # that is kept has all its suffixes kept too. Contexts of one byte always stay.
-    context = F.shiftrightunsigned("gram", 8)
-    totals = (every.groupBy("length", context.alias("context"))
-              .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("symbols")))
-    spread = (totals.where("length > 1").groupBy(F.least("total", F.lit(100_000)).alias("total"))
-              .agg(F.sum("symbols")).collect())
-    least, kept = 100_001, 0
-    for total, entries in sorted(map(tuple, spread), reverse=True):
-        if kept + entries > max_entries:
-            break
-        least, kept = total, kept + entries
-    if least > 1:
-        often = totals.where((F.col("length") <= 1) | (F.col("total") >= least)).select("length", "context")
-        every = every.withColumn("context", context).join(often, ["length", "context"])
-    table = every.select("length", "gram", "n").toArrow()
-    length, gram, n = (table[c].to_numpy() for c in ("length", "gram", "n"))
-    del table
-    return ByteTrie({k: (gram[length == k].astype(np.uint64), n[length == k]) for k in range(ORDER + 1)})
+            values, n = count_windows((windows(rows)[0] & low).astype(np.uint32))
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()), pa.array(n, pa.int64())], names=["gram", "n"])
+
+    table = texts.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    return table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy()
+
+
+def window_costs(chunked: DataFrame, training: DataFrame, parts: int) -> DataFrame:
+    """What the distinct windows of each chunk of ``chunked(chunk, text)`` cost under
+    the trie of all ``training(text)``: (chunk, part, costs), with the packed costs in
+    the order of the windows. The rows of a chunk must follow each other."""
+    short = training.sparkSession.sparkContext.broadcast(suffix_counts(*count_short_windows(training), PART_CONTEXT - 1, 0))
+
+    def learn(batches):
+        some, size = [], 0
+        for _, _, rows in _chunks(batches):
+            some.append(count_windows(windows(rows)[0]))
+            size += len(some[-1][0])
+            if size > _COUNTED:
+                yield _packs(*sum_windows(*map(np.concatenate, zip(*some))), None, parts)
+                some, size = [], 0
+        if some:
+            yield _packs(*sum_windows(*map(np.concatenate, zip(*some))), None, parts)
+
+    def ask(batches):
+        chunk, some = None, []
+        for batch in batches:
+            chunks = batch["chunk"].to_numpy()
+            starts = [0, *(np.flatnonzero(chunks[1:] != chunks[:-1]) + 1), len(chunks)]
+            for a, b in zip(starts, starts[1:]):
+                if a == b:
+                    continue
+                if some and chunks[a] != chunk:
+                    yield _packs(np.unique(np.concatenate(some)), None, chunk, parts)
+                    some = []
+                chunk = int(chunks[a])
+                some += [np.unique(windows(rows)[0]) for _, _, rows in _chunks([batch.slice(a, b - a)]) if rows]
+        if some:
+            yield _packs(np.unique(np.concatenate(some)), None, chunk, parts)
+
+    def answer(batches):
+        rows = (row for batch in batches for some in range(0, batch.num_rows, 64) for row in batch.slice(some, 64).to_pylist())
+        for _, packs in groupby(rows, key=itemgetter("part")):
+            trie, learnt, size = None, [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+            for pack in packs:
+                grams = unpack_numbers(pack["grams"], np.uint64)
+                if pack["chunk"] is None:
+                    learnt.append((grams, unpack_numbers(pack["figures"], np.int64)))
+                    size += len(grams)
+                    if size > max(_CHUNK, 2 * len(learnt[0][0])):
+                        learnt, size = [sum_windows(*map(np.concatenate, zip(*learnt)))], 0
+                    continue
+                if trie is None:
+                    trie = ByteTrie(short.value | suffix_counts(*map(np.concatenate, zip(*learnt)), ORDER, PART_CONTEXT))
+                    learnt = []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([pack["chunk"]], pa.int64()), pa.array([pack["part"]], pa.int32()),
+                     pa.array([pack_numbers(trie.log10(grams).astype(np.float32))], pa.binary())],
+                    names=["chunk", "part", "costs"])
+
+    # Rows without chunk, the counts, come first in each part.
+    return (training.select("text").mapInArrow(learn, _PACK)
+            .union(chunked.select("chunk", "text").mapInArrow(ask, _PACK))
+            .repartition("part").sortWithinPartitions("part", "chunk")
+            .mapInArrow(answer, "chunk bigint, part int, costs binary"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -109,25 +170,49 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     every byte is equally likely.
     """
     spark = docs.sparkSession
-    trie = train_trie(training)
+    shared_dir(spark)
     counts = count_words(training).checkpoint()
     ends = training.count()
     words, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens += ends
     types = words + (ends > 0)
     common = counts.where(F.col("n") * COMMON_SHARE >= tokens).toArrow()
-    shared = spark.sparkContext.broadcast((trie, dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))))
+    shared = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), common["n"].to_pylist())))
     base_of_one = math.log10(tokens + types + 1)
     kept = [c for c in docs.columns if c != "text"]
 
+    def chunks_with_costs(batches):
+        """The rows of each chunk, as lists of numbers and words, and its packed costs."""
+        chunk, ids, texts, costs = None, [], [], {}
+        for batch in batches:
+            chunks = batch["chunk"].to_numpy()
+            starts = [0, *(np.flatnonzero(chunks[1:] != chunks[:-1]) + 1), len(chunks)]
+            for a, b in zip(starts, starts[1:]):
+                if a == b:
+                    continue
+                if ids and chunks[a] != chunk:
+                    yield ids, texts, costs
+                    ids, texts, costs = [], [], {}
+                chunk = chunks[a]
+                for row, text, part, cost in zip(*(batch[c].slice(a, b - a).to_pylist() for c in ("row", "text", "part", "costs"))):
+                    if row is None:
+                        costs[part] = cost
+                    else:
+                        ids.append(row)
+                        texts.append(text_words(text))
+        if ids:
+            yield ids, texts, costs
+
     def score(batches):
-        trie, known = shared.value
-        for batch, start, rows in _chunks(batches):
-            if not rows:
-                continue
+        known = shared.value
+        for ids, rows, packed in chunks_with_costs(batches):
             values, sizes = windows(rows)
-            scores = np.add.reduceat(trie.log10(values), np.concatenate([[0], np.cumsum(sizes)[:-1]]))
-            ids = batch["row"].slice(start, len(rows)).to_pylist()
+            distinct, place = np.unique(values, return_inverse=True)
+            costs = np.empty(len(distinct))
+            costs[np.argsort(part_of(distinct, parts), kind="stable")] = np.concatenate(
+                [unpack_numbers(packed[part], np.float32) for part in sorted(packed)])
+            scores = np.add.reduceat(costs[place], np.concatenate([[0], np.cumsum(sizes)[:-1]]))
+            del values, distinct, place
             out = {"row": [], "word": [], "times": [], "n_tokens": [], "n_known": [], "base": [], "score": []}
             rare_row, rare_word, rare_times = [], [], []
             for i, words in zip(ids, rows):
@@ -156,10 +241,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     schema = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("times", pa.int64()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+    size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    # Row numbers follow each other in a partition, so their high bits make chunks.
+    low_bits = min(32, int(math.log2(max(1, ASK_CHARS * size[0] / max(1, size[1])))))
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    parts = numbered.select("row", "text").mapInArrow(
+    chunked = numbered.select(F.shiftright("row", low_bits).alias("chunk"), "row", "text")
+    chars = training.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    parts = max(LEAST_PARTS, chars // PART_CHARS)
+    answered = chunked.unionByName(window_costs(chunked, training, parts), allowMissingColumns=True)
+    scored = answered.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
         score, "row bigint, word binary, times bigint, n_tokens bigint, n_known bigint, base double, score double")
-    rare = parts.join(counts.where(F.col("n") * COMMON_SHARE < tokens), "word", "left")
+    rare = scored.join(counts.where(F.col("n") * COMMON_SHARE < tokens), "word", "left")
     figures = rare.groupBy("row").agg(
         F.max("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("n_known", F.when(F.col("n") > 0, F.col("times")), F.lit(0))).alias("n_known"),

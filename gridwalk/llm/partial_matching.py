@@ -18,13 +18,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 
 ORDER = 6
 STARTS = (6, 5, 4)
 END = b"\n"
 _PAD = b"\0" * ORDER
-_CACHE_BITS = 21
 _AT_A_TIME = 100_000
+# Context bytes before a symbol by which the trie can be cut into parts.
+PART_CONTEXT = 3
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,6 +52,43 @@ def count_windows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
+def sum_windows(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, sorted, and the sum of ``n`` for each."""
+    order = np.argsort(values, kind="stable")
+    values, n = values[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
+    return values[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def suffix_counts(values: np.ndarray, n: np.ndarray, longest: int, shortest: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Counts for every context length from ``longest``, that of ``values``, to ``shortest``."""
+    counts = {}
+    for length in range(longest, shortest - 1, -1):
+        values, n = counts[length] = sum_windows(values & _low_bytes(length + 1), n)
+    return counts
+
+
+def part_of(values: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the trie that knows each window. Windows whose contexts end in
+    the same ``PART_CONTEXT`` bytes share one, so a part has whole counts for all
+    contexts of that many bytes or more."""
+    context = (values >> np.uint64(8)) & _low_bytes(PART_CONTEXT)
+    # Sixteen bits, where they are enough, sort fastest.
+    return ((context * _SPREAD >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: sorted windows differ little in most bytes."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, dtype: type) -> np.ndarray:
+    size, width = int.from_bytes(packed[:8], "little"), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(dtype).ravel()
+
+
 @dataclass
 class _Level:
     """Contexts of one length, sorted, and the symbols seen after them."""
@@ -66,8 +105,8 @@ class _Level:
 class ByteTrie:
     """Built from {context length: (windows of that many bytes and one more, counts)}.
 
-    Pruning must keep every suffix of a window that it keeps. Without counts
-    every byte costs log10(256)."""
+    Every suffix of a window must be there too. Without counts every byte costs
+    log10(256)."""
 
     def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]]):
         self.levels: list[_Level] = []
@@ -92,24 +131,20 @@ class ByteTrie:
             shorter = grams, n, contexts, totals, symbols
         unseen = 256 - len(self.levels[0].grams)
         self.new_symbol = -np.log10(max(1, unseen))
-        # Costs of the longest windows, for a quick first look.
+        # What each window seen in training costs.
         top = self.levels[-1].grams
-        self.cache_keys = np.zeros(2 ** _CACHE_BITS, np.uint64)
-        self.cache_costs = np.zeros(2 ** _CACHE_BITS)
-        for start in range(0, len(top), _AT_A_TIME):
-            some = top[start:start + _AT_A_TIME]
-            slots = (some * _SPREAD) >> np.uint64(64 - _CACHE_BITS)
-            self.cache_keys[slots] = some
-            self.cache_costs[slots] = self._mean_log10(self.cache_keys[slots])
+        self.top_costs = np.concatenate([np.zeros(0), *(
+            self._mean_log10(top[start:start + _AT_A_TIME]) for start in range(0, len(top), _AT_A_TIME))])
 
     def log10(self, values: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each window, given the others."""
-        slots = (values * _SPREAD) >> np.uint64(64 - _CACHE_BITS)
-        costs = self.cache_costs[slots]
-        missed = np.flatnonzero(self.cache_keys[slots] != values)
-        if len(missed):
-            distinct, place = np.unique(values[missed], return_inverse=True)
-            costs[missed] = self._mean_log10(distinct)[place]
+        top = self.levels[-1].grams
+        if not len(top):
+            return self._mean_log10(values)
+        place = np.minimum(np.searchsorted(top, values), len(top) - 1)
+        costs = self.top_costs[place]
+        missed = np.flatnonzero(top[place] != values)
+        costs[missed] = self._mean_log10(values[missed])
         return costs
 
     def _mean_log10(self, values: np.ndarray) -> np.ndarray:

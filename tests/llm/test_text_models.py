@@ -10,7 +10,7 @@ import numpy as np
 
 from gridwalk.llm.factorisation_machine import FactorisationMachine, fit
 from gridwalk.llm.language_model import score_texts, text_words
-from gridwalk.llm.partial_matching import ORDER, ByteTrie, count_windows, windows
+from gridwalk.llm.partial_matching import ORDER, ByteTrie, count_windows, suffix_counts, windows
 from gridwalk.llm.quality_classifier import document_quality, fit_quality_model, score_quality
 from gridwalk.llm.quality_rules import add_text_statistics, apply_quality_rules
 from tests.conftest import data_dir
@@ -85,6 +85,19 @@ def test_base_score_and_known_tokens(spark):
     assert score_texts(docs, training.limit(0)).count() == 6
 
 
+def test_scores_use_every_context_of_a_large_corpus(spark):
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), 4000)) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    grams, n = count_windows(windows([text_words(t) for t in texts])[0])
+    trie = ByteTrie(suffix_counts(grams, n, ORDER, 0))
+    assert sum(len(level.grams) for level in trie.levels) > 1_500_000
+    rows = score_texts(docs, docs).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert math.isclose(r.score, trie.log10(windows([text_words(texts[r.doc_id])])[0]).sum(), rel_tol=1e-6)
+
+
 def statistics(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
