@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from gridwalk.llm import mixing
 from gridwalk.llm.contamination import drop_contaminated, find_contained_items
 from gridwalk.llm.main_text import extract_main_text, main_text
 from gridwalk.llm.mixing import rake, sample_mixture, sampling_probabilities
@@ -96,6 +97,17 @@ def test_mixture_follows_targets(spark):
     assert sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_small_sources_have_weights_of_their_own(spark, monkeypatch):
+    docs = spark.range(1000).selectExpr(
+        "id doc_id", "if(id < 300, 'hot', concat('s', id)) source", "'en' lang", "'a' topic", "repeat('word ', 10) text")
+    local = {r.doc_id: r.probability for r in sampling_probabilities(docs).collect()}
+    assert len(local) == 1000
+    assert max(local[k] for k in range(300)) < 0.3 and min(local[k] for k in range(300, 1000)) > 0.99
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 10)
+    table = {r.doc_id: r.probability for r in sampling_probabilities(docs).collect()}
+    assert table.keys() == local.keys() and all(math.isclose(table[k], local[k], abs_tol=1e-6) for k in local)
+
+
 def test_shards_are_even_gapless_and_stable(spark):
     docs = spark.range(8000).selectExpr("if(id = 7, null, id) doc_id", "'x' shard", "id % 3 other")
     rows = shard_documents(docs, 8).withColumn("grown", jump_shard(docs.doc_id, 9)).collect()
