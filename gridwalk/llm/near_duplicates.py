@@ -5,7 +5,9 @@ shingles by a hash that all texts share, so that two texts with similarity s
 pick the same one with probability s. Texts that picked alike share a bucket.
 A crowded bucket is split again by a further pick, which depends on the picks
 before it; a small bucket is compared pair by pair. Repeated runs raise the
-share of pairs that met at least once to the recall asked for.
+share of pairs that met at least once to the recall asked for. Each further pick
+parts some pairs, so texts from buckets still crowded after ``FEW_PICKS`` picks
+take part in more runs.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from gridwalk.session import shared_dir
 
 SIMILARITY = 0.8
 RECALL = 0.999
+FEW_PICKS = 2
 MAX_PICKS = 4
 BUCKET = 200
 # Bytes of a shingle's hash that travel to the buckets. Two texts of 20,000 words
@@ -31,12 +34,22 @@ BUCKET = 200
 PACKED_BYTES = 5
 
 
-def runs_for_recall(similarity: float, recall: float, picks: int = 2) -> int:
+def runs_for_recall(similarity: float, recall: float, picks: int = FEW_PICKS) -> int:
     """Runs after which a pair of just this similarity has met with the
     probability ``recall``, if its buckets need ``picks`` picks to be small."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** picks))
 
 
+def planned_runs(similarity: float, recall: float) -> tuple[int, int]:
+    """Runs for every text, and for texts from crowded buckets.
+
+    A pair is missed only if it shares no bucket after ``FEW_PICKS`` picks in the
+    first runs, or if it does, so both texts were crowded, and all picks part it in
+    every run. Each may happen to half of the pairs that may be missed."""
+    half = (1 + recall) / 2
+    return runs_for_recall(similarity, half), runs_for_recall(similarity, half, MAX_PICKS)
+
+
 def text_key() -> Column:
     """A 16-byte key that only equal texts share; texts without words count as equal."""
     has_word = F.col("text").rlike("[^\\x20\\x09-\\x0D]")
@@ -91,7 +104,7 @@ def _text_classes(docs: DataFrame, similarity: float, recall: float, words: int,
     """One row per distinct text: key, doc_id (its smallest), n_copies, class_id,
     n_links, and kept_key, the text that stands for its class."""
     shared_dir(docs.sparkSession)
-    runs = runs_for_recall(similarity, recall)
+    first_runs, runs = planned_runs(similarity, recall)
     keyed = docs.select("doc_id", "text", text_key().alias("key"))
 
     def paths(batches):
@@ -109,7 +122,7 @@ def _text_classes(docs: DataFrame, similarity: float, recall: float, words: int,
     # Exact copies pick alike, so one row per text goes on.
     picked = (keyed.select("key", "text").mapInArrow(paths, "key binary, paths array<array<bigint>>")
               .groupBy("key").agg(F.first("paths").alias("paths")).checkpoint())
-    homes = _assign_buckets(picked, bucket).checkpoint()
+    homes = _assign_buckets(picked, bucket, first_runs).checkpoint()
     texts = keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_copies"))
     found = _compare_buckets(keyed, texts, homes, similarity, words, bucket).checkpoint()
 
@@ -124,12 +137,20 @@ def _text_classes(docs: DataFrame, similarity: float, recall: float, words: int,
         F.coalesce("kept_key", "key").alias("kept_key"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
-def _assign_buckets(picked: DataFrame, bucket: int) -> DataFrame:
+def _assign_buckets(picked: DataFrame, bucket: int, first_runs: int) -> DataFrame:
     """The bucket of every text in every run: the first on its path that holds at
-    most ``bucket`` texts, or the last. Texts alone in a bucket are left out.
-    Returns (key, run, node, size)."""
-    rest = picked.select("key", F.posexplode("paths").alias("run", "path"))
-    done = None
+    most ``bucket`` texts, or the last. Only texts that shared a crowded bucket
+    after ``FEW_PICKS`` picks in the first runs take part in later ones. Texts
+    alone in a bucket are left out. Returns (key, run, node, size)."""
+    every = picked.select("key", F.posexplode("paths").alias("run", "path"))
+    homes, crowded = _place_runs(every.where(F.col("run") < first_runs), bucket)
+    more, _ = _place_runs(every.where(F.col("run") >= first_runs).join(crowded, "key", "left_semi"), bucket)
+    return homes.union(more)
+
+
+def _place_runs(rest: DataFrame, bucket: int) -> tuple[DataFrame, DataFrame]:
+    """(key, run, node, size) for some runs, and the keys crowded after ``FEW_PICKS`` picks."""
+    done = crowded = None
     for k in range(MAX_PICKS):
         placed = rest.withColumn("node", F.col("path")[k])
         sizes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -138,9 +159,11 @@ def _assign_buckets(picked: DataFrame, bucket: int) -> DataFrame:
             placed = placed.checkpoint()
             rest = placed.where(F.col("size") > bucket).select("key", "run", "path")
             placed = placed.where(F.col("size") <= bucket)
+        if k + 1 == FEW_PICKS:
+            crowded = rest.select("key").distinct()
         placed = placed.select("key", "run", "node", "size")
         done = placed if done is None else done.union(placed)
-    return done
+    return done, crowded
 
 
 def _compare_buckets(keyed: DataFrame, texts: DataFrame, homes: DataFrame, similarity: float,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from gridwalk.llm.near_duplicates import jaccard_classes, keep_one_of_each_class
@@ -81,3 +82,20 @@ def test_more_runs_for_more_recall(similarity, recall):
     from gridwalk.llm.near_duplicates import runs_for_recall
     runs = runs_for_recall(similarity, recall)
     assert (1 - similarity ** 2) ** runs <= 1 - recall < (1 - similarity ** 2) ** (runs - 1)
+
+
+def test_crowded_buckets_get_runs_for_all_their_picks(spark):
+    from gridwalk.llm.near_duplicates import MAX_PICKS, _assign_buckets, pick_paths, planned_runs
+    few, runs = planned_runs(0.8, 0.999)
+    assert (1 - 0.8 ** 2) ** few + (1 - 0.8 ** MAX_PICKS) ** runs <= 0.001
+    # Two groups of near-equal texts: one too large for a bucket, one small.
+    rng, rows = np.random.default_rng(4), []
+    for group, size in enumerate((60, 3)):
+        common = rng.integers(1 << 62, size=400).astype(np.uint64)
+        for k in range(size):
+            own = np.concatenate([common, rng.integers(1 << 62, size=4).astype(np.uint64)])
+            rows.append((f"{group}-{k}", pick_paths(own, runs, MAX_PICKS).view(np.int64).tolist()))
+    picked = spark.createDataFrame(rows, "key string, paths array<array<bigint>>")
+    homes = _assign_buckets(picked, 20, few).collect()
+    assert max(h.run for h in homes if h.key[0] == "0") == runs - 1
+    assert max(h.run for h in homes if h.key[0] == "1") == few - 1
