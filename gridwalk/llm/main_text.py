@@ -1,11 +1,12 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped to one line per block element. The lengths of the lines are
-summed over sliding windows; where a sum surges the main text starts, and where
-the sums dive it ends. Elements that never hold main text (menus, forms,
-adverts, comments and the like) leave no lines, and where a page marks its
-article, lines outside count as empty. On other pages paragraphs and headings
-count as at least ``PARAGRAPH`` characters, which sets them off from menu lines.
+summed over sliding windows; at the first surge of a sum the main text starts,
+and where the sums dive for good it ends. Elements that never hold main text
+(menus, forms, adverts, comments and the like) leave no lines. Where a page marks
+its article or main part, just the lines there are the text. On other pages
+paragraphs and headings count as at least ``PARAGRAPH`` characters, which sets
+them off from menu lines.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _BLOCKS = set("""address article aside blockquote body center dd details dialog
     footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot
     th thead tr ul""".split())
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+_LISTED = set("li dt dd td th".split())
 # Labels that mark the article on pages without an article element.
 _CONTENT_LABELS = set("""article article-body article-content articlebody content entry entry-content main main-content
     post post-body post-content story story-body""".split())
@@ -75,9 +77,10 @@ def _is_aside(name: str, values: dict, labels: list[str], in_content: bool) -> b
     return False
 
 
-def text_lines(page: str) -> Iterator[tuple[str, int, int]]:
+def text_lines(page: str) -> Iterator[tuple[str, int, int, bool]]:
     """One line per block that holds text: (text, its length for the
-    distribution, how the page marks the place: 2 article, 1 main part, 0 none)."""
+    distribution, how the page marks the place: 2 article, 1 main part, 3 both,
+    0 none, and whether it is in a list or table)."""
     stack: list[tuple[str, bool, int]] = []  # open elements, whether each is an aside, and its content mark
     asides = links = 0
     marks = [0, 0, 0]
@@ -101,7 +104,7 @@ def text_lines(page: str) -> Iterator[tuple[str, int, int]]:
         length = max(0, len(text) - linked)
         if length and any(x[0] in _PARAGRAPHS for x in stack):
             length = max(length, PARAGRAPH)
-        out = (text, length, 2 if marks[2] else int(marks[1] > 0))
+        out = (text, length, 2 * (marks[2] > 0) + (marks[1] > 0), any(x[0] in _LISTED for x in stack))
         pieces.clear()
         linked = 0
         return out
@@ -149,38 +152,35 @@ def text_lines(page: str) -> Iterator[tuple[str, int, int]]:
 
 
 def surge_and_dive(lengths: list[int], surge: int, window: int = WINDOW) -> tuple[int, int]:
-    """The lines from a surge point to the dive point after it, as (start, end).
+    """The lines from the first surge point to the last dive point, as (start, end).
 
-    A surge is a window of lines whose lengths sum to at least ``surge``; the
-    text lasts until a whole window is below that. Lines under a third of the
-    surge are cut from both ends. Of several such stretches the one with the most
-    text is taken.
+    A surge is a window of lines whose lengths sum to at least ``surge``. Short
+    lines between two surges belong to the text; lines under a third of the surge
+    are cut from both ends.
     """
-    sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    best, start = (0, 0, 0), None
-    for i, total in enumerate([*sums, -1]):
-        if start is None and total >= surge:
-            start = i
-        elif start is not None and total < surge:
-            end = min(i + window - 1, len(lengths)) if total >= 0 else len(lengths)
-            dense = [k for k in range(start, end) if 3 * lengths[k] >= surge] or [start]
-            best = max(best, (sum(lengths[start:end]), -dense[0], dense[-1] + 1))
-            start = None
-    return -best[1], best[2]
+    surges = [i for i in range(len(lengths)) if sum(lengths[i:i + window]) >= surge]
+    if not surges:
+        return 0, 0
+    dense = [k for k in range(surges[0], min(surges[-1] + window, len(lengths))) if 3 * lengths[k] >= surge]
+    return dense[0], dense[-1] + 1
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page: its blocks in page order, one per line. A null
     or empty page, and one without main text, gives an empty text."""
     lines = list(text_lines(page or ""))
-    marked = max((mark for _, _, mark in lines), default=0)
-    if marked:
-        # The page says where its article is: any text there counts.
-        start, end = surge_and_dive([len(text) * (mark == marked) for text, _, mark in lines], 1)
-        return "\n".join(text for text, _, mark in lines[start:end] if mark == marked)
-    lengths = [length for _, length, _ in lines]
+    article = sum(len(text) for text, _, mark, _ in lines if mark & 2)
+    beside = sum(len(text) for text, _, mark, _ in lines if mark == 1)
+    if article or beside:
+        # Articles with less text than the main part has beside them are teasers or parts of it.
+        chosen = 2 if article >= beside else 1
+        return "\n".join(text for text, _, mark, _ in lines if mark & chosen)
+    lengths = [length for _, length, _, _ in lines]
     start, end = surge_and_dive(lengths, min(SURGE, max(lengths, default=1) or 1))
-    return "\n".join(text for text, _, _ in lines[start:end])
+    # A list or table right after the text ends it, unless it is a menu of links.
+    while 0 < end < len(lines) and lines[end][3] and lengths[end]:
+        end += 1
+    return "\n".join(text for text, *_ in lines[start:end])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -65,6 +65,11 @@ PARAGRAPH = "A paragraph with enough words in it to count as the text of an arti
      f"{PARAGRAPH}\nShort.\n{PARAGRAPH}"),
     (f"<div class=content><p>{PARAGRAPH}</p><script>var a = '<p>no</p>'</script><form>Name</form></div>"
      f"<div id=comments><p>{PARAGRAPH}</p></div>", PARAGRAPH),
+    (f"<p>{PARAGRAPH}<p>{PARAGRAPH}<ul><li>First list item<li>Other list item<li>Third list item</ul><p>{PARAGRAPH}"
+     "<ul><li>Salt<li>Pepper<li>Oil<li>Rice</ul><ul><li><a>Home</a></ul>",
+     f"{PARAGRAPH}\n{PARAGRAPH}\nFirst list item\nOther list item\nThird list item\n{PARAGRAPH}\nSalt\nPepper\nOil\nRice"),
+    (f"<main><p>{PARAGRAPH}<p>{PARAGRAPH}</main><article>Read this too</article>", f"{PARAGRAPH}\n{PARAGRAPH}"),
+    (f"<article><p>{PARAGRAPH}</article><p>a<p>b<p>c<p>d<article>Second</article>", f"{PARAGRAPH}\nSecond"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
