@@ -14,8 +14,9 @@ from gridwalk.operators import laps as lap_ops
 from gridwalk.operators import stints as stint_ops
 from gridwalk.operators import telemetry as tel
 from gridwalk.plans import dashboards, features, models, race_analysis, splits, summaries
-from gridwalk.plans.loading import write_additions
+from gridwalk.plans.loading import ENDPOINT_TABLE, write_additions
 from gridwalk.session import materialize, scratch_path
+from gridwalk.sources.load_store import LoadStore
 from gridwalk.sources.tables import Tables
 
 
@@ -150,6 +151,15 @@ def lap_speed_samples(spark, tables_dir):
     return tel.lap_speed_samples(t.laps, t.car_data)
 
 
+def stored_telemetry_laps(spark, tables_dir, location: str | None = None):
+    """Add the telemetry to a store in buckets by session, driver and minute, and summarise
+    each lap from there: placing the stored samples in laps doesn't shuffle them."""
+    from gridwalk.sources import telemetry_store
+    t = Tables(spark, tables_dir)
+    stored = telemetry_store.append_telemetry(t.car_data, location or scratch_path(spark, "telemetry"))
+    return tel.top_speed_per_lap(t.laps, stored)
+
+
 def top_speed_per_lap(spark, tables_dir):
     """Per lap with telemetry: top speed, samples, mean throttle, share of braking samples."""
     t = Tables(spark, tables_dir)
@@ -373,44 +383,48 @@ def session_weather_summary(spark, tables_dir):
 
 def pit_backfill(spark, tables_dir, session_keys=None, target: str | None = None):
     """Insert the pit stops of listed sessions' latest landed responses that are not stored
-    yet, write the ledger version that logs their sessions, and return the stops."""
+    yet, refresh each listed session in the ledger, and return the stops."""
     from gridwalk.plans import loading
-    t = Tables(spark, tables_dir)
-    return _load_and_log(spark, t.ingestion_logs, loading.pit_backfill(t.api_responses, t.pit, t.drivers, session_keys),
-                         "pit", target)
+    t, store = Tables(spark, tables_dir), _store(spark, target, "pit")
+    sessions = loading.backfilled_sessions(t.api_responses, t.drivers, session_keys)
+    return _load_and_log(store, t.ingestion_logs, "pit", loading.pit_backfill(
+        t.api_responses, store.with_stored(t.pit, "pit"), t.drivers, session_keys), sessions)
 
 
-def _newest_ledger(spark, ledger: DataFrame, target: str) -> DataFrame:
-    """The stored ledger with what earlier loads into ``target`` have logged."""
-    from gridwalk.plans import loading
-    earlier = loading.read_additions(spark, f"{target}/ledger")
-    if earlier is None:
-        return ledger
-    keys = ["meeting_key", "session_key", "table_name"]
-    return ledger.unionByName(earlier).groupBy(*keys).agg(F.max("last_ingested").alias("last_ingested"))
+def _store(spark, target: str | None, name: str) -> LoadStore:
+    return LoadStore(spark, target or scratch_path(spark, f"load-{name}"))
 
 
-def _load_and_log(spark, ledger: DataFrame, rows: DataFrame, table: str, target: str | None,
-                  keys=("session_key", "driver_number", "date")) -> DataFrame:
-    """Insert unseen rows below ``target``, then write the ledger version that logs them."""
+def _load_and_log(store: LoadStore, ledger: DataFrame, table: str, rows: DataFrame, loaded: DataFrame | None = None,
+                  **others: DataFrame) -> DataFrame:
+    """Write one load of a table, with the ledger that logs the ``loaded`` sessions (by default
+    those of its rows), and return its rows."""
     import datetime as dt
 
     from gridwalk.plans import loading
-    target = target or scratch_path(spark, f"load-{table}")
-    written = write_additions(rows, list(keys), f"{target}/{table}")
-    loaded = written.select("meeting_key", "session_key", F.lit(table).alias("table_name")).distinct()
-    now = dt.datetime.now(dt.timezone.utc)
-    loading.upsert_ledger(_newest_ledger(spark, ledger, target), loaded, now).write.parquet(f"{target}/ledger/{now:%Y%m%dT%H%M%S%f}")
-    return written
+    rows = materialize(rows, table)
+    loaded = (rows if loaded is None else loaded).select("meeting_key", "session_key", F.lit(table).alias("table_name"))
+    ledger = loading.upsert_ledger(store.with_newest(ledger, loading.LEDGER), loaded, dt.datetime.now(dt.timezone.utc))
+    return store.write({table: rows, loading.LEDGER: ledger, **others}, by_session=loading.SESSION_TABLES)[table]
+
+
+def _load_drivers(store: LoadStore, table: str, rows: DataFrame) -> DataFrame:
+    """Write one load of a table that is loaded driver by driver, log each driver, and return
+    the rows."""
+    from gridwalk.plans import loading
+    rows = materialize(rows, table)
+    log = rows.select("meeting_key", "session_key", "driver_number").distinct().select(
+        "*", F.lit(table).alias("table_name"), F.current_timestamp().alias("last_ingested"))
+    return store.write({table: rows, loading.DRIVER_LEDGER: log}, by_session=loading.SESSION_TABLES)[table]
 
 
 def race_interval_load(spark, tables_dir, target: str | None = None):
-    """Insert the interval gaps of race drivers that have none stored yet, log their sessions
-    in the ledger, and return the gaps."""
+    """Insert the interval gaps of race drivers that have none stored yet, log each driver
+    loaded, and return the gaps."""
     from gridwalk.plans import loading
-    t = Tables(spark, tables_dir)
-    return _load_and_log(spark, t.ingestion_logs, loading.race_interval_load(t.api_responses, t.sessions),
-                         "intervals", target)
+    t, store = Tables(spark, tables_dir), _store(spark, target, "intervals")
+    return _load_drivers(store, "intervals",
+                         loading.race_interval_load(t.api_responses, t.sessions, store.read("intervals")))
 
 
 def interval_gap_summary(spark, tables_dir):
@@ -433,37 +447,38 @@ def stored_tables(spark, tables_dir) -> dict:
             "laps": t.laps, "pit": t.pit, "stints": t.stints, "position": t.positions}
 
 
-def _load_landed(spark, tables_dir, target: str):
-    """Write one load of the landed responses below ``target`` and return its plan."""
+def _load_landed(spark, tables_dir, store: LoadStore):
+    """Write one load of the landed responses to the store and return its plan."""
     import datetime as dt
 
     from gridwalk.plans import loading
     t = Tables(spark, tables_dir)
-    plan = loading.incremental_load(t.api_responses, stored_tables(spark, tables_dir), t.ingestion_logs)
-    now = dt.datetime.now(dt.timezone.utc)
-    loading.apply_load(plan, f"{target}/tables", f"{target}/quarantine", t.ingestion_logs,
-                       f"{target}/ledger/{now:%Y%m%dT%H%M%S%f}", now)
-    return plan
+    return loading.load_landed(t.api_responses, stored_tables(spark, tables_dir), t.ingestion_logs, store,
+                               dt.datetime.now(dt.timezone.utc))
 
 
 def incremental_load(spark, tables_dir, target: str | None = None):
     """Load the landed responses: insert unseen records below ``target`` beside the stored
-    tables, quarantine rejected ones, write the next ledger version, and report the load."""
-    return _load_landed(spark, tables_dir, target or scratch_path(spark, "incremental-load")).report
+    tables, quarantine rejected ones, write the next ledger version, and report the load.
+
+    A target that has loads continues from them: it tries quarantined records again, and
+    inserts nothing twice."""
+    return _load_landed(spark, tables_dir, _store(spark, target, "landed")).report
 
 
 def new_session_features(spark, tables_dir, target: str | None = None):
     """Load the landed responses, append the lap features of sessions that had no laps before to
     the feature table, and return the appended rows."""
     target = target or scratch_path(spark, "new-sessions")
-    plan = _load_landed(spark, tables_dir, target)
-    stored = stored_tables(spark, tables_dir)
-    new = (plan.inserts["laps"].select("session_key").distinct()
+    store, stored = LoadStore(spark, target), stored_tables(spark, tables_dir)
+    _load_landed(spark, tables_dir, store)
+    added = {name: store.read(ENDPOINT_TABLE[name]) for name in ("laps", "sessions", "position", "pit", "stints")}
+    new = (added["laps"].select("session_key").distinct()
            .join(stored["laps"].select("session_key").distinct(), "session_key", "left_anti"))
     # Features depend on rows of their own session only.
     laps, sessions, positions, pits, stints = (
-        table.unionByName(plan.inserts[name].select(*table.columns)).join(new, "session_key", "left_semi")
-        for name, table in ((n, stored[n]) for n in ("laps", "sessions", "position", "pit", "stints")))
+        stored[name].unionByName(rows.select(*stored[name].columns)).join(new, "session_key", "left_semi")
+        for name, rows in added.items())
     return write_additions(features.lap_features(laps, sessions, positions, pits, stints),
                            ["session_key", "driver_number", "lap_number"], f"{target}/lap-features")
 
@@ -471,30 +486,21 @@ def new_session_features(spark, tables_dir, target: str | None = None):
 def weather_load(spark, tables_dir, target: str | None = None):
     """Insert landed weather readings of sessions that the ledger does not list, quarantine
     unusable ones, log the sessions, and return the readings."""
-    from gridwalk.plans import landed_loads
-    t = Tables(spark, tables_dir)
-    target = target or scratch_path(spark, "load-weather")
-    rows, rejects = landed_loads.weather_load(t.api_responses, _newest_ledger(spark, t.ingestion_logs, target))
-    write_additions(rejects, ["response_id", "ordinal"], f"{target}/quarantine")
-    return _load_and_log(spark, t.ingestion_logs, rows, "weather", target, ["session_key", "date"])
+    from gridwalk.plans import landed_loads, loading
+    t, store = Tables(spark, tables_dir), _store(spark, target, "weather")
+    rows, rejects = landed_loads.weather_load(t.api_responses, store.with_newest(t.ingestion_logs, loading.LEDGER))
+    return _load_and_log(store, t.ingestion_logs, "weather", rows, **{loading.QUARANTINE: rejects})
 
 
 def driver_record_load(spark, responses: DataFrame, endpoint: str, tables_dir, target: str | None = None,
                        races_only: bool = True):
     """Insert the landed ``endpoint`` records of drivers that have none below ``target`` yet, log
     each driver loaded, and return the records."""
-    from gridwalk.plans import landed_loads, loading
-    t = Tables(spark, tables_dir)
-    target = target or scratch_path(spark, f"load-{endpoint}")
+    from gridwalk.plans import landed_loads
+    t, store = Tables(spark, tables_dir), _store(spark, target, endpoint)
     entered = landed_loads.entered_drivers(t.drivers, t.sessions, races_only)
-    rows = landed_loads.pending_driver_records(responses, endpoint, entered,
-                                               loading.read_additions(spark, f"{target}/{endpoint}"))
-    written = write_additions(rows, ["session_key", "driver_number", "date"], f"{target}/{endpoint}")
-    driver = ["meeting_key", "session_key", "driver_number"]
-    log = written.select(*driver).distinct().select(*driver, F.lit(endpoint).alias("table_name"),
-                                                    F.current_timestamp().alias("last_ingested"))
-    write_additions(log, ["session_key", "driver_number", "table_name"], f"{target}/driver-ledger")
-    return written
+    return _load_drivers(store, endpoint, landed_loads.pending_driver_records(responses, endpoint, entered,
+                                                                              store.read(endpoint)))
 
 
 def refetched_lap_changes(spark, tables_dir):
@@ -588,11 +594,14 @@ def telemetry_dedup_stream(spark, tables_dir):
 
 
 def live_position_speed(spark, tables_dir):
-    """Run the position-telemetry stream join to completion into a folder
-    sink and return the sink's rows."""
-    from gridwalk.streaming import live
+    """Run the position-telemetry stream join to completion into a folder sink, each side
+    from the folder of its own topic, and return the sink's rows."""
+    from gridwalk.streaming import live, messages
     base = scratch_path(spark, "position-speed")
-    q = live.run_to_folder(live.position_speed(_topic_stream(spark, tables_dir)),
+    messages.write_topic_files(Tables(spark, tables_dir).topic_messages, f"{base}/topics")
+    positions, telemetry = (messages.read_topic_files(spark, f"{base}/topics", topic)
+                            for topic in (messages.POSITION_TOPIC, messages.CAR_DATA_TOPIC))
+    q = live.run_to_folder(live.position_speed(positions, telemetry=telemetry),
                            f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/out")

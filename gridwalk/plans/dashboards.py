@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridwalk.operators.laps import best_laps
 from gridwalk.operators.telemetry import best_lap_speed_trace
+from gridwalk.sources.load_store import commit_entries, committed_entries
+
+_MARK = "table_name string, version string"
 
 ROSTER_COLUMNS = ["year", "meeting_key", "session_key", "location", "session_name",
                   "driver_number", "broadcast_name"]
@@ -35,9 +38,9 @@ def rebuild_dashboard_tables(spark: SparkSession, tables: dict[str, DataFrame],
     """Recreate each typed dashboard table as a new version.
 
     Each table is a Parquet data set partitioned by ``version``; a rebuild
-    appends a complete new version and never deletes earlier ones, so readers
-    of the previous version are never disturbed and a failed rebuild leaves
-    the last good version in place (see :func:`read_dashboard_table`).
+    appends a complete new version and never deletes earlier ones. A mark,
+    written after all tables, makes the version the one that is read; a rebuild
+    that stops midway leaves no mark, so the last good version stays in place.
     Returns one row per table with the new version's row count.
     """
     import datetime as dt
@@ -50,18 +53,22 @@ def rebuild_dashboard_tables(spark: SparkSession, tables: dict[str, DataFrame],
         written = spark.read.parquet(path).where(F.col("version") == version)
         counts.append(written.agg(F.count(F.lit(1)).alias("n_rows"))
                       .select(F.lit(name).alias("table_name"), "n_rows"))
+    commit_entries(spark, _marks(location), _MARK, [(name, version) for name in tables])
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
 
 
+def _marks(location: str) -> str:
+    return f"{location.rstrip('/')}/complete-versions"
+
+
 def read_dashboard_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The newest complete version of a dashboard table; the version filter
     prunes every other version's folder."""
-    df = spark.read.parquet(f"{location.rstrip('/')}/{name}")
-    latest = df.select(F.max("version")).first()[0]
-    return df.where(F.col("version") == latest).drop("version")
+    latest = max(m.version for m in committed_entries(spark, _marks(location), _MARK) if m.table_name == name)
+    return spark.read.parquet(f"{location.rstrip('/')}/{name}").where(F.col("version") == latest).drop("version")
 
 
 # --- the same results stated in SQL (DuckDB, stored tables as views) ----------

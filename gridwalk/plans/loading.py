@@ -7,6 +7,7 @@ and semi joins over whole tables instead of one lookup per record.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from dataclasses import dataclass
 
@@ -15,15 +16,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from gridwalk.functions.times import parse_instant
 from gridwalk.operators.rows import first_by_order
+from gridwalk.sources.by_session import is_known
 from gridwalk.sources.landed import (RECORD_SCHEMAS, RESPONSES_CTE, field_sql, latest_records,
                                      records, request_param, request_param_sql, segments_text,
                                      successful, typed_fields_sql, typed_records)
+from gridwalk.sources.load_store import LoadStore
 
 PER_SESSION_ENDPOINTS = ["drivers", "laps", "pit", "position", "race_control", "stints"]
 # Stored table receiving each endpoint's records.
 ENDPOINT_TABLE = {"meetings": "meetings", "sessions": "sessions", "drivers": "drivers",
                   "laps": "laps", "pit": "pit", "stints": "stints", "position": "positions",
                   "race_control": "race_control"}
+# Tables with many rows for each session.
+SESSION_TABLES = ("drivers", "laps", "pit", "stints", "positions", "race_control", "weather", "intervals", "car_data",
+                  "location", "team_radio")
+# What a load store keeps beside them: the ledger, the ledger of single drivers, and rejected records.
+LEDGER, DRIVER_LEDGER, QUARANTINE = "ledger", "driver-ledger", "quarantine"
 # Primary key of each endpoint's stored table.
 ENDPOINT_KEYS = {
     "meetings": ["meeting_key"],
@@ -57,9 +65,10 @@ def stored_keys_for(stored: DataFrame, batch: DataFrame, keys: list[str]) -> Dat
     (the session, or the meeting) that occur in the batch, with a semi join
     against the batch's distinct values (broadcast after a size check). An
     incremental batch touches few sessions, so the following anti join sees
-    only those sessions' stored keys, not the whole table."""
+    only those sessions' stored keys, not the whole table. Of a table laid out
+    by session, only their folders are read."""
     lead = keys[0]
-    present = batch.select(lead).where(F.col(lead).isNotNull()).dropDuplicates()
+    present = batch.select(lead).where(is_known(F.col(lead))).dropDuplicates()
     return stored.select(*keys).join(present, lead, "left_semi")
 
 
@@ -266,6 +275,16 @@ def session_weather_summary(api: DataFrame) -> DataFrame:
 
 # --- targeted reloads -------------------------------------------------------------------
 
+def backfilled_sessions(api: DataFrame, drivers: DataFrame, session_keys: list[int] | None = None) -> DataFrame:
+    """The listed sessions with their meetings; by default every session with a
+    roster and a landed pit response."""
+    sessions = drivers.select("session_key", "meeting_key").where("session_key is not null").dropDuplicates(["session_key"])
+    if session_keys is not None:
+        return sessions.where(F.col("session_key").isin([int(k) for k in session_keys]))
+    landed = successful(api).where("endpoint = 'pit'").select(request_param("session_key").alias("session_key"))
+    return sessions.join(landed, "session_key", "left_semi")
+
+
 def pit_backfill(api: DataFrame, pit: DataFrame, drivers: DataFrame,
                  session_keys: list[int] | None = None) -> DataFrame:
     """Pit stops of the listed sessions' latest pit responses that are not
@@ -319,11 +338,13 @@ def race_interval_load(api: DataFrame, sessions: DataFrame,
 
 @dataclass
 class LoadPlan:
-    """Lazy results of one incremental load."""
+    """Lazy results of one incremental load. ``settled`` names the records
+    (response_id, ordinal) that are stored after it, or were already."""
     report: DataFrame
     inserts: dict[str, DataFrame]
     rejects: DataFrame
     loaded: DataFrame
+    settled: DataFrame
 
 
 def _classify(recs: DataFrame, endpoint: str, stored: DataFrame | None,
@@ -439,7 +460,7 @@ def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataF
     for endpoint in ["drivers", "laps", "pit", "stints", "position", "race_control"]:
         run(endpoint, per_session.where(F.col("endpoint") == endpoint), F.col("_m"), F.col("_s"))
 
-    reports, rejects = [], []
+    reports, rejects, settled = [], [], []
     for endpoint, c in classified.items():
         st = F.col("_status")
         reports.append(c.groupBy(F.lit(endpoint).alias("table_name"),
@@ -452,17 +473,13 @@ def incremental_load(api: DataFrame, stored: dict[str, DataFrame], ledger: DataF
         rejects.append(c.where(st.startswith("rejected")).select(
             F.lit(endpoint).alias("endpoint"), "response_id", "ordinal",
             F.regexp_replace(st, "^rejected_", "").alias("reason")))
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    reject_df = rejects[0]
-    for r in rejects[1:]:
-        reject_df = reject_df.unionByName(r)
+        settled.append(c.where(~st.startswith("rejected")).select("response_id", "ordinal"))
+    report, reject_df, settled_df = (functools.reduce(DataFrame.unionByName, x) for x in (reports, rejects, settled))
     # A table counts as loaded once it stores something.
     loaded = (report.where(F.col("table_name").isin(PER_SESSION_ENDPOINTS)
                            & (F.col("inserted") + F.col("duplicates") > 0))
               .select("meeting_key", "session_key", "table_name"))
-    return LoadPlan(report=report, inserts=inserted, rejects=reject_df, loaded=loaded)
+    return LoadPlan(report=report, inserts=inserted, rejects=reject_df, loaded=loaded, settled=settled_df)
 
 
 def apply_load(plan: LoadPlan, target_dir: str, quarantine_path: str, ledger: DataFrame,
@@ -480,6 +497,29 @@ def apply_load(plan: LoadPlan, target_dir: str, quarantine_path: str, ledger: Da
     upsert_ledger(ledger, plan.loaded, at).write.mode("errorifexists").parquet(ledger_out)
 
 
+def load_landed(api: DataFrame, stored: dict[str, DataFrame], ledger: DataFrame, store: LoadStore, at) -> LoadPlan:
+    """Load the landed responses into ``store``, continuing where its last load ended.
+
+    ``stored`` and ``ledger`` are what there was before the first load. The stored
+    rows, the ledger and the rejected records that earlier loads left in the store
+    add to them, so loading the same responses again inserts nothing, and a record
+    whose parent has come meanwhile is stored. The new rows, the records still
+    rejected and the next ledger become visible together.
+    """
+    ledger = store.with_newest(ledger, LEDGER)
+    rejected = store.read_newest(QUARANTINE)
+    known = {e: store.with_stored(stored.get(e), table) for e, table in ENDPOINT_TABLE.items()}
+    plan = incremental_load(api, {e: rows for e, rows in known.items() if rows is not None}, ledger, quarantine=rejected)
+    tables = {ENDPOINT_TABLE[e]: rows.drop("endpoint", "request_query", "fetched_at", "response_id", "ordinal")
+              for e, rows in plan.inserts.items()}
+    rejects = plan.rejects
+    if rejected is not None:
+        rejects = rejected.unionByName(rejects).dropDuplicates().join(plan.settled, ["response_id", "ordinal"], "left_anti")
+    store.write({**tables, QUARANTINE: rejects.select("endpoint", "response_id", "ordinal", "reason"),
+                 LEDGER: upsert_ledger(ledger, plan.loaded, at)}, by_session=SESSION_TABLES)
+    return plan
+
+
 # --- the same results stated in SQL (DuckDB, stored tables as views) ----------
 _LAPS_FIELDS = ", ".join(
     (f"lower({field_sql(f.name, f.dataType)}) AS {f.name}" if f.name == "is_pit_out_lap"

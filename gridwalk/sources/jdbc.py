@@ -3,7 +3,7 @@ classpath; connection details are arguments, never constants)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
@@ -31,16 +31,25 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     out.write.jdbc(url, table, mode="append", properties=props)
 
 
-def jdbc_batch_writer(url: str, table: str, keys: list[str], properties: dict | None = None):
-    """foreachBatch sink appending each micro-batch to a database table.
+def unseen_rows(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key of ``batch`` that ``stored`` lacks; rows without a whole
+    key are left out.
+
+    Only stored rows between the least and greatest key values of the batch are
+    looked at. A database gets these bounds with the query, so it can answer from
+    an index on the keys."""
+    rows = batch.dropna(subset=keys).dropDuplicates(keys)
+    bounds = rows.agg(*[f(k).alias(f"{n}_{k}") for k in keys for n, f in (("least", F.min), ("greatest", F.max))]).first()
+    for k in keys:
+        stored = stored.where(F.col(k).between(F.lit(bounds[f"least_{k}"]), F.lit(bounds[f"greatest_{k}"])))
+    return rows.join(stored.select(*keys), keys, "left_anti").select(*batch.columns)
 
-    The batch id travels with the rows (``batch_id`` column) and rows are
-    reduced to one per key within the batch, so a retried batch can be
-    recognised and removed by the table's consumers or a unique constraint on
-    (``batch_id``, keys)."""
-    from pyspark.sql import functions as F
 
+def jdbc_batch_writer(url: str, table: str, keys: list[str], properties: dict | None = None):
+    """foreachBatch sink that inserts into a database table the rows whose key it
+    lacks. A batch that is tried again after it was stored, whole or in part, adds
+    just what is missing. The table must exist."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(keys).withColumn("batch_id", F.lit(batch_id))
-        append_jdbc(rows, url, table, properties)
+        stored = read_jdbc(batch.sparkSession, url, table, properties)
+        append_jdbc(unseen_rows(batch, stored, keys), url, table, properties)
     return write

@@ -31,12 +31,15 @@ def position_changes(raw: DataFrame, delay: str = WATERMARK) -> DataFrame:
             .select(*IDS, "second", F.col("date").alias("position_time"), "position"))
 
 
-def position_speed(raw: DataFrame, delay: str = WATERMARK) -> DataFrame:
+def position_speed(raw: DataFrame, delay: str = WATERMARK, telemetry: DataFrame | None = None) -> DataFrame:
     """Each position change joined with the car's kept telemetry message of
     the same driver, session, meeting and second (stateful inner join; both
-    sides' state expires with the watermark on the shared second)."""
+    sides' state expires with the watermark on the shared second).
+
+    ``raw`` holds both topics, or only positions if ``telemetry`` has a source
+    of its own: then neither side reads and decodes the other's messages."""
     pos = position_changes(raw, delay).alias("p")
-    car = telemetry_per_second(raw, delay).select(*IDS, "second", "speed").alias("c")
+    car = telemetry_per_second(raw if telemetry is None else telemetry, delay).select(*IDS, "second", "speed").alias("c")
     cond = [F.col(f"p.{c}") == F.col(f"c.{c}") for c in [*IDS, "second"]]
     joined = pos.join(car, cond, "inner")
     return joined.select(*[F.col(f"p.{c}").alias(c) for c in IDS], "p.position_time",

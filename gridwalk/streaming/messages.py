@@ -60,6 +60,16 @@ def read_message_files(spark: SparkSession, folder: str, file_glob: str = "*.par
     return reader.parquet(folder)
 
 
+def write_topic_files(messages: DataFrame, folder: str) -> None:
+    """Write raw messages to a folder for each topic."""
+    messages.select(*RAW_SCHEMA.fieldNames()).write.partitionBy("topic").parquet(folder)
+
+
+def read_topic_files(spark: SparkSession, folder: str, topic: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the messages of one topic from its own folder, without touching those of others."""
+    return read_message_files(spark, f"{folder}/topic={topic}", files_per_batch=files_per_batch).withColumn("topic", F.lit(topic))
+
+
 def decode(raw: DataFrame) -> DataFrame:
     """Decoded messages: fields by name, date parsed with its offset. A
     malformed value gives NULL in every decoded column; position is NULL on
