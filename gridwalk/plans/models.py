@@ -9,6 +9,9 @@ so the feature plan runs once, not once per model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
@@ -16,6 +19,7 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRe
 from pyspark.sql import DataFrame, functions as F
 
 from gridwalk.plans.features import TRAINING_SET_CTE
+from gridwalk.session import materialize
 
 MODEL_SEED = 99
 NEXT_LAP_INPUTS = ["previous_lap_time", "current_lap_time", "lap_time_delta",
@@ -59,11 +63,16 @@ def fit_models(train: DataFrame, names=MODEL_NAMES, label: str = "next_lap_time"
     """Fit the encoders on train rows, then each regressor on the encoded
     train rows; returns one pipeline that adds a ``<name>`` column per model.
     Scoring is a chain of projections, so aligning the models' outputs needs
-    no join."""
+    no join.
+
+    Rows are encoded once, into a written table that all fits read. The fits run
+    side by side, so short stages of one fill the cores that another leaves idle."""
     encoders = fit_encoders(train, numeric)
-    encoded = encoders.transform(train)
-    fitted = [regressor(n, label, prediction=n).fit(encoded) for n in names]
-    return PipelineModel(stages=[*encoders.stages, *fitted])
+    encoded = materialize(encoders.transform(train).select("features", label), "encoded-rows")
+    with ThreadPoolExecutor(len(names)) as pool:
+        fits = [pool.submit(inheritable_thread_target(train.sparkSession)(regressor(n, label, prediction=n).fit), encoded)
+                for n in names]
+        return PipelineModel(stages=[*encoders.stages, *(f.result() for f in fits)])
 
 
 def rmse(label: str, prediction: str):

@@ -4,9 +4,10 @@ MLlib has no network regressor, so training is written as model averaging:
 each epoch, every partition starts from the current weights (shipped with the
 task), runs mini-batch Adam over its own rows with NumPy inside
 ``mapInPandas``, and emits its weights as (parameter index, weighted value,
-rows) records. A ``groupBy`` on the parameter index averages them weighted by
-row count, combining map-side, so only one vector of weights (a few thousand
-numbers, fixed by the architecture) ever reaches the driver. Training rows
+rows) records. Adam's moments and step count travel with the weights, so an
+epoch goes on where the last one ended. A ``groupBy`` on the index averages
+all of them weighted by row count, combining map-side, so only one vector of
+numbers (some thousand, fixed by the architecture) ever reaches the driver. Training rows
 never leave the executors. Inputs and label are standardised with statistics
 from one distributed aggregate.
 """
@@ -91,16 +92,20 @@ def unflatten(vector: np.ndarray, like) -> list[np.ndarray]:
     return out
 
 
-def _epoch_fn(start: np.ndarray, shapes_like, n_in: int, lr: float, batch: int, seed: int):
-    """Partition function: Adam over the partition's rows, then emit weights."""
+def start_state(params: list[np.ndarray]) -> np.ndarray:
+    """What an epoch starts from: weights, Adam's first and second moments, steps."""
+    weights = flatten(params)
+    return np.concatenate([weights, np.zeros(2 * weights.size + 1)])
+
+
+def _epoch_fn(state: np.ndarray, shapes_like, n_in: int, lr: float, batch: int, seed: int):
+    """Partition function: Adam over the partition's rows, then emit its state."""
     def run(frames):
         from pyspark import TaskContext
         ctx = TaskContext.get()
         rng = np.random.default_rng(seed + (ctx.partitionId() if ctx else 0))
-        params = unflatten(start.copy(), shapes_like)
-        m = [np.zeros_like(p) for p in params]
-        v = [np.zeros_like(p) for p in params]
-        b1, b2, eps, t, seen = 0.9, 0.999, 1e-7, 0, 0
+        params, m, v = (unflatten(part.copy(), shapes_like) for part in np.split(state[:-1], 3))
+        b1, b2, eps, t, seen = 0.9, 0.999, 1e-7, state[-1], 0
         for pdf in frames:
             x = pdf.iloc[:, :n_in].to_numpy(dtype=np.float64)
             y = pdf.iloc[:, n_in].to_numpy(dtype=np.float64)
@@ -117,7 +122,7 @@ def _epoch_fn(start: np.ndarray, shapes_like, n_in: int, lr: float, batch: int,
                     params[k] = params[k] - lr * m_hat / (np.sqrt(v_hat) + eps)
             seen += len(y)
         if seen:
-            flat = flatten(params)
+            flat = np.concatenate([*map(flatten, (params, m, v)), [t]])
             yield pd.DataFrame({"idx": np.arange(flat.size, dtype=np.int64),
                                 "wsum": flat * seen, "n": np.full(flat.size, seen, dtype=np.int64)})
     return run
@@ -162,16 +167,16 @@ def train_network(train: DataFrame, inputs: list[str], label: str, epochs: int =
     fit_rows = scaled_matrix(marked.where(~F.col("_val")), model, label)
     val_rows = marked.where(F.col("_val"))
     history = []
+    state = start_state(params)
     for epoch in range(epochs):
-        fn = _epoch_fn(flatten(model.params), model.params, len(inputs), lr, batch, seed + epoch)
+        fn = _epoch_fn(state, model.params, len(inputs), lr, batch, seed + epoch)
         averaged = (fit_rows.mapInPandas(fn, WEIGHT_SCHEMA)
                     .groupBy("idx").agg((F.sum("wsum") / F.sum("n")).alias("w")))
         rows = averaged.collect()
         if rows:
-            vec = np.zeros(flatten(model.params).size)
             for r in rows:
-                vec[r["idx"]] = r["w"]
-            model.params = unflatten(vec, model.params)
+                state[r["idx"]] = r["w"]
+            model.params = unflatten(state[:len(state) // 3].copy(), model.params)
         if validate_every_epoch or epoch == epochs - 1:
             val = score(val_rows, model).agg(
                 F.avg(F.pow(F.col("prediction") - F.col(label), 2)).alias("mse")).first()["mse"]

@@ -123,6 +123,31 @@ def test_network_learns_a_planted_signal(spark, scratch):
     assert m.rmse < 0.5 * float(np.std(y))
 
 
+def test_an_epoch_goes_on_with_the_moments_of_the_last(spark):
+    """On one partition, two epochs equal Adam run through over both."""
+    import pandas as pd
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(256, 2))
+    rows = pd.DataFrame({"x0": x[:, 0], "x1": x[:, 1], "y": x @ [1.0, -2.0]})
+    like = network.init_params(2, 0)
+    state = network.start_state(like)
+    for seed in (3, 4):
+        (out,) = network._epoch_fn(state, like, 2, 1e-3, 64, seed)([rows])
+        state = (out.wsum / out.n).to_numpy()
+    params, m, v, step = like, [0.0] * 6, [0.0] * 6, 0
+    for seed in (3, 4):
+        order = np.random.default_rng(seed).permutation(256)
+        for start in range(0, 256, 64):
+            some = rows.iloc[order[start:start + 64]].to_numpy()
+            step += 1
+            for k, g in enumerate(network.gradients(params, some[:, :2], some[:, 2])):
+                m[k], v[k] = 0.9 * m[k] + 0.1 * g, 0.999 * v[k] + 0.001 * g * g
+                change = m[k] / (1 - 0.9 ** step) / (np.sqrt(v[k] / (1 - 0.999 ** step)) + 1e-7)
+                params = [*params[:k], params[k] - 1e-3 * change, *params[k + 1:]]
+    assert state[-1] == step == 8
+    assert np.allclose(state[:len(state) // 3], network.flatten(params), atol=1e-9)
+
+
 def test_training_set_never_holds_unknown_tyres(spark):
     ts = training_set(jobs.lap_features(spark, data_dir("odd")))
     assert ts.where("current_tire IS NULL OR current_tire = 'TEST_UNKNOWN' "
@@ -149,3 +174,13 @@ def test_holdout_counts_agree(spark):
     net = jobs.lap_time_network(spark, folder).first()
     assert (net.n_train, net.n_test) == (counts[("holdout", "train")], counts[("holdout", "test")])
     assert math.isclose(net.rmse ** 2, net.mse, rel_tol=1e-9) and net.mae <= net.rmse
+
+
+def test_dummy_columns_mark_the_row_s_tyre(spark):
+    rows = jobs.tyre_dummy_columns(spark, data_dir("odd")).toPandas()
+    marks = [c for c in rows.columns if c.startswith("tire_")]
+    expected = {(r.session_key, r.driver_number, r.lap_number): r.current_tire
+                for r in jobs.training_set(spark, data_dir("odd")).collect()}
+    assert len(rows) == len(expected) > 0 and (rows[marks].sum(axis=1) == 1).all()
+    for r in rows.to_dict("records"):
+        assert r[f"tire_{expected[r['session_key'], r['driver_number'], r['lap_number']]}"] == 1
