@@ -3,17 +3,18 @@
 Markup is stripped to one line per block element. The lengths of the lines are
 summed over sliding windows; at the first surge of a sum the main text starts,
 and where the sums dive for good it ends. Elements that never hold main text
-(menus, forms, adverts, comments and the like) leave no lines. Where a page marks
-its article or main part, just the lines there are the text. On other pages
-paragraphs and headings count as at least ``PARAGRAPH`` characters, which sets
-them off from menu lines.
+(menus, forms, adverts, comments and the like) leave no lines. Marks only weigh
+the lines: where a page marks its article or main part, each line there counts as
+a whole surge and the others count nothing. On other pages paragraphs and headings
+count as at least ``PARAGRAPH`` characters, which sets them off from menu lines.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,12 @@ WINDOW = 3
 SURGE = 90
 PARAGRAPH = 30
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+# Quotes hold a > only right after an equals sign; elsewhere they are plain characters.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
+# For what follows a quote that never ends.
+_PLAIN_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+_TAG_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+_ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title noscript template iframe svg math".split())
 _BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -77,11 +82,27 @@ def _is_aside(name: str, values: dict, labels: list[str], in_content: bool) -> b
     return False
 
 
+def _tags(page: str, position: Callable[[], int]) -> Iterator[re.Match]:
+    """Each tag and comment after the place that the reader has got to. What looks
+    like the start of a tag but has no end is text."""
+    pattern, last = _TAG, page.rfind(">")
+    while start := _TAG_START.search(page, position()):
+        at = start.start()
+        if at > last and (at := page.find("<!--", at)) < 0:
+            return
+        tag = pattern.match(page, at)
+        if not tag:
+            pattern = _PLAIN_TAG
+            tag = pattern.match(page, at)
+        yield tag
+
+
 def text_lines(page: str) -> Iterator[tuple[str, int, int, bool]]:
     """One line per block that holds text: (text, its length for the
     distribution, how the page marks the place: 2 article, 1 main part, 3 both,
     0 none, and whether it is in a list or table)."""
     stack: list[tuple[str, bool, int]] = []  # open elements, whether each is an aside, and its content mark
+    opened: Counter[str] = Counter()  # how many of them have each name
     asides = links = 0
     marks = [0, 0, 0]
     pieces: list[str] = []
@@ -92,6 +113,7 @@ def text_lines(page: str) -> Iterator[tuple[str, int, int, bool]]:
         nonlocal asides, links
         while stack:
             top, aside, mark = stack.pop()
+            opened[top] -= 1
             asides -= aside
             marks[mark] -= 1
             links -= top == "a"
@@ -102,9 +124,9 @@ def text_lines(page: str) -> Iterator[tuple[str, int, int, bool]]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         length = max(0, len(text) - linked)
-        if length and any(x[0] in _PARAGRAPHS for x in stack):
+        if length and any(opened[x] for x in _PARAGRAPHS):
             length = max(length, PARAGRAPH)
-        out = (text, length, 2 * (marks[2] > 0) + (marks[1] > 0), any(x[0] in _LISTED for x in stack))
+        out = (text, length, 2 * (marks[2] > 0) + (marks[1] > 0), any(opened[x] for x in _LISTED))
         pieces.clear()
         linked = 0
         return out
@@ -116,7 +138,7 @@ def text_lines(page: str) -> Iterator[tuple[str, int, int, bool]]:
             pieces.append(text)
             linked += len(text) * (links > 0)
 
-    while tag := _TAG.search(page, at):
+    for tag in _tags(page, lambda: at):
         add(page[at:tag.start()])
         at = tag.end()
         if tag[2] is None:
@@ -133,16 +155,17 @@ def text_lines(page: str) -> Iterator[tuple[str, int, int, bool]]:
         if name in _BLOCKS and (done := line())[0]:
             yield done
         if tag[1]:
-            if any(x[0] == name for x in stack):
+            if opened[name]:
                 close(name)
         elif name not in _VOID:
-            if name in _BLOCKS and any(x[0] == "p" for x in stack):
+            if name in _BLOCKS and opened["p"]:
                 close("p")
-            if name == "body" and any(x[0] == "head" for x in stack):
+            if name == "body" and opened["head"]:
                 close("head")
             values, labels = _attributes(tag[3])
             aside, mark = _is_aside(name, values, labels, marks[1] + marks[2] > 0), _content_mark(name, values, labels)
             stack.append((name, aside, mark))
+            opened[name] += 1
             asides += aside
             marks[mark] += 1
             links += name == "a"
@@ -165,22 +188,28 @@ def surge_and_dive(lengths: list[int], surge: int, window: int = WINDOW) -> tupl
     return dense[0], dense[-1] + 1
 
 
+def line_weights(lines: list[tuple[str, int, int, bool]]) -> list[int]:
+    """What each line counts in the windows. Articles with less text than the main
+    part has beside them are teasers, or parts of it."""
+    article = sum(len(text) for text, _, mark, _ in lines if mark & 2)
+    beside = sum(len(text) for text, _, mark, _ in lines if mark == 1)
+    if not (article or beside):
+        return [length for _, length, _, _ in lines]
+    chosen = 2 if article >= beside else 1
+    return [max(length, SURGE) if mark & chosen else 0 for _, length, mark, _ in lines]
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page: its blocks in page order, one per line. A null
     or empty page, and one without main text, gives an empty text."""
     lines = list(text_lines(page or ""))
-    article = sum(len(text) for text, _, mark, _ in lines if mark & 2)
-    beside = sum(len(text) for text, _, mark, _ in lines if mark == 1)
-    if article or beside:
-        # Articles with less text than the main part has beside them are teasers or parts of it.
-        chosen = 2 if article >= beside else 1
-        return "\n".join(text for text, _, mark, _ in lines if mark & chosen)
-    lengths = [length for _, length, _, _ in lines]
-    start, end = surge_and_dive(lengths, min(SURGE, max(lengths, default=1) or 1))
+    weights = line_weights(lines)
+    start, end = surge_and_dive(weights, min(SURGE, max(weights, default=1) or 1))
     # A list or table right after the text ends it, unless it is a menu of links.
-    while 0 < end < len(lines) and lines[end][3] and lengths[end]:
+    while 0 < end < len(lines) and lines[end][3] and weights[end]:
         end += 1
-    return "\n".join(text for text, *_ in lines[start:end])
+    marked = any(mark for _, _, mark, _ in lines)
+    return "\n".join(line[0] for line, weight in zip(lines[start:end], weights[start:end]) if weight or not marked)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

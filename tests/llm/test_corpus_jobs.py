@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
 
 from gridwalk.llm import mixing
 from gridwalk.llm.contamination import drop_contaminated, find_contained_items
-from gridwalk.llm.main_text import extract_main_text, main_text
+from gridwalk.llm.main_text import extract_main_text, main_text, surge_and_dive
 from gridwalk.llm.mixing import rake, sample_mixture, sampling_probabilities
 from gridwalk.llm.secrets import scan_secrets
 from gridwalk.llm.sharding import jump_shard, shard_documents
@@ -75,6 +76,36 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_windows_equal_a_plain_search():
+    rng = np.random.default_rng(2)
+    for _ in range(500):
+        lengths = rng.integers(0, 60, rng.integers(0, 12)).tolist()
+        surge = int(rng.integers(1, 150))
+        # Every line of a window that reaches the surge and is long enough itself.
+        kept = [k for k in range(len(lengths)) if 3 * lengths[k] >= surge]
+        windows = [i for i in range(len(lengths)) if sum(lengths[i:i + 3]) >= surge]
+        kept = [k for k in kept if windows and windows[0] <= k < windows[-1] + 3]
+        assert surge_and_dive(lengths, surge) == ((kept[0], kept[-1] + 1) if kept else (0, 0))
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p title=it's>Some text here</p><p>More's</p>", "Some text here\nMore's"),
+    ('<p title="a > b">One</p><p title=">Two</p>', "One\nTwo"),
+    ("<article><p>Some text</article><p>Aside text of the page<article>More</article>", "Some text\nMore"),
+    ("<p>Text<!-- never closed <p>x", "Text"), ("<p>1 < 2 and 3 <4", "1 < 2 and 3 <4"), ("<p>Text</3>more", "Text</3>more"),
+])
+def test_odd_markup(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<li>item text", "<a ", '<a x="', "<! ", "<div>x", "</p", "<!--"])
+def test_time_grows_with_the_length_of_a_page(part):
+    start = time.perf_counter()
+    main_text("<ul>" + part * 60_000)
+    # A search that looks back over the page for each part takes minutes.
+    assert time.perf_counter() - start < 20
+
+
 def test_page_columns_stay(spark):
     pages = spark.createDataFrame([(1, "u", "<p>text", "x"), (1, "u", None, None)], "page_id int, url string, html string, text string")
     out = extract_main_text(pages)
