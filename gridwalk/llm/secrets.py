@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from gridwalk.llm.language_model import count_words
 from gridwalk.session import shared_dir
@@ -32,6 +33,8 @@ NEIGHBOURS = 3
 HASHED = 24
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9_\-/+.$!@%^&*]{12,}={0,2}")
+# After a word that announces a credential, a string of any kind may be one.
+_ANNOUNCED = re.compile(r"""(?:passw(?:or)?d|passphrase|pwd|secret|token|credentials?|key)["']?(?:\s*[:=]+\s*|\s+is\s+)["']?([^\s"',;<>]{4,})""", re.I)
 _PIECES = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")
 
 
@@ -83,12 +86,26 @@ def finding_features(candidate: str, before: list[str], after: list[str], path:
         float(any(w[-1:] in "=:" for w in before[-1:])), float(len(path)), *hashed]
 
 
+def candidate_strings(text: str) -> list[tuple[int, str]]:
+    """(start, string) of all that may be a credential, in order: strings of 12
+    characters or more with a digit or symbol within, and what follows words such
+    as "password:", from four characters on."""
+    found = {}
+    for m in _ANNOUNCED.finditer(text):
+        found[m.start(1)] = m[1].rstrip(".!-*%&$")
+    for m in _CANDIDATE.finditer(text):
+        candidate = m[0].strip(".!-*%&$")
+        if len(candidate) >= 12 and not candidate.isalpha():
+            found[m.start() + m[0].index(candidate)] = candidate
+    return [(start, candidate) for start, candidate in sorted(found.items()) if candidate]
+
+
 def find_candidates(docs: DataFrame, dictionary: Dictionary, path: str = "source") -> DataFrame:
     """Every string of the whole texts that may be a credential.
 
-    A candidate has at least 12 characters without white space, among them a digit
-    or symbol within. Returns doc_id, start (its character offset), candidate and
-    features. Null and empty texts have none; repeated rows each give theirs.
+    See ``candidate_strings``. Returns doc_id, start (its character offset),
+    candidate and features. Null and empty texts have none; repeated rows each
+    give theirs.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionary)
 
@@ -97,27 +114,29 @@ def find_candidates(docs: DataFrame, dictionary: Dictionary, path: str = "source
             out = {"doc_id": [], "start": [], "candidate": [], "features": []}
             for doc_id, text, where in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "path"))):
                 text = text or ""
-                for m in _CANDIDATE.finditer(text):
-                    candidate = m[0].strip(".!-*%&$")
-                    if len(candidate) < 12 or candidate.isalpha():
-                        continue
-                    before = text[max(0, m.start() - 100):m.start()].replace('"', " ").split()[-NEIGHBOURS:]
-                    after = text[m.end():m.end() + 100].replace('"', " ").split()[:NEIGHBOURS]
+                for start, candidate in candidate_strings(text):
+                    end = start + len(candidate)
+                    before = text[max(0, start - 100):start].replace('"', " ").split()[-NEIGHBOURS:]
+                    after = text[end:end + 100].replace('"', " ").split()[:NEIGHBOURS]
                     out["doc_id"].append(doc_id)
-                    out["start"].append(m.start() + m[0].index(candidate))
+                    out["start"].append(start)
                     out["candidate"].append(candidate)
                     out["features"].append(finding_features(candidate, before, after, where or "", shared.value))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out["doc_id"], pa.int64()), pa.array(out["start"], pa.int64()),
+                [pa.array(out["doc_id"], batch["doc_id"].type), pa.array(out["start"], pa.int64()),
                  pa.array(out["candidate"], pa.string()), pa.array(out["features"], pa.list_(pa.float64()))],
                 names=list(out))
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text", F.col(path).cast("string").alias("path")).mapInArrow(
-        find, "doc_id bigint, start bigint, candidate string, features array<double>")
+    added = StructType.fromDDL("start bigint, candidate string, features array<double>")
+    return docs.select("doc_id", "text", F.col(path).cast("string").alias("path")).mapInArrow(
+        find, StructType([docs.schema["doc_id"], *added.fields]))
+
 
+def fit_findings_model(findings: DataFrame, labels: DataFrame) -> RandomForestClassificationModel | float:
+    """Train the forest on ``labels(doc_id, candidate, is_secret)``, joined to their findings.
 
-def fit_findings_model(findings: DataFrame, labels: DataFrame) -> RandomForestClassificationModel:
-    """Train the forest on ``labels(doc_id, candidate, is_secret)``, joined to their findings."""
+    Without findings of both kinds there is nothing to tell apart: returns the share
+    of secrets instead, or one half without any."""
     labels = labels.where("is_secret in (0, 1)").select("doc_id", "candidate", "is_secret").distinct()
     n = labels.count()
     if n > MAX_LABELS:
@@ -127,14 +146,21 @@ def fit_findings_model(findings: DataFrame, labels: DataFrame) -> RandomForestCl
     # The forest reads its rows several times; the documents are scanned for them once.
     shared_dir(findings.sparkSession)
     rows = rows.checkpoint()
+    share = rows.agg(F.avg("label")).first()[0]
+    if share in (None, 0, 1):
+        return 0.5 if share is None else share
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=11).fit(rows)
 
 
 def scan_secrets(docs: DataFrame, labels: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate in the documents with the probability that it is a secret:
-    doc_id, start, candidate, probability, is_secret (from one half)."""
+    doc_id, start, candidate, probability, is_secret (from one half). Labels of one
+    kind only, or none, give all candidates the same; see ``fit_findings_model``."""
     findings = find_candidates(docs, build_dictionary(docs), path)
     model = fit_findings_model(findings, labels)
+    if isinstance(model, float):
+        return findings.select("doc_id", "start", "candidate", F.lit(model).alias("probability"),
+                               F.lit(int(model >= 0.5)).alias("is_secret"))
     scored = model.transform(findings.withColumn("features", array_to_vector("features")))
     return scored.select("doc_id", "start", "candidate", vector_to_array("probability")[1].alias("probability"),
                          F.col("prediction").cast("int").alias("is_secret"))

@@ -12,7 +12,7 @@ from gridwalk.llm import mixing
 from gridwalk.llm.contamination import drop_contaminated, find_contained_items
 from gridwalk.llm.main_text import extract_main_text, main_text, surge_and_dive
 from gridwalk.llm.mixing import rake, sample_mixture, sampling_probabilities
-from gridwalk.llm.secrets import scan_secrets
+from gridwalk.llm.secrets import candidate_strings, scan_secrets
 from gridwalk.llm.sharding import jump_shard, shard_documents
 from gridwalk.llm.token_rollup import TokenRollup
 
@@ -181,3 +181,28 @@ def test_secret_scan_learns_from_labels(spark):
     found = scan_secrets(docs.union(spark.sql("select null, null, null")), labels).collect()
     assert len(found) == 300
     assert all(r.is_secret == (r.doc_id % 2 == 0) and math.isclose(r.start, 100 + len("token = ") - (r.doc_id % 2)) for r in found)
+
+
+def test_short_and_plain_strings_after_an_announcing_word():
+    # Made-up credentials.
+    text = 'password: hunter2, "token"="swordfish" and the key is Abc9; see commit 0123456789abcdef0123.'
+    assert candidate_strings(text) == [(text.index(s), s) for s in ("hunter2", "swordfish", "Abc9", "0123456789abcdef0123")]
+    assert candidate_strings("passwords matter; a keyword: no") == [] and candidate_strings("") == []
+
+
+def test_short_passwords_are_told_from_plain_words(spark):
+    # Made-up passwords of eight letters, and words in the same place.
+    docs = spark.range(400).selectExpr(
+        "string(id) doc_id", "'src' source",
+        "if(id % 2 = 0, concat('db password: ', translate(substr(md5(string(id)), 1, 8), '0123456789', 'qwzxvkjyup'), ' end'),"
+        " concat('the key is ', elt(int(id % 3) + 1, 'important', 'understanding', 'patience'), ' here')) text")
+    strings = "if(text like 'db%', substring_index(substring_index(text, ' ', 3), ' ', -1), split(text, ' ')[3])"
+    labels = docs.where("int(doc_id) < 300").selectExpr("doc_id", f"{strings} candidate", "int(text like 'db%') is_secret")
+    rows = [r for r in scan_secrets(docs, labels).collect() if int(r.doc_id) >= 300]
+    assert len(rows) == 100 and all(r.is_secret == (int(r.doc_id) % 2 == 0) for r in rows)
+    # Without labels of both kinds all candidates get the same.
+    for some, probability in ((labels.limit(0), 0.5), (labels.where("is_secret = 0"), 0.0), (labels.where("is_secret = 1"), 1.0)):
+        assert {(r.probability, r.is_secret) for r in scan_secrets(docs, some).collect()} == {(probability, int(probability >= 0.5))}
+    assert scan_secrets(docs.limit(0), labels).count() == 0
+    long = spark.createDataFrame([("999", "word " * 200_000 + "password: hunter2", None)], "doc_id string, text string, source string")
+    assert [r.start for r in scan_secrets(long, labels).collect()] == [1_000_010]
