@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridwalk.operators import telemetry
 from gridwalk.plans import dashboards
 from gridwalk.sources import telemetry_store
 from gridwalk.sources.jdbc import unseen_rows
-from gridwalk.streaming import live, messages
-from tests.builders import CAR_SCHEMA, LAPS_SCHEMA, at, lap, sample
+from gridwalk.streaming import live, messages, publish
+from tests.builders import CAR_SCHEMA, LAPS_SCHEMA, POSITIONS_SCHEMA, at, lap, position, sample
 from tests.compare import assert_same
 from tests.conftest import data_dir
-from tests.test_plans import explain, no_broadcast  # noqa: F401
+from tests.test_plans import explain, no_broadcast
 
 
 def test_stored_telemetry_is_not_shuffled_to_place_it_in_laps(spark, tmp_path, no_broadcast):
@@ -78,3 +79,16 @@ def test_only_rows_that_a_table_lacks_are_chosen(spark):
     partly = spark.createDataFrame([(1, at(0), 9), (7, at(50), 9)], schema)
     assert {(r.driver_number, r.speed) for r in unseen_rows(batch, partly, keys).collect()} == {(1, 3), (2, 4)}
     assert unseen_rows(batch, batch, keys).count() == 0
+
+
+def test_published_messages_are_in_order_within_their_slice(spark, tmp_path):
+    rows = [position(driver, seconds, driver) for seconds in (95, 5, 61, 29, 31, 2, 89) for driver in (4, 7)]
+    sent = publish.publish_messages(spark.createDataFrame(rows, POSITIONS_SCHEMA).repartition(5),
+                                    spark.createDataFrame([sample(4, 3, 300)], CAR_SCHEMA), at(0), at(120))
+    publish.write_messages_to_folder(sent, f"{tmp_path}/topics")
+    slices = {}
+    for file in sorted(tmp_path.glob("topics/topic=position_topic/*.parquet")):
+        for row in pq.ParquetFile(file).read().to_pylist():  # in the order of the file
+            slices.setdefault(row["slice_end"], []).append((file.name, row["date"]))
+    assert sum(map(len, slices.values())) == len(rows) and len(slices) == 4
+    assert all(found == sorted(found) and len({name for name, _ in found}) == 1 for found in slices.values())
