@@ -636,20 +636,15 @@ def publish_topics(spark, tables_dir, start=None, end=None, out_path: str | None
     return spark.read.parquet(path).select(*msgs.columns)
 
 
-def landed_stream_load(spark, tables_dir):
-    """Stream the landed responses into a fresh copy of the stored tables and
-    report the stored row counts afterwards."""
-    from gridwalk.sources.tables import read_table
+def landed_stream_load(spark, tables_dir, target: str | None = None):
+    """Stream the landed responses into a load store beside the stored tables and report the
+    row counts of both together. Restarted on the same target, it goes on where it stopped."""
     from gridwalk.streaming import landed
-    base = scratch_path(spark, "landed-load")
-    for endpoint, table in [("meetings", "meetings"), ("sessions", "sessions"), ("drivers", "drivers"),
-                            ("laps", "laps"), ("pit", "pit"), ("stints", "stints"),
-                            ("position", "positions")]:
-        read_table(spark, tables_dir, table).write.parquet(f"{base}/tables/{table}")
-    schema = read_table(spark, tables_dir, "api_responses").schema
-    stream = landed.read_landed_stream(spark, tables_dir, schema, file_glob="api_responses.parquet")
-    landed.run_landed_load(stream, f"{base}/tables", f"{base}/checkpoint").awaitTermination()
-    return landed.stored_counts(spark, f"{base}/tables")
+    target, stored = target or scratch_path(spark, "landed-load"), stored_tables(spark, tables_dir)
+    stream = landed.read_landed_stream(spark, tables_dir, Tables(spark, tables_dir).api_responses.schema,
+                                       file_glob="api_responses.parquet")
+    landed.run_landed_load(stream, f"{target}/tables", f"{target}/checkpoint", stored).awaitTermination()
+    return landed.stored_counts(LoadStore(spark, f"{target}/tables"), stored)
 
 
 def lap_time_network(spark, tables_dir, session_key=None, model_path: str | None = None):

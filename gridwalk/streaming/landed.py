@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridwalk.plans.loading import ENDPOINT_KEYS, ENDPOINT_TABLE, append_new_rows, endpoint_records
+from gridwalk.plans.loading import ENDPOINT_KEYS, ENDPOINT_TABLE, SESSION_TABLES, endpoint_records, stored_keys_for
 from gridwalk.sources.landed import successful
+from gridwalk.sources.load_store import LoadStore
 
 
 def read_landed_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
@@ -17,29 +20,30 @@ def read_landed_stream(spark: SparkSession, folder: str, schema, file_glob: str
     return reader.parquet(folder)
 
 
-def load_batch(target_dir: str, endpoints=tuple(ENDPOINT_TABLE)):
+def load_batch(location: str, stored: dict[str, DataFrame]):
     """foreachBatch function: decode each successful response of the batch and
-    insert only unseen keys into each stored table (existing rows win, records
-    with a NULL key column are left out). Re-running a batch after a failure
-    finds its keys stored and appends nothing."""
+    insert only unseen keys, beside the ``stored`` tables of each endpoint, into the
+    load store at ``location`` (existing rows win, records with a NULL key column are
+    left out). All tables of a batch become visible together. Re-running a batch
+    after a failure finds its keys stored and adds nothing."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        ok = successful(batch).persist()
+        ok, store = successful(batch).persist(), LoadStore(batch.sparkSession, location)
         try:
-            for endpoint in endpoints:
-                keys = ENDPOINT_KEYS[endpoint]
-                recs = endpoint_records(ok, endpoint)
-                present = F.lit(True)
-                for k in keys:
-                    present = present & F.col(k).isNotNull()
-                cols = [c for c in recs.columns if c not in ("endpoint", "request_query",
-                                                             "fetched_at", "response_id", "ordinal")]
-                first = _first_in_order(recs.where(present), keys)
-                append_new_rows(first.select(*cols), f"{target_dir}/{ENDPOINT_TABLE[endpoint]}", keys)
+            store.write({table: _unseen(ok, endpoint, store.with_stored(stored.get(endpoint), table))
+                         for endpoint, table in ENDPOINT_TABLE.items()}, by_session=SESSION_TABLES)
         finally:
             ok.unpersist()
     return run
 
 
+def _unseen(responses: DataFrame, endpoint: str, known: DataFrame | None) -> DataFrame:
+    """One row for each key of an endpoint's records that ``known`` lacks."""
+    keys = ENDPOINT_KEYS[endpoint]
+    rows = _first_in_order(endpoint_records(responses, endpoint).dropna(subset=keys), keys).drop(
+        "endpoint", "request_query", "fetched_at", "response_id", "ordinal")
+    return rows if known is None else rows.join(stored_keys_for(known, rows, keys), keys, "left_anti")
+
+
 def _first_in_order(recs: DataFrame, keys: list[str]) -> DataFrame:
     from gridwalk.operators.rows import first_by_order
     rest = [c for c in recs.columns if c not in keys]
@@ -47,28 +51,18 @@ def _first_in_order(recs: DataFrame, keys: list[str]) -> DataFrame:
     return first_by_order(recs, keys, order, columns=rest)
 
 
-def run_landed_load(stream: DataFrame, target_dir: str, checkpoint: str,
+def run_landed_load(stream: DataFrame, location: str, checkpoint: str, stored: dict[str, DataFrame] | None = None,
                     available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(load_batch(target_dir))
+    """Load a stream of landed responses into the store at ``location``."""
+    writer = (stream.writeStream.foreachBatch(load_batch(location, stored or {}))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def stored_counts(spark: SparkSession, target_dir: str, endpoints=tuple(ENDPOINT_TABLE)) -> DataFrame:
-    """Rows per stored table after the load (tables never written are absent)."""
-    parts = []
-    for endpoint in endpoints:
-        path = f"{target_dir}/{ENDPOINT_TABLE[endpoint]}"
-        try:
-            df = spark.read.parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                continue
-            raise
-        parts.append(df.agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(ENDPOINT_TABLE[endpoint]).alias("table_name"), "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stored_counts(store: LoadStore, stored: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each table, stored before or loaded since (tables never written are absent)."""
+    tables = {table: store.with_stored(stored.get(endpoint), table) for endpoint, table in ENDPOINT_TABLE.items()}
+    return functools.reduce(DataFrame.unionByName, [
+        rows.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(table).alias("table_name"), "n_rows")
+        for table, rows in tables.items() if rows is not None])

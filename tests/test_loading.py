@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridwalk.plans import loading
+from gridwalk.sources.load_store import LoadStore
 from gridwalk.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -193,14 +194,13 @@ def test_landed_stream_restarts_without_loss_or_duplicates(spark, scratch):
     late = raw.filter(pc.greater_equal(raw["response_id"], 100030))
     os.makedirs(inbox)
     pq.write_table(early, os.path.join(inbox, "a.parquet"))
-    for _, table in ENDPOINT_TABLES:
-        read_table(spark, src, table).write.parquet(os.path.join(base, "tables", table))
+    before_load = {endpoint: read_table(spark, src, table) for endpoint, table in ENDPOINT_TABLES}
     tables, ck = os.path.join(base, "tables"), os.path.join(base, "checkpoint")
 
     def run_once():
         stream = landed.read_landed_stream(spark, inbox, api.schema)
-        landed.run_landed_load(stream, tables, ck).awaitTermination()
-        return {r.table_name: r.n_rows for r in landed.stored_counts(spark, tables).collect()}
+        landed.run_landed_load(stream, tables, ck, before_load).awaitTermination()
+        return {r.table_name: r.n_rows for r in landed.stored_counts(LoadStore(spark, tables), before_load).collect()}
 
     first = run_once()
     assert run_once() == first
@@ -213,10 +213,10 @@ def test_landed_stream_restarts_without_loss_or_duplicates(spark, scratch):
         return df.count() - df.dropDuplicates(keys).count()
 
     for endpoint, table in ENDPOINT_TABLE.items():
-        path = os.path.join(tables, table)
-        if not os.path.exists(path):
+        rows = LoadStore(spark, tables).with_stored(before_load.get(endpoint), table)
+        if rows is None:
             continue
         keys = ENDPOINT_KEYS[endpoint]
         before = (repeats(read_table(spark, src, table), keys)
                   if os.path.exists(os.path.join(src, f"{table}.parquet")) else 0)
-        assert repeats(spark.read.parquet(path), keys) == before, table
+        assert repeats(rows, keys) == before, table
