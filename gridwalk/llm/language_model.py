@@ -3,38 +3,44 @@
 The model is a byte-context trie (see ``partial_matching``) counted over all
 training texts. It is never held whole: each part of it knows the contexts with
 certain last bytes and is a group of rows in a shuffle. Chunks of texts send
-their distinct windows to the parts and get back what each costs. A unigram word
-model with add-one smoothing gives a base score to compare with.
+their distinct windows, with their counts in training texts, to the parts and get
+back what each costs. The same rows carry the chunk's distinct words and bring back
+how often each occurs in training: a unigram word model with add-one smoothing
+gives a base score to compare with.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from gridwalk.llm.partial_matching import (ORDER, PART_CONTEXT, ByteTrie, count_windows, pack_numbers, part_of,
-                                           suffix_counts, sum_windows, unpack_numbers, windows)
+from gridwalk.llm.partial_matching import (ORDER, PART_CONTEXT, ByteTrie, add_counts, count_windows, pack_numbers, part_of,
+                                           suffix_counts, unpack_numbers, windows, windows_by_text)
 from gridwalk.llm.quality_classifier import is_held_out
-from gridwalk.session import shared_dir
+from gridwalk.session import materialize
 
-# Characters of training text for each part of the trie, and the fewest parts.
+# Characters of text for each part of the trie, and the fewest parts.
 PART_CHARS = 16_000_000
 LEAST_PARTS = 64
 # Characters of text, about, that ask for the costs of their windows together.
 ASK_CHARS = 8_000_000
-# A word that makes up at least one millionth of all tokens is looked up in each
-# task: there can be at most a million. Rarer words are joined.
-COMMON_SHARE = 1_000_000
-# Bytes of text that one task turns into windows at a time.
-_CHUNK = 1_000_000
-# Distinct windows that one task counts before it sends them on.
-_COUNTED = 4_000_000
+# Texts, and about how many of their bytes, that are turned into windows at a time.
+_TEXTS = 256
+_GROUP = 1_000_000
+
+_PACK = "part int, chunk bigint, grams binary, n binary, words binary, times binary"
+_ANSWER = "part int, chunk bigint, grams binary, costs binary, words binary, times binary, types bigint, tokens bigint"
+_SCORES = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()),
+                      StructField("word_logs", DoubleType()), StructField("score", DoubleType())])
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -42,223 +48,200 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def _chunks(batches, column: str = "text"):
-    """Word lists of the rows, in lists of bounded size, with the row numbers."""
-    for batch in batches:
-        rows, size, start = [], 0, 0
-        for text in batch[column].to_pylist():
-            rows.append(text_words(text))
-            size += len(text or "")
-            if size > _CHUNK:
-                yield batch, start, rows
-                rows, size, start = [], 0, start + len(rows)
-        yield batch, start, rows
+def _groups(batch: pa.RecordBatch):
+    """Rows that follow each other in one chunk, as (chunk, first row, word lists)."""
+    chunks = batch["chunk"].to_pylist()
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+    start = size = 0
+    for end in range(1, len(chunks) + 1):
+        size += sizes[end - 1]
+        if end == len(chunks) or chunks[end] != chunks[start] or end - start == _TEXTS or size > _GROUP:
+            yield chunks[start], start, [text_words(t) for t in batch["text"].slice(start, end - start).to_pylist()]
+            start, size = end, 0
+
 
+def _by_part(part: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
+    """An order that brings each part's items together, and where they are in it."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.zeros(0, int)
+    return order, {int(part[a]): slice(a, b) for a, b in zip(starts, np.append(starts[1:], len(part)))}
 
-_PACK = "part int, chunk bigint, grams binary, figures binary"
 
+def _pack_words(words: list[bytes]) -> bytes:
+    text = b" ".join(words)
+    return len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
 
-def _packs(grams: np.ndarray, n: np.ndarray | None, chunk: int | None, parts: int) -> pa.RecordBatch:
-    """One row for each part of the trie that knows some of ``grams``."""
-    part = part_of(grams, parts)
-    order = np.argsort(part, kind="stable")
-    part, grams = part[order], grams[order]
-    ends = np.append(np.flatnonzero(part[1:] != part[:-1]) + 1, len(part)) if len(part) else np.zeros(0, int)
-    spans = list(zip([0, *ends[:-1]], ends))
-    figures = [None] * len(spans) if n is None else [pack_numbers(n[order[a:b]]) for a, b in spans]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([part[a] for a, _ in spans], pa.int32()), pa.array([chunk] * len(spans), pa.int64()),
-         pa.array([pack_numbers(grams[a:b]) for a, b in spans], pa.binary()), pa.array(figures, pa.binary())],
-        names=["part", "chunk", "grams", "figures"])
+
+def _unpack_words(packed: bytes) -> list[bytes]:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True).split()
+
+
+def _questions(chunk: int, counts: list[tuple[np.ndarray, np.ndarray]], words: dict[bytes, int], parts: int):
+    """Two rows for each part of the trie that a chunk needs: what it teaches (without
+    chunk number) and what it asks."""
+    grams, n = add_counts(counts)
+    order, spans = _by_part(part_of(grams, parts))
+    grams, n = grams[order], n[order]
+    names, times = np.array([*words, None], object)[:-1], np.fromiter(words.values(), np.int64, len(words))
+    order, word_spans = _by_part(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts)
+    names, times = names[order], times[order]
+    schema = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("grams", "n", "words", "times"))])
+    rows = []
+    for part in spans.keys() | word_spans.keys():
+        some, named = spans.get(part, slice(0)), word_spans.get(part, slice(0))
+        row = {"part": part, "grams": pack_numbers(grams[some]), "words": _pack_words(names[named].tolist())}
+        rows += [{**row, "n": pack_numbers(n[some]), "times": pack_numbers(times[named])}, {**row, "chunk": chunk}]
+    return pa.RecordBatch.from_pylist(rows, schema)
 
 
 def count_short_windows(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Windows with one context byte less than parts are cut by, and their counts
-    in all ``texts(text)``. There are at most 256 ** PART_CONTEXT of them."""
+    in all training rows of ``texts(chunk, learns, text)``. There are at most
+    256 ** PART_CONTEXT of them."""
     low = np.uint64((1 << 8 * PART_CONTEXT) - 1)
 
     def count(batches):
-        for _, _, rows in _chunks(batches):
-            values, n = count_windows((windows(rows)[0] & low).astype(np.uint32))
+        found = []
+        for batch in batches:
+            for _, _, rows in _groups(batch):
+                found.append(count_windows((windows(rows)[0] & low).astype(np.uint32)))
+                if len(found) > 64:
+                    found = [add_counts(found)]
+        if found:
+            values, n = add_counts(found)
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()), pa.array(n, pa.int64())], names=["gram", "n"])
 
-    table = texts.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    table = texts.where("learns").select("chunk", "text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(
+        F.sum("n").alias("n")).toArrow()
     return table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy()
 
 
-def window_costs(chunked: DataFrame, training: DataFrame, parts: int) -> DataFrame:
-    """What the distinct windows of each chunk of ``chunked(chunk, text)`` cost under
-    the trie of all ``training(text)``: (chunk, part, costs), with the packed costs in
-    the order of the windows. The rows of a chunk must follow each other."""
-    short = training.sparkSession.sparkContext.broadcast(suffix_counts(*count_short_windows(training), PART_CONTEXT - 1, 0))
-
-    def learn(batches):
-        some, size = [], 0
-        for _, _, rows in _chunks(batches):
-            some.append(count_windows(windows(rows)[0]))
-            size += len(some[-1][0])
-            if size > _COUNTED:
-                yield _packs(*sum_windows(*map(np.concatenate, zip(*some))), None, parts)
-                some, size = [], 0
-        if some:
-            yield _packs(*sum_windows(*map(np.concatenate, zip(*some))), None, parts)
+def chunk_answers(texts: DataFrame, parts: int) -> DataFrame:
+    """What the distinct windows of each chunk of ``texts(chunk, learns, text)`` cost
+    under the trie of all training rows, and how often its words occur in them.
+    Rows without chunk hold the training words (types and tokens) of one part."""
+    short = texts.sparkSession.sparkContext.broadcast(suffix_counts(*count_short_windows(texts), PART_CONTEXT - 1, 0))
 
     def ask(batches):
-        chunk, some = None, []
+        chunk, counts, words = None, [], Counter()
         for batch in batches:
-            chunks = batch["chunk"].to_numpy()
-            starts = [0, *(np.flatnonzero(chunks[1:] != chunks[:-1]) + 1), len(chunks)]
-            for a, b in zip(starts, starts[1:]):
-                if a == b:
-                    continue
-                if some and chunks[a] != chunk:
-                    yield _packs(np.unique(np.concatenate(some)), None, chunk, parts)
-                    some = []
-                chunk = int(chunks[a])
-                some += [np.unique(windows(rows)[0]) for _, _, rows in _chunks([batch.slice(a, b - a)]) if rows]
-        if some:
-            yield _packs(np.unique(np.concatenate(some)), None, chunk, parts)
+            learns = np.array(batch["learns"].to_pylist(), np.int64)
+            for now, start, rows in _groups(batch):
+                if counts and now != chunk:
+                    yield _questions(chunk, counts, words, parts)
+                    counts, words = [], Counter()
+                chunk = now
+                taught = learns[start:start + len(rows)]
+                grams, first, owner = windows_by_text(rows)
+                counts.append((grams, np.add.reduceat(taught[owner], first)))
+                if len(counts) > 32:
+                    counts = [add_counts(counts)]
+                words.update(chain.from_iterable(row for row, yes in zip(rows, taught) if yes))
+                for row, yes in zip(rows, taught):
+                    if not yes:
+                        words.update(dict.fromkeys(row, 0))
+        if counts:
+            yield _questions(chunk, counts, words, parts)
 
     def answer(batches):
-        rows = (row for batch in batches for some in range(0, batch.num_rows, 64) for row in batch.slice(some, 64).to_pylist())
-        for _, packs in groupby(rows, key=itemgetter("part")):
-            trie, learnt, size = None, [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        rows = (row for batch in batches for some in range(0, batch.num_rows, 16) for row in batch.slice(some, 16).to_pylist())
+        for part, packs in groupby(rows, key=itemgetter("part")):
+            trie, learnt, size, known = None, [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0, Counter()
             for pack in packs:
-                grams = unpack_numbers(pack["grams"], np.uint64)
+                grams, words = unpack_numbers(pack["grams"], np.uint64), _unpack_words(pack["words"])
                 if pack["chunk"] is None:
-                    learnt.append((grams, unpack_numbers(pack["figures"], np.int64)))
+                    n = unpack_numbers(pack["n"], np.int64)
+                    learnt.append((grams[n > 0], n[n > 0]))
                     size += len(grams)
-                    if size > max(_CHUNK, 2 * len(learnt[0][0])):
-                        learnt, size = [sum_windows(*map(np.concatenate, zip(*learnt)))], 0
+                    if size > max(_GROUP, 2 * len(learnt[0][0])):
+                        learnt, size = [add_counts(learnt)], 0
+                    for word, times in zip(words, unpack_numbers(pack["times"], np.int64).tolist()):
+                        if times:
+                            known[word] += times
                     continue
                 if trie is None:
-                    trie = ByteTrie(short.value | suffix_counts(*map(np.concatenate, zip(*learnt)), ORDER, PART_CONTEXT))
+                    trie = ByteTrie(short.value | suffix_counts(*add_counts(learnt), ORDER, PART_CONTEXT))
                     learnt = []
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([pack["chunk"]], pa.int64()), pa.array([pack["part"]], pa.int32()),
-                     pa.array([pack_numbers(trie.log10(grams).astype(np.float32))], pa.binary())],
-                    names=["chunk", "part", "costs"])
-
+                    yield pa.RecordBatch.from_pylist([{"part": part, "types": len(known), "tokens": sum(known.values())}], schema)
+                yield pa.RecordBatch.from_pylist([{
+                    "part": part, "chunk": pack["chunk"], "grams": pack["grams"],
+                    "costs": pack_numbers(trie.log10(grams).astype(np.float32)), "words": pack["words"],
+                    "times": pack_numbers(np.array([known[w] for w in words], np.int64))}], schema)
+
+    schema = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("grams", "costs", "words", "times")),
+                        ("types", pa.int64()), ("tokens", pa.int64())])
     # Rows without chunk, the counts, come first in each part.
-    return (training.select("text").mapInArrow(learn, _PACK)
-            .union(chunked.select("chunk", "text").mapInArrow(ask, _PACK))
-            .repartition("part").sortWithinPartitions("part", "chunk")
-            .mapInArrow(answer, "chunk bigint, part int, costs binary"))
-
+    return (texts.select("chunk", "learns", "text").mapInArrow(ask, _PACK)
+            .repartition("part").sortWithinPartitions("part", "chunk").mapInArrow(answer, _ANSWER))
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in all ``texts(text)``: (word binary, n)."""
-    def count(batches):
-        for _, _, rows in _chunks(batches):
-            counts = Counter()
-            for words in rows:
-                counts.update(words)
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                             names=["word", "n"])
 
-    return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score every whole text of ``docs`` with models learnt from ``training(text)``.
+def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
+    """Score every whole text of ``docs`` with models learnt from those rows for
+    which ``learns`` holds (null: it doesn't).
 
     Adds to the columns of ``docs`` (less text): n_tokens (words and one end),
     n_known (tokens that occur in training), train_tokens, base_score (log10
     probability under the word model) and score (log10 probability under the
-    byte-context trie). A null or empty text is only an end. Repeated rows and
-    null ids keep one result each. Without training texts nothing is known and
-    every byte is equally likely.
+    byte-context trie). They replace columns of these names. A null or empty text
+    is only an end. Repeated rows and null ids keep one result each. Without
+    training texts nothing is known and every byte is equally likely.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    counts = count_words(training).checkpoint()
-    ends = training.count()
-    words, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tokens += ends
-    types = words + (ends > 0)
-    common = counts.where(F.col("n") * COMMON_SHARE >= tokens).toArrow()
-    shared = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), common["n"].to_pylist())))
-    base_of_one = math.log10(tokens + types + 1)
-    kept = [c for c in docs.columns if c != "text"]
-
-    def chunks_with_costs(batches):
-        """The rows of each chunk, as lists of numbers and words, and its packed costs."""
-        chunk, ids, texts, costs = None, [], [], {}
-        for batch in batches:
-            chunks = batch["chunk"].to_numpy()
-            starts = [0, *(np.flatnonzero(chunks[1:] != chunks[:-1]) + 1), len(chunks)]
-            for a, b in zip(starts, starts[1:]):
-                if a == b:
-                    continue
-                if ids and chunks[a] != chunk:
-                    yield ids, texts, costs
-                    ids, texts, costs = [], [], {}
-                chunk = chunks[a]
-                for row, text, part, cost in zip(*(batch[c].slice(a, b - a).to_pylist() for c in ("row", "text", "part", "costs"))):
-                    if row is None:
-                        costs[part] = cost
-                    else:
-                        ids.append(row)
-                        texts.append(text_words(text))
-        if ids:
-            yield ids, texts, costs
-
-    def score(batches):
-        known = shared.value
-        for ids, rows, packed in chunks_with_costs(batches):
-            values, sizes = windows(rows)
-            distinct, place = np.unique(values, return_inverse=True)
-            costs = np.empty(len(distinct))
-            costs[np.argsort(part_of(distinct, parts), kind="stable")] = np.concatenate(
-                [unpack_numbers(packed[part], np.float32) for part in sorted(packed)])
-            scores = np.add.reduceat(costs[place], np.concatenate([[0], np.cumsum(sizes)[:-1]]))
-            del values, distinct, place
-            out = {"row": [], "word": [], "times": [], "n_tokens": [], "n_known": [], "base": [], "score": []}
-            rare_row, rare_word, rare_times = [], [], []
-            for i, words in zip(ids, rows):
-                seen, base = int(ends > 0), math.log10(ends + 1)
-                for word, times in Counter(words).items():
-                    n = known.get(word)
-                    if n:
-                        seen += times
-                        base += times * math.log10(n + 1)
-                    else:
-                        rare_row.append(i)
-                        rare_word.append(word)
-                        rare_times.append(times)
-                # No word holds a space, so this key joins with none.
-                out["row"].append(i)
-                out["word"].append(b" %d" % i)
-                out["n_tokens"].append(len(words) + 1)
-                out["n_known"].append(seen)
-                out["base"].append(base - (len(words) + 1) * base_of_one)
-            yield pa.RecordBatch.from_pydict({**out, "times": [None] * len(rows), "score": scores}, schema=schema)
-            if rare_row:
-                none = [None] * len(rare_row)
-                yield pa.RecordBatch.from_pydict(
-                    {"row": rare_row, "word": rare_word, "times": rare_times, "n_tokens": none, "n_known": none,
-                     "base": none, "score": none}, schema=schema)
-
-    schema = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("times", pa.int64()), ("n_tokens", pa.int64()),
-                        ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    kept = [c for c in docs.columns if c.lower() not in ("text", *added)]
     size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
     # Row numbers follow each other in a partition, so their high bits make chunks.
+    # They are written once: a repeated computation could number the rows anew.
     low_bits = min(32, int(math.log2(max(1, ASK_CHARS * size[0] / max(1, size[1])))))
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    chunked = numbered.select(F.shiftright("row", low_bits).alias("chunk"), "row", "text")
-    chars = training.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    parts = max(LEAST_PARTS, chars // PART_CHARS)
-    answered = chunked.unionByName(window_costs(chunked, training, parts), allowMissingColumns=True)
-    scored = answered.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
-        score, "row bigint, word binary, times bigint, n_tokens bigint, n_known bigint, base double, score double")
-    rare = scored.join(counts.where(F.col("n") * COMMON_SHARE < tokens), "word", "left")
-    figures = rare.groupBy("row").agg(
-        F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.coalesce("n_known", F.when(F.col("n") > 0, F.col("times")), F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.coalesce("base", F.col("times") * F.log10(F.col("n") + 1), F.lit(0.0))).alias("base_score"),
-        F.max("score").alias("score"))
-    return numbered.select("row", *kept).join(figures, "row").drop("row")
+    texts = materialize(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.coalesce(learns, F.lit(False)).alias("learns"), "text",
+        F.struct(F.lit(0).alias("none"), *kept).alias("kept")), "texts").withColumn("chunk", F.shiftright("row", low_bits))
+    answers = materialize(chunk_answers(texts, max(LEAST_PARTS, size[1] // PART_CHARS)), "costs")
+    ends = texts.where("learns").count()
+    types, tokens = answers.where("chunk IS NULL").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "tokens"))).first()
+    types, tokens = types + (ends > 0), tokens + ends
+
+    def score(batches):
+        chunk, some, grams, times = None, [], None, {}
+        for batch in batches:
+            new = batch["row"].is_null().to_numpy(zero_copy_only=False)
+            # Answers come before the texts of their chunk.
+            turns = [0, *(np.flatnonzero(new[1:] != new[:-1]) + 1), len(new)]
+            for a, b in zip(turns, turns[1:]):
+                if a == b:
+                    continue
+                piece = batch.slice(a, b - a)
+                if new[a]:
+                    for pack in piece.select(["chunk", "grams", "costs", "words", "times"]).to_pylist():
+                        if pack["chunk"] != chunk:
+                            chunk, some, grams, times = pack["chunk"], [], None, {}
+                        some.append((unpack_numbers(pack["grams"], np.uint64), unpack_numbers(pack["costs"], np.float32)))
+                        times.update(zip(_unpack_words(pack["words"]), unpack_numbers(pack["times"], np.int64).tolist()))
+                    continue
+                if grams is None:
+                    grams, costs = map(np.concatenate, zip(*some))
+                    order = np.argsort(grams)
+                    grams, costs, some = grams[order], costs[order].astype(float), []
+                for _, start, rows in _groups(piece):
+                    found, first, owner = windows_by_text(rows)
+                    cost = np.repeat(costs[np.searchsorted(grams, found)], np.diff(np.append(first, len(owner))))
+                    sizes = np.array([len(words) for words in rows])
+                    known = np.fromiter(map(times.__getitem__, chain.from_iterable(rows)), np.int64, sizes.sum())
+                    of = np.repeat(np.arange(len(rows)), sizes)
+                    yield pa.RecordBatch.from_arrays([
+                        piece["kept"].slice(start, len(rows)), pa.array(sizes + 1, pa.int64()),
+                        pa.array(np.bincount(of[known > 0], minlength=len(rows)) + (ends > 0), pa.int64()),
+                        pa.array(np.bincount(of, np.log10(known + 1), len(rows)) + math.log10(ends + 1), pa.float64()),
+                        pa.array(np.bincount(owner, cost, len(rows)), pa.float64())],
+                        names=["kept", "n_tokens", "n_known", "word_logs", "score"])
+
+    asked = texts.select("chunk", "row", "text", "kept").unionByName(
+        answers.where("chunk IS NOT NULL").select("chunk", "grams", "costs", "words", "times"), allowMissingColumns=True)
+    scored = asked.repartition("chunk").sortWithinPartitions("chunk", "row").mapInArrow(
+        score, StructType([texts.schema["kept"], *_SCORES.fields]))
+    return scored.select(
+        *(F.col("kept")[c].alias(c) for c in kept), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("word_logs") - F.col("n_tokens") * math.log10(tokens + types + 1)).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,4 +249,4 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_tokens, n_known, train_tokens, base_score, score."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     held_out = is_held_out(F.col("doc_id"), 7, 2)
-    return score_texts(docs.withColumn("held_out", held_out), docs.where(~held_out))
+    return score_texts(docs.withColumn("held_out", held_out), ~held_out)

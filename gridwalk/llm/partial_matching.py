@@ -38,11 +38,37 @@ def windows(streams: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The window of each byte of the word lists, as an integer whose lowest byte
     is the byte itself, and how many windows each list has."""
     coded = [b" ".join(words) + END for words in streams]
-    data = np.frombuffer(_PAD + _PAD.join(coded), np.uint8).astype(np.uint64)
-    out = data.copy()
-    for k in range(1, ORDER + 1):
-        out[k:] |= data[:-k] << np.uint64(8 * k)
-    return out[data != 0], np.array([len(c) - c.count(0) for c in coded])
+    data = b"\0" + b"".join(_PAD + text for text in coded)
+    sizes = np.array([len(text) for text in coded], np.int64)
+    # Eight bytes from each place on, of which the first is cut off.
+    out = np.ndarray(max(0, len(data) - ORDER - 1), ">u8", data, strides=(1,)).astype(np.uint64) & _low_bytes(ORDER + 1)
+    own = np.ones(len(out), bool)
+    ends = np.cumsum(sizes + ORDER)[:-1] - ORDER
+    own[(ends[:, None] + np.arange(ORDER)).ravel()] = False
+    return out[own], sizes
+
+
+def windows_by_text(streams: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct windows of at most 256 word lists, sorted; where the occurrences
+    of each begin; and the list that each occurrence is from. One sort of plain
+    integers does it: the list's number is their lowest byte."""
+    values, sizes = windows(streams)
+    keys = np.sort(values << np.uint64(8) | np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes))
+    owner = keys.astype(np.uint8)
+    keys >>= np.uint64(8)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+    return keys[first], first, owner
+
+
+def add_counts(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """What ``sum_windows`` does for several lists of sorted, distinct windows."""
+    if len(counts) == 1:
+        return counts[0]
+    values = np.unique(np.concatenate([v for v, _ in counts]))
+    total = np.zeros(len(values), np.int64)
+    for some, n in counts:
+        total[np.searchsorted(values, some)] += n
+    return values, total
 
 
 def count_windows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gridwalk.llm.factorisation_machine import FactorisationMachine, fit
 from gridwalk.llm.language_model import score_texts, text_words
@@ -73,7 +74,7 @@ def test_base_score_and_known_tokens(spark):
     training = docs.where("doc_id < 4")
     counts = Counter(w for r in training.collect() for w in [*text_words(r.text), "end"])
     total, types = sum(counts.values()), len(counts)
-    rows = score_texts(docs, training).collect()
+    rows = score_texts(docs, F.col("doc_id") < 4).collect()
     assert len(rows) == 6
     texts = {r.doc_id: r.text for r in docs.collect()}
     for r in rows:
@@ -81,8 +82,16 @@ def test_base_score_and_known_tokens(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[t] > 0 for t in tokens), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in tokens))
         assert r.score < 0
-    assert score_texts(docs.limit(0), training).count() == 0
-    assert score_texts(docs, training.limit(0)).count() == 6
+    assert score_texts(docs.limit(0), F.col("doc_id") < 4).count() == 0
+    assert score_texts(docs, F.lit(False)).count() == 6
+
+
+def test_zero_bytes_cost_and_clashing_columns_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a\0b", "x"), (2, "ab", "y")], "doc_id int, text string, Score string")
+    rows = {r.doc_id: r for r in score_texts(docs, F.lit(False)).collect()}
+    assert rows[1].asDict().keys() == {"doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"}
+    assert math.isclose(rows[1].score, -4 * math.log10(256), rel_tol=1e-6)
+    assert math.isclose(rows[2].score, -3 * math.log10(256), rel_tol=1e-6)
 
 
 def test_scores_use_every_context_of_a_large_corpus(spark):
@@ -92,7 +101,7 @@ def test_scores_use_every_context_of_a_large_corpus(spark):
     grams, n = count_windows(windows([text_words(t) for t in texts])[0])
     trie = ByteTrie(suffix_counts(grams, n, ORDER, 0))
     assert sum(len(level.grams) for level in trie.levels) > 1_500_000
-    rows = score_texts(docs, docs).collect()
+    rows = score_texts(docs, F.lit(True)).collect()
     assert len(rows) == len(texts)
     for r in rows:
         assert math.isclose(r.score, trie.log10(windows([text_words(texts[r.doc_id])])[0]).sum(), rel_tol=1e-6)
