@@ -176,6 +176,20 @@ def chunk_answers(texts: DataFrame, parts: int) -> DataFrame:
             .repartition("part").sortWithinPartitions("part", "chunk").mapInArrow(answer, _ANSWER))
 
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in all ``texts(text)``: (word binary, n)."""
+    def count(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TEXTS):
+                counts = Counter()
+                for text in batch["text"].slice(start, _TEXTS).to_pylist():
+                    counts.update(text_words(text))
+                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
+                                                 names=["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     """Score every whole text of ``docs`` with models learnt from those rows for
     which ``learns`` holds (null: it doesn't).
