@@ -32,7 +32,7 @@ from gridwalk.session import materialize
 PART_CHARS = 16_000_000
 LEAST_PARTS = 64
 # Characters of text, about, that ask for the costs of their windows together.
-ASK_CHARS = 8_000_000
+ASK_CHARS = 16_000_000
 # Texts, and about how many of their bytes, that are turned into windows at a time.
 _TEXTS = 256
 _GROUP = 1_000_000
@@ -40,7 +40,8 @@ _GROUP = 1_000_000
 _PACK = "part int, chunk bigint, grams binary, n binary, words binary, times binary"
 _ANSWER = "part int, chunk bigint, grams binary, costs binary, words binary, times binary, types bigint, tokens bigint"
 _SCORES = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()),
-                      StructField("word_logs", DoubleType()), StructField("score", DoubleType())])
+                      StructField("word_logs", DoubleType()), StructField("score", DoubleType()),
+                      StructField("types", LongType()), StructField("tokens", LongType())])
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -78,8 +79,8 @@ def _unpack_words(packed: bytes) -> list[bytes]:
 
 
 def _questions(chunk: int, counts: list[tuple[np.ndarray, np.ndarray]], words: dict[bytes, int], parts: int):
-    """Two rows for each part of the trie that a chunk needs: what it teaches (without
-    chunk number) and what it asks."""
+    """A row for each part of the trie that a chunk needs: its windows and words, and how
+    often they occur in training texts."""
     grams, n = add_counts(counts)
     order, spans = _by_part(part_of(grams, parts))
     grams, n = grams[order], n[order]
@@ -90,8 +91,8 @@ def _questions(chunk: int, counts: list[tuple[np.ndarray, np.ndarray]], words: d
     rows = []
     for part in spans.keys() | word_spans.keys():
         some, named = spans.get(part, slice(0)), word_spans.get(part, slice(0))
-        row = {"part": part, "grams": pack_numbers(grams[some]), "words": _pack_words(names[named].tolist())}
-        rows += [{**row, "n": pack_numbers(n[some]), "times": pack_numbers(times[named])}, {**row, "chunk": chunk}]
+        rows.append({"part": part, "chunk": chunk, "grams": pack_numbers(grams[some]), "n": pack_numbers(n[some]),
+                     "words": _pack_words(names[named].tolist()), "times": pack_numbers(times[named])})
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -147,33 +148,29 @@ def chunk_answers(texts: DataFrame, parts: int) -> DataFrame:
     def answer(batches):
         rows = (row for batch in batches for some in range(0, batch.num_rows, 16) for row in batch.slice(some, 16).to_pylist())
         for part, packs in groupby(rows, key=itemgetter("part")):
-            trie, learnt, size, known = None, [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0, Counter()
+            # Packed rows are small, so all of a part wait here until it has learnt from each.
+            packs = list(packs)
+            learnt, size, known = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0, Counter()
             for pack in packs:
-                grams, words = unpack_numbers(pack["grams"], np.uint64), _unpack_words(pack["words"])
-                if pack["chunk"] is None:
-                    n = unpack_numbers(pack["n"], np.int64)
-                    learnt.append((grams[n > 0], n[n > 0]))
-                    size += len(grams)
-                    if size > max(_GROUP, 2 * len(learnt[0][0])):
-                        learnt, size = [add_counts(learnt)], 0
-                    for word, times in zip(words, unpack_numbers(pack["times"], np.int64).tolist()):
-                        if times:
-                            known[word] += times
-                    continue
-                if trie is None:
-                    trie = ByteTrie(short.value | suffix_counts(*add_counts(learnt), ORDER, PART_CONTEXT))
-                    learnt = []
-                    yield pa.RecordBatch.from_pylist([{"part": part, "types": len(known), "tokens": sum(known.values())}], schema)
-                yield pa.RecordBatch.from_pylist([{
-                    "part": part, "chunk": pack["chunk"], "grams": pack["grams"],
-                    "costs": pack_numbers(trie.log10(grams).astype(np.float32)), "words": pack["words"],
-                    "times": pack_numbers(np.array([known[w] for w in words], np.int64))}], schema)
+                grams, n = unpack_numbers(pack["grams"], np.uint64), unpack_numbers(pack.pop("n"), np.int64)
+                learnt.append((grams[n > 0], n[n > 0]))
+                size += len(grams)
+                if size > max(_GROUP, 2 * len(learnt[0][0])):
+                    learnt, size = [add_counts(learnt)], 0
+                for word, times in zip(_unpack_words(pack["words"]), unpack_numbers(pack.pop("times"), np.int64).tolist()):
+                    if times:
+                        known[word] += times
+            trie = ByteTrie(short.value | suffix_counts(*add_counts(learnt), ORDER, PART_CONTEXT))
+            yield pa.RecordBatch.from_pylist([{"part": part, "types": len(known), "tokens": sum(known.values())}], schema)
+            for pack in packs:
+                costs = trie.log10(unpack_numbers(pack["grams"], np.uint64)).astype(np.float32)
+                times = np.array([known[w] for w in _unpack_words(pack["words"])], np.int64)
+                yield pa.RecordBatch.from_pylist([{**pack, "costs": pack_numbers(costs), "times": pack_numbers(times)}], schema)
 
     schema = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), *((c, pa.binary()) for c in ("grams", "costs", "words", "times")),
                         ("types", pa.int64()), ("tokens", pa.int64())])
-    # Rows without chunk, the counts, come first in each part.
     return (texts.select("chunk", "learns", "text").mapInArrow(ask, _PACK)
-            .repartition("part").sortWithinPartitions("part", "chunk").mapInArrow(answer, _ANSWER))
+            .repartition("part").sortWithinPartitions("part").mapInArrow(answer, _ANSWER))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -210,14 +207,13 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     texts = materialize(docs.select(
         F.monotonically_increasing_id().alias("row"), F.coalesce(learns, F.lit(False)).alias("learns"), "text",
         F.struct(F.lit(0).alias("none"), *kept).alias("kept")), "texts").withColumn("chunk", F.shiftright("row", low_bits))
-    answers = materialize(chunk_answers(texts, max(LEAST_PARTS, size[1] // PART_CHARS)), "costs")
-    ends = texts.where("learns").count()
-    types, tokens = answers.where("chunk IS NULL").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "tokens"))).first()
-    types, tokens = types + (ends > 0), tokens + ends
+    answers = chunk_answers(texts, max(LEAST_PARTS, size[1] // PART_CHARS))
 
     def score(batches):
         chunk, some, grams, times = None, [], None, {}
         for batch in batches:
+            result = pa.schema([batch.schema.field("kept"), *(
+                (f.name, pa.float64() if f.dataType == DoubleType() else pa.int64()) for f in _SCORES)])
             new = batch["row"].is_null().to_numpy(zero_copy_only=False)
             # Answers come before the texts of their chunk.
             turns = [0, *(np.flatnonzero(new[1:] != new[:-1]) + 1), len(new)]
@@ -226,6 +222,10 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                     continue
                 piece = batch.slice(a, b - a)
                 if new[a]:
+                    totals = piece.filter(piece["chunk"].is_null())
+                    if totals.num_rows:
+                        yield pa.RecordBatch.from_pylist(totals.select(["types", "tokens"]).to_pylist(), result)
+                        piece = piece.filter(piece["chunk"].is_valid())
                     for pack in piece.select(["chunk", "grams", "costs", "words", "times"]).to_pylist():
                         if pack["chunk"] != chunk:
                             chunk, some, grams, times = pack["chunk"], [], None, {}
@@ -242,20 +242,24 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                     sizes = np.array([len(words) for words in rows])
                     known = np.fromiter(map(times.__getitem__, chain.from_iterable(rows)), np.int64, sizes.sum())
                     of = np.repeat(np.arange(len(rows)), sizes)
+                    none = pa.nulls(len(rows), pa.int64())
                     yield pa.RecordBatch.from_arrays([
                         piece["kept"].slice(start, len(rows)), pa.array(sizes + 1, pa.int64()),
-                        pa.array(np.bincount(of[known > 0], minlength=len(rows)) + (ends > 0), pa.int64()),
-                        pa.array(np.bincount(of, np.log10(known + 1), len(rows)) + math.log10(ends + 1), pa.float64()),
-                        pa.array(np.bincount(owner, cost, len(rows)), pa.float64())],
-                        names=["kept", "n_tokens", "n_known", "word_logs", "score"])
-
-    asked = texts.select("chunk", "row", "text", "kept").unionByName(
-        answers.where("chunk IS NOT NULL").select("chunk", "grams", "costs", "words", "times"), allowMissingColumns=True)
-    scored = asked.repartition("chunk").sortWithinPartitions("chunk", "row").mapInArrow(
-        score, StructType([texts.schema["kept"], *_SCORES.fields]))
-    return scored.select(
-        *(F.col("kept")[c].alias(c) for c in kept), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("word_logs") - F.col("n_tokens") * math.log10(tokens + types + 1)).alias("base_score"), "score")
+                        pa.array(np.bincount(of[known > 0], minlength=len(rows)), pa.int64()),
+                        pa.array(np.bincount(of, np.log10(known + 1), len(rows)), pa.float64()),
+                        pa.array(np.bincount(owner, cost, len(rows)), pa.float64()), none, none], schema=result)
+
+    asked = texts.select("chunk", "row", "text", "kept").unionByName(answers.drop("part"), allowMissingColumns=True)
+    fields = StructType([StructField("kept", texts.schema["kept"].dataType), *_SCORES.fields])
+    # Written, because the totals of all words are known only when every part has answered.
+    scored = materialize(asked.repartition("chunk").sortWithinPartitions("chunk", "row").mapInArrow(score, fields), "scores")
+    ends = texts.where("learns").count()
+    types, tokens = scored.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "tokens"))).first()
+    types, tokens = types + (ends > 0), tokens + ends
+    base = F.col("word_logs") + math.log10(ends + 1) - F.col("n_tokens") * math.log10(tokens + types + 1)
+    return scored.where("n_tokens IS NOT NULL").select(
+        *(F.col("kept")[c].alias(c) for c in kept), "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
