@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gridwalk.operators import laps as lap_ops
 from gridwalk.operators import stints as stint_ops
 from gridwalk.operators import telemetry as tel
-from gridwalk.plans import dashboards, features, models, race_analysis, splits, summaries
+from gridwalk.plans import dashboards, features, lap_traces, models, race_analysis, splits, summaries
 from gridwalk.plans.loading import ENDPOINT_TABLE, write_additions
 from gridwalk.session import materialize, scratch_path
 from gridwalk.sources.load_store import LoadStore
@@ -530,6 +530,33 @@ def pit_loss_by_circuit(spark, tables_dir):
     return race_analysis.pit_loss_by_circuit(t.laps, t.pit, t.sessions)
 
 
+def race_overtakes(spark, tables_dir):
+    """Who passed whom on which lap of every race, and whether a pit stop explains it."""
+    t = Tables(spark, tables_dir)
+    return race_analysis.race_overtakes(t.sessions, t.laps, t.positions, t.pit)
+
+
+def telemetry_gaps(spark, tables_dir):
+    """The stretches of a minute or more of every race without a driver's telemetry."""
+    t = Tables(spark, tables_dir)
+    return lap_traces.telemetry_gaps(t.sessions, t.drivers, t.car_data)
+
+
+def circuit_points(spark, tables_dir, location: str | None = None):
+    """Replace the dashboard's circuit map: the outline of each circuit from its fastest
+    complete lap. Telemetry stands in for stored car locations: x is the engine speed,
+    y the speed, z the gear."""
+    t = Tables(spark, tables_dir)
+    locations = t.car_data.withColumnsRenamed({"rpm": "x", "speed": "y", "n_gear": "z"})
+    return _replaced(spark, "circuit_points", lap_traces.circuit_points(t.laps, locations, t.sessions), location)
+
+
+def best_lap_delta(spark, tables_dir):
+    """Where on the lap each driver gains or loses time against the session's fastest lap."""
+    t = Tables(spark, tables_dir)
+    return lap_traces.best_lap_delta(t.laps, t.car_data)
+
+
 def circuit_speed_profile(spark, tables_dir):
     """Speed and braking along the lap at each circuit, from laps at racing pace."""
     t = Tables(spark, tables_dir)
