@@ -128,9 +128,12 @@ def is_held_out(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The documents, with their columns, that score at least ``keep_from``."""
+    """The documents, with their columns and values, that score at least ``keep_from``.
+    Null and empty texts are judged by their structure; an empty table stays empty."""
     model = fit_quality_model(docs, labels)
-    return score_quality(docs, model).where(F.col("score") >= keep_from).select(*docs.columns)
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() == "score"}
+    good = score_quality(docs.withColumnsRenamed(own), model).where(F.col("score") >= keep_from)
+    return good.drop("score").withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

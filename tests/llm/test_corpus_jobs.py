@@ -11,7 +11,7 @@ import pytest
 from gridwalk.llm import mixing
 from gridwalk.llm.contamination import drop_contaminated, find_contained_items
 from gridwalk.llm.main_text import extract_main_text, main_text, surge_and_dive
-from gridwalk.llm.mixing import rake, sample_mixture, sampling_probabilities
+from gridwalk.llm.mixing import fit_topics, rake, sample_mixture, sampling_probabilities, word_places
 from gridwalk.llm.secrets import candidate_strings, scan_secrets
 from gridwalk.llm.sharding import jump_shard, shard_documents
 from gridwalk.llm.token_rollup import TokenRollup
@@ -144,6 +144,27 @@ def test_small_sources_have_weights_of_their_own(spark, monkeypatch):
     assert table.keys() == local.keys() and all(math.isclose(table[k], local[k], abs_tol=1e-6) for k in local)
 
 
+def test_sampled_documents_keep_columns_named_like_the_results(spark):
+    docs = spark.range(200).selectExpr("id doc_id", "'s' source", "'en' lang", "'some words' text", "999 n_tokens", "'p' Probability")
+    rows = sample_mixture(docs, keep_tokens=1.0).collect()
+    assert len(rows) == 200 and {(r.n_tokens, r.Probability) for r in rows} == {(999, "p")}
+
+
+def test_topics_group_texts_by_their_words(spark):
+    rng = np.random.default_rng(2)
+    subjects = {"sea": "ship wave harbour sail tide", "kitchen": "flour oven bread butter salt", "sky": "cloud star moon wind rain"}
+    rows = [(i, s, " ".join(["the", "and", *rng.choice(w.split(), 30)])) for i in range(60) for s, w in subjects.items()]
+    docs = spark.createDataFrame([*rows, (None, None, None), (1, None, " "), (2, "long", "ship " * 100_000)],
+                                 "doc_id int, subject string, text string")
+    model = fit_topics(docs)
+    found = {(s, int(model.topics(word_places((t or "").split())[None])[0])) for _, s, t in map(tuple, docs.collect())}
+    assert (None, -1) in found and len(model.centres) <= mixing.TOPICS
+    # No topic holds texts of two subjects.
+    used = [k for s, k in found if s in subjects]
+    assert len(used) >= 3 and len(used) == len(set(used))
+    assert len(fit_topics(docs.limit(0)).centres) == 0
+
+
 def test_shards_are_even_gapless_and_stable(spark):
     docs = spark.range(8000).selectExpr("if(id = 7, null, id) doc_id", "'x' shard", "id % 3 other")
     rows = shard_documents(docs, 8).withColumn("grown", jump_shard(docs.doc_id, 9)).collect()

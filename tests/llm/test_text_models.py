@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridwalk.llm.factorisation_machine import FactorisationMachine, fit
 from gridwalk.llm.language_model import score_texts, text_words
 from gridwalk.llm.partial_matching import ORDER, ByteTrie, count_windows, suffix_counts, windows
-from gridwalk.llm.quality_classifier import document_quality, fit_quality_model, score_quality
+from gridwalk.llm.quality_classifier import document_quality, fit_quality_model, keep_good_documents, score_quality
 from gridwalk.llm.quality_rules import add_text_statistics, apply_quality_rules
 from tests.conftest import data_dir
 
@@ -49,6 +49,8 @@ def test_quality_scores_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1), (2, 0), (2, None), (None, 1)], "doc_id bigint, quality int")
     scored = score_quality(docs, fit_quality_model(docs, labels)).collect()
     assert len(scored) == 4 and all(0 <= r.score <= 1 for r in scored)
+    kept = keep_good_documents(docs, labels, keep_from=0.0)
+    assert kept.columns == docs.columns and sorted(r.score or 0 for r in kept.collect()) == [0, 5, 5, 5]
     assert score_quality(docs.limit(0), fit_quality_model(docs, labels.limit(0))).count() == 0
 
 
