@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gridwalk.operators import laps as lap_ops
 from gridwalk.operators import stints as stint_ops
 from gridwalk.operators import telemetry as tel
-from gridwalk.plans import dashboards, features, lap_traces, models, race_analysis, splits, summaries
-from gridwalk.plans.loading import ENDPOINT_TABLE, write_additions
+from gridwalk.plans import dashboards, features, lap_traces, ledger_repair, models, race_analysis, splits, summaries
+from gridwalk.plans.loading import ENDPOINT_TABLE, write_additions, write_new_version
 from gridwalk.session import materialize, scratch_path
 from gridwalk.sources.load_store import LoadStore
 from gridwalk.sources.tables import Tables
@@ -530,6 +530,16 @@ def pit_loss_by_circuit(spark, tables_dir):
     return race_analysis.pit_loss_by_circuit(t.laps, t.pit, t.sessions)
 
 
+def repair_ledger(spark, tables_dir, ledger_out: str | None = None):
+    """Reopen the ledger entries whose rows never reached their table: they are returned, and
+    the ledger without them is written to the new folder ``ledger_out``."""
+    t = Tables(spark, tables_dir)
+    stored = {name: getattr(t, name) for name in ("drivers", "laps", "pit", "stints", "positions")}
+    reopened = materialize(ledger_repair.unloaded_entries(t.ingestion_logs, t.api_responses, stored), "reopened")
+    write_new_version(ledger_repair.without_entries(t.ingestion_logs, reopened), ledger_out or scratch_path(spark, "ledger"))
+    return reopened
+
+
 def race_overtakes(spark, tables_dir):
     """Who passed whom on which lap of every race, and whether a pit stop explains it."""
     t = Tables(spark, tables_dir)
