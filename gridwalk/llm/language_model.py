@@ -19,9 +19,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
 from gridwalk.llm.partial_matching import (ORDER, PART_CONTEXT, ByteTrie, add_counts, count_windows, pack_numbers, part_of,
                                            suffix_counts, unpack_numbers, windows, windows_by_text)
@@ -51,13 +50,12 @@ def text_words(text: str | None) -> list[bytes]:
 
 def _groups(batch: pa.RecordBatch):
     """Rows that follow each other in one chunk, as (chunk, first row, word lists)."""
-    chunks = batch["chunk"].to_pylist()
-    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+    chunks, texts = batch["chunk"].to_pylist(), batch["text"].to_pylist()
     start = size = 0
     for end in range(1, len(chunks) + 1):
-        size += sizes[end - 1]
+        size += int.from_bytes(texts[end - 1][:8], "little")
         if end == len(chunks) or chunks[end] != chunks[start] or end - start == _TEXTS or size > _GROUP:
-            yield chunks[start], start, [text_words(t) for t in batch["text"].slice(start, end - start).to_pylist()]
+            yield chunks[start], start, [_unpack_words(t) for t in texts[start:end]]
             start, size = end, 0
 
 
@@ -70,6 +68,7 @@ def _by_part(part: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
 
 
 def _pack_words(words: list[bytes]) -> bytes:
+    """Words as compressed text, after its length in eight bytes."""
     text = b" ".join(words)
     return len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
 
@@ -96,6 +95,17 @@ def _questions(chunk: int, counts: list[tuple[np.ndarray, np.ndarray]], words: d
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with the packed words of each text in its place: half the bytes to write and to shuffle."""
+    def pack(batches):
+        for batch in batches:
+            place = batch.schema.get_field_index("text")
+            packed = pa.array([_pack_words(text_words(text)) for text in batch["text"].to_pylist()], pa.binary())
+            yield batch.set_column(place, pa.field("text", pa.binary()), packed)
+
+    return docs.mapInArrow(pack, StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in docs.schema]))
+
+
 def count_short_windows(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Windows with one context byte less than parts are cut by, and their counts
     in all training rows of ``texts(chunk, learns, text)``. There are at most
@@ -204,9 +214,9 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     # Row numbers follow each other in a partition, so their high bits make chunks.
     # They are written once: a repeated computation could number the rows anew.
     low_bits = min(32, int(math.log2(max(1, ASK_CHARS * size[0] / max(1, size[1])))))
-    texts = materialize(docs.select(
+    texts = materialize(pack_texts(docs.select(
         F.monotonically_increasing_id().alias("row"), F.coalesce(learns, F.lit(False)).alias("learns"), "text",
-        F.struct(F.lit(0).alias("none"), *kept).alias("kept")), "texts").withColumn("chunk", F.shiftright("row", low_bits))
+        F.struct(F.lit(0).alias("none"), *kept).alias("kept"))), "texts").withColumn("chunk", F.shiftright("row", low_bits))
     answers = chunk_answers(texts, max(LEAST_PARTS, size[1] // PART_CHARS))
 
     def score(batches):
