@@ -95,7 +95,12 @@ def read_running_order(spark: SparkSession, log_path: str) -> DataFrame:
 
 def run_running_order(raw: DataFrame, log_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    writer = (latest_position_updates(raw).writeStream.outputMode("update")
+    """Keep the update log at ``log_path`` up to date. It begins empty, so that the live table
+    can be read before the first message."""
+    updates = latest_position_updates(raw)
+    empty = raw.sparkSession.createDataFrame([], updates.schema).withColumn("batch_id", F.lit(0))
+    empty.write.mode("ignore").parquet(log_path)
+    writer = (updates.writeStream.outputMode("update")
               .foreachBatch(write_update_log(log_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
