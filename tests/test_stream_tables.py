@@ -31,3 +31,10 @@ def test_running_order_of_a_stored_table(spark, scratch, layout):
     tables = store(os.path.join(scratch, f"order-{layout}"), layout)
     rows = [(r.driver_number, r.position) for r in jobs.live_running_order(spark, tables).collect()]
     assert rows == ([] if layout == "empty" else [(7, 4)])
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "empty"])
+def test_telemetry_seconds_of_a_stored_table(spark, scratch, layout):
+    tables = store(os.path.join(scratch, f"seconds-{layout}"), layout)
+    speeds = sorted(r.speed for r in jobs.telemetry_dedup_stream(spark, tables).collect())
+    assert speeds == ([] if layout == "empty" else [300, 310])
