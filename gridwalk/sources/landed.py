@@ -17,6 +17,11 @@ from gridwalk.operators.rows import first_by_order
 
 RESPONSE_COLUMNS = ["response_id", "endpoint", "request_query", "fetched_at"]
 
+# Writer options for responses. A task reads thousands of rows of a row group at
+# once; with bodies of up to megabytes they outgrow its memory unless a row group
+# has few.
+RESPONSE_LAYOUT = {"parquet.block.row.count.limit": "64"}
+
 
 def _schema(*fields) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
