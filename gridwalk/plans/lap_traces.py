@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gridwalk.functions.times import parse_instant
 from gridwalk.operators.laps import K, LAP_KEY, LAP_SPANS_CTE, lap_intervals
-from gridwalk.operators.telemetry import BIN, samples_in_intervals, with_bin
+from gridwalk.operators.telemetry import BIN, sample_columns, samples_in_intervals
 
 # A lap is complete if its samples leave no stretch of this length open.
 LONGEST_WAIT = 5_000_000
@@ -50,7 +50,7 @@ def _timed_spans(laps: DataFrame) -> DataFrame:
 
 def _along(spans: DataFrame, samples: DataFrame, *columns: str) -> DataFrame:
     """Each distinct sample in its lap, ``at`` microseconds after the start and before the end."""
-    placed = samples_in_intervals(with_bin(samples).select(*K, BIN, "date", *columns), spans).dropDuplicates([*K, BIN, "date"])
+    placed = samples_in_intervals(sample_columns(samples, *columns), spans).dropDuplicates([*K, BIN, "date"])
     return placed.withColumn("at", F.unix_micros("date") - F.unix_micros("date_start")).where("at < duration")
 
 
