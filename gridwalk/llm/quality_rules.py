@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegralType
 
 BUCKETS = 4096
 # Mean log ratio (natural logarithm) from which a document is kept. Ordinary text
@@ -18,10 +19,8 @@ BUCKETS = 4096
 MIN_SCORE = -0.25
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Labelled documents that the target is fitted on, at most; chosen by a hash. The
-# bound lets their ids be broadcast, so that no text is shuffled. The corpus side
-# counts every document.
-MAX_TRUSTED = 20_000
+# Bitmaps of trusted ids that are sent to every task, at most; 4 KB each.
+MAX_BITMAPS = 16_384
 
 _SPACE = "[\\x20\\x09-\\x0D]"
 _WORD_CHARACTER = "[^\\x20\\x09-\\x0D]"
@@ -79,21 +78,30 @@ def with_ngram_buckets(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_pieces", pieces).withColumn("_buckets", pairs).drop("_pieces")
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> list[float]:
-    """For each bucket, the log of its share in the trusted documents over its
-    share in all of ``docs``, each count raised by one.
+def mark_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add ``_trusted``: 1 for the documents that ``trusted(doc_id)`` names, else null.
 
-    ``trusted(doc_id)`` names the trusted documents; if there are more than
-    ``max_trusted``, a hash of doc_id chooses among them. If there are none, all
+    Whole-number ids become bitmaps, a bit for each id, which every task can hold, so
+    that no text is shuffled. Other ids, and numbers too scattered for that, are joined.
+    """
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    if all(isinstance(x.schema["doc_id"].dataType, IntegralType) for x in (docs, ids)):
+        bitmaps = ids.groupBy(F.expr("bitmap_bucket_number(doc_id)").alias("_bucket")).agg(
+            F.expr("bitmap_construct_agg(bitmap_bit_position(doc_id))").alias("_bits"))
+        if bitmaps.count() <= MAX_BITMAPS:
+            byte = "conv(hex(substring(_bits, int(bitmap_bit_position(doc_id) div 8) + 1, 1)), 16, 10)"
+            bit = F.expr(f"if(getbit(bigint({byte}), int(bitmap_bit_position(doc_id) % 8)) = 1, 1, null)")
+            return (docs.withColumn("_bucket", F.expr("bitmap_bucket_number(doc_id)")).join(F.broadcast(bitmaps), "_bucket", "left")
+                    .withColumn("_trusted", bit).drop("_bucket", "_bits"))
+    return docs.join(ids.withColumn("_trusted", F.lit(1)), "doc_id", "left")
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+    """For each bucket, the log of its share in the documents that ``trusted(doc_id)`` names
+    over its share in all of ``docs``, each count raised by one. If none is trusted, all
     ratios are 0.
     """
-    trusted = trusted.select("doc_id").where("doc_id is not null").distinct()
-    n = trusted.count()
-    if n > max_trusted:
-        limit = int(1_000_000 * 0.95 * max_trusted / n)
-        trusted = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
-    # At most max_trusted ids.
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("_trusted", F.lit(1))), "doc_id", "left")
+    marked = mark_trusted(docs.select("doc_id", "text"), trusted)
     # An outer explode, because a plain one adds a filter on the array below it,
     # in which the pieces of the text would be extracted anew for every n-gram.
     counts = (with_ngram_buckets(marked).select("_trusted", F.explode_outer("_buckets").alias("bucket"))

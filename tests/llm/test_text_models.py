@@ -13,7 +13,7 @@ from gridwalk.llm.factorisation_machine import FactorisationMachine, fit
 from gridwalk.llm.language_model import score_texts, text_words
 from gridwalk.llm.partial_matching import ORDER, ByteTrie, count_windows, suffix_counts, windows
 from gridwalk.llm.quality_classifier import document_quality, fit_quality_model, keep_good_documents, score_quality
-from gridwalk.llm.quality_rules import add_text_statistics, apply_quality_rules
+from gridwalk.llm.quality_rules import add_text_statistics, apply_quality_rules, log_ratios, mark_trusted
 from tests.conftest import data_dir
 
 
@@ -136,3 +136,17 @@ def test_rules_keep_good_and_drop_bad_documents(spark):
     assert len(judged) > 100
     assert sum(r.kept == (r.quality == 1) for r in judged) > 0.97 * len(judged)
     assert apply_quality_rules(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_every_trusted_document_is_counted(spark):
+    docs = spark.range(25_000).selectExpr("id doc_id", "concat('word', id) text")
+    assert set(log_ratios(docs, docs)) == {0.0}
+
+
+def test_trusted_ids_of_any_kind(spark):
+    ids = [-40_000, -1, 0, 1, 8, 32_768, 32_769, 2 ** 62]
+    docs = spark.createDataFrame([(i + d,) for i in ids for d in (0, 2)] + [(None,), (1,)], "doc_id bigint")
+    trusted = spark.createDataFrame([(i,) for i in [*ids, None, 1]], "doc_id bigint")
+    for kind in ("bigint", "string"):
+        rows = mark_trusted(docs.select(docs.doc_id.cast(kind)), trusted.select(trusted.doc_id.cast(kind))).collect()
+        assert len(rows) == 18 and all((r._trusted == 1) == (r.doc_id is not None and int(r.doc_id) in ids) for r in rows)
