@@ -8,6 +8,7 @@ document is then kept with its cell's probability.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from gridwalk.session import shared_dir
+from gridwalk.session import materialize, shared_dir
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
-# Places that words are hashed to, and about how many texts topics are fitted on.
+# Places that words are hashed to, and the length of a text's vector over them.
 PLACES = 512
-TOPIC_TEXTS = 10_000
+UNIT = 1 << 20
 # Up to so many cells are raked in memory, more as a Spark table.
 LOCAL_CELLS = 200_000
 # Without explicit targets a value's share is raised to this power: large
@@ -51,46 +52,89 @@ def word_places(words: list[str]) -> np.ndarray:
     return np.bincount(np.fromiter(map(zlib.crc32, coded), np.int64, len(coded)) % PLACES, minlength=PLACES)
 
 
-def cluster_topics(counts: np.ndarray, topics: int = TOPICS, rounds: int = 50) -> TopicModel:
-    """Spherical k-means over the rows of ``counts``, their word counts by place. Each first
-    centre is the text furthest from those before it, so equal rows give equal topics."""
-    counts = counts[counts.any(axis=1)].astype(float)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.01
-    rows = counts * weights
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    if not len(rows):
-        return TopicModel(weights, np.zeros((0, PLACES)))
-    centres = [rows[(rows @ rows.sum(axis=0)).argmax()]]
-    while len(centres) < topics:
-        nearest = (rows @ np.array(centres).T).max(axis=1)
-        if nearest.min() > 1 - 1e-9:
-            break
-        centres.append(rows[nearest.argmin()])
-    centres, before = np.array(centres), None
-    for _ in range(rounds):
-        topic = (rows @ centres.T).argmax(axis=1)
-        if before is not None and (topic == before).all():
-            break
-        before = topic
-        for k in np.unique(topic):
-            middle = rows[topic == k].sum(axis=0)
-            centres[k] = middle / np.linalg.norm(middle)
-    return TopicModel(weights, centres)
+def _row_batch(rows: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["places"])
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["places"].to_pylist()), np.int32).reshape(-1, PLACES)
+
+
+def _summed(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part``, whole numbers, over all rows. Each task returns one sum."""
+    def total(batches):
+        parts = [part(_matrix(batch)).astype(np.int64) for batch in batches if batch.num_rows]
+        yield _row_batch([sum(parts).tobytes()] if parts else [])
+
+    return sum(np.frombuffer(r["places"], np.int64) for r in rows.mapInArrow(total, "places binary").toLocalIterator())
+
+
+def _first_by(rows: DataFrame, score: Callable[[np.ndarray], np.ndarray]) -> tuple[float, np.ndarray]:
+    """The highest score and its row. Each task returns its best row."""
+    def best(batches):
+        found = []
+        for batch in batches:
+            if batch.num_rows:
+                matrix = _matrix(batch)
+                scores = score(matrix)
+                found.append((float(scores.max()), matrix[scores.argmax()].tobytes()))
+        top = [max(found)] if found else []
+        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in top], pa.float64()), pa.array([x[1] for x in top], pa.binary())],
+                                         names=["score", "places"])
+
+    value, row = max((r["score"], bytes(r["places"])) for r in rows.mapInArrow(best, "score double, places binary").collect())
+    return value, np.frombuffer(row, np.int32)
 
 
-def fit_topics(docs: DataFrame, max_texts: int = TOPIC_TEXTS) -> TopicModel:
-    """Topics of ``docs(text)``, fitted on about ``max_texts`` texts (all, if there are no
-    more) that a hash of the text chooses. Copies of a text count once."""
-    share = min(1.0, max_texts / max(1, docs.count()))
+def _unit(row: np.ndarray) -> np.ndarray:
+    return row / np.linalg.norm(row)
 
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 50) -> TopicModel:
+    """Topics of ``docs(text)``: spherical k-means over the word counts of all texts. Texts with
+    the same words count once. Each first centre is the text furthest from those before it.
+
+    The counts are written once and stay with the tasks; a round only brings their sums
+    together. Vectors are kept as whole numbers, so that sums don't depend on their order.
+    """
     def places(batches):
         for batch in batches:
-            rows = [word_places((text or "").split()).astype(np.int32).tobytes() for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["places"])
+            words = ((text or "").split() for text in batch["text"].to_pylist())
+            yield _row_batch([word_places(w).astype(np.int32).tobytes() for w in words if w])
+
+    counted = materialize(docs.select("text").mapInArrow(places, "places binary").distinct(), "word-counts")
+    found = _summed(counted, lambda m: np.append((m > 0).sum(axis=0), len(m)))
+    if not np.any(found):
+        return TopicModel(np.ones(PLACES), np.zeros((0, PLACES)))
+    weights = np.log((1 + found[-1]) / (1 + found[:-1])) + 0.01
 
-    chosen = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = sorted(bytes(r["places"]) for r in chosen.dropDuplicates().mapInArrow(places, "places binary").collect())
-    return cluster_topics(np.frombuffer(b"".join(rows), np.int32).reshape(-1, PLACES))
+    def weigh(batches):
+        for batch in batches:
+            rows = _matrix(batch) * weights
+            rows *= UNIT / np.linalg.norm(rows, axis=1, keepdims=True)
+            yield _row_batch([row.tobytes() for row in np.rint(rows).astype(np.int32)])
+
+    rows = materialize(counted.mapInArrow(weigh, "places binary"), "word-weights")
+    middle = _unit(_summed(rows, lambda m: m.sum(axis=0, dtype=np.int64)))
+    centres = _unit(_first_by(rows, lambda m: m @ middle)[1])[None]
+    while len(centres) < topics:
+        nearness, row = _first_by(rows, lambda m: -(m @ centres.T).max(axis=1))
+        if -nearness > (1 - 1e-4) * UNIT:
+            break
+        centres = np.vstack([centres, _unit(row)])
+
+    def by_topic(m):
+        topic = (m @ centres.T).argmax(axis=1)
+        return np.concatenate([m[topic == k].sum(axis=0, dtype=np.int64) for k in range(len(centres))])
+
+    before = None
+    for _ in range(rounds):
+        sums = _summed(rows, by_topic)
+        if before is not None and (sums == before).all():
+            break
+        before = sums
+        centres = np.array([_unit(new) if new.any() else old for new, old in zip(sums.reshape(-1, PLACES), centres)])
+    return TopicModel(weights, centres)
 
 
 def with_topic_and_tokens(docs: DataFrame) -> DataFrame:

@@ -165,6 +165,14 @@ def test_topics_group_texts_by_their_words(spark):
     assert len(fit_topics(docs.limit(0)).centres) == 0
 
 
+def test_topics_are_fitted_on_every_text(spark):
+    docs = spark.range(15_000).selectExpr("concat('word', id) text")
+    texts = sum(word_places([f"word{i}"]) for i in range(15_000))
+    counted = np.unique(np.nonzero(texts)[0])
+    # Texts whose only word is hashed to the same place have the same counts.
+    assert np.allclose(fit_topics(docs, topics=2, rounds=1).weights[counted], np.log((1 + len(counted)) / 2) + 0.01)
+
+
 def test_shards_are_even_gapless_and_stable(spark):
     docs = spark.range(8000).selectExpr("if(id = 7, null, id) doc_id", "'x' shard", "id % 3 other")
     rows = shard_documents(docs, 8).withColumn("grown", jump_shard(docs.doc_id, 9)).collect()
