@@ -18,9 +18,11 @@ from gridwalk.operators.rows import first_by_order
 RESPONSE_COLUMNS = ["response_id", "endpoint", "request_query", "fetched_at"]
 
 # Writer options for responses. A task reads thousands of rows of a row group at
-# once; with bodies of up to megabytes they outgrow its memory unless a row group
-# has few.
-RESPONSE_LAYOUT = {"parquet.block.row.count.limit": "64"}
+# once; with bodies of up to megabytes they outgrow its memory. So a row group has
+# few rows, and ends sooner if it reaches 4 MB compressed, which is looked up after
+# every row.
+RESPONSE_LAYOUT = {"parquet.block.row.count.limit": "64", "parquet.block.size": str(4 << 20),
+                   "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
 def _schema(*fields) -> StructType:
