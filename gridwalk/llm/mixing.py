@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from gridwalk.session import materialize, shared_dir
 
@@ -41,9 +41,12 @@ class TopicModel:
     centres: np.ndarray  # one row of length 1 for each topic
 
     def topics(self, counts: np.ndarray) -> np.ndarray:
-        """The topic with the centre nearest in angle (ties: the first); -1 without words."""
-        found = (counts * self.weights @ self.centres.T).argmax(axis=1) if len(self.centres) else np.zeros(len(counts), int)
-        return np.where(counts.any(axis=1), found, -1)
+        """The topic with the centre nearest in angle; -1 without words. Centres as near but for
+        rounding tie, and the first is taken, whatever texts are looked at together."""
+        if not len(self.centres):
+            return np.full(len(counts), -1)
+        near = counts * self.weights @ self.centres.T
+        return np.where(counts.any(axis=1), (near >= (1 - 1e-9) * near.max(axis=1, keepdims=True)).argmax(axis=1), -1)
 
 
 def word_places(words: list[str]) -> np.ndarray:
@@ -57,7 +60,9 @@ def _row_batch(rows: list[bytes]) -> pa.RecordBatch:
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch["places"].to_pylist()), np.int32).reshape(-1, PLACES)
+    """The rows as floating-point numbers, which hold these whole numbers and their sums exactly."""
+    rows = batch["places"].cast(pa.binary(4 * PLACES))
+    return np.frombuffer(rows.buffers()[1], np.int32, len(rows) * PLACES, 4 * PLACES * rows.offset).reshape(-1, PLACES).astype(float)
 
 
 def _summed(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -77,7 +82,7 @@ def _first_by(rows: DataFrame, score: Callable[[np.ndarray], np.ndarray]) -> tup
             if batch.num_rows:
                 matrix = _matrix(batch)
                 scores = score(matrix)
-                found.append((float(scores.max()), matrix[scores.argmax()].tobytes()))
+                found.append((float(scores.max()), matrix[scores.argmax()].astype(np.int32).tobytes()))
         top = [max(found)] if found else []
         yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in top], pa.float64()), pa.array([x[1] for x in top], pa.binary())],
                                          names=["score", "places"])
@@ -90,19 +95,36 @@ def _unit(row: np.ndarray) -> np.ndarray:
     return row / np.linalg.norm(row)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 50) -> TopicModel:
-    """Topics of ``docs(text)``: spherical k-means over the word counts of all texts. Texts with
-    the same words count once. Each first centre is the text furthest from those before it.
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``places``, how many words are hashed to each place, instead of the text.
+    They are written once, so that texts are read once for all that is learnt from them."""
+    schema = docs.drop("text").schema
+    kept = schema.names
 
-    The counts are written once and stay with the tasks; a round only brings their sums
-    together. Vectors are kept as whole numbers, so that sums don't depend on their order.
-    """
     def places(batches):
         for batch in batches:
-            words = ((text or "").split() for text in batch["text"].to_pylist())
-            yield _row_batch([word_places(w).astype(np.int32).tobytes() for w in words if w])
+            counts = [word_places((text or "").split()).astype(np.int32).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(counts, pa.binary())],
+                                             names=[*kept, "places"])
+
+    return materialize(docs.mapInArrow(places, StructType([*schema.fields, StructField("places", BinaryType())])), "word-counts")
 
-    counted = materialize(docs.select("text").mapInArrow(places, "places binary").distinct(), "word-counts")
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 50) -> TopicModel:
+    """Topics of ``docs(text)``, learnt from all texts."""
+    return fit_counts(word_counts(docs.select("text")), topics, rounds)
+
+
+def fit_counts(counts: DataFrame, topics: int = TOPICS, rounds: int = 50) -> TopicModel:
+    """Topics of texts of which ``word_counts`` are given: spherical k-means over all of them.
+    Texts with the same words count once. Each first centre is the text furthest from those
+    before it.
+
+    The counts stay with the tasks; a round only brings their sums together. Vectors are kept
+    as whole numbers, so that sums don't depend on their order.
+    """
+    wordless = F.lit(bytes(4 * PLACES))
+    counted = materialize(counts.select("places").where(F.col("places") != wordless).distinct(), "distinct-counts")
     found = _summed(counted, lambda m: np.append((m > 0).sum(axis=0), len(m)))
     if not np.any(found):
         return TopicModel(np.ones(PLACES), np.zeros((0, PLACES)))
@@ -115,7 +137,7 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 50) -> Topic
             yield _row_batch([row.tobytes() for row in np.rint(rows).astype(np.int32)])
 
     rows = materialize(counted.mapInArrow(weigh, "places binary"), "word-weights")
-    middle = _unit(_summed(rows, lambda m: m.sum(axis=0, dtype=np.int64)))
+    middle = _unit(_summed(rows, lambda m: m.sum(axis=0)))
     centres = _unit(_first_by(rows, lambda m: m @ middle)[1])[None]
     while len(centres) < topics:
         nearness, row = _first_by(rows, lambda m: -(m @ centres.T).max(axis=1))
@@ -124,8 +146,8 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 50) -> Topic
         centres = np.vstack([centres, _unit(row)])
 
     def by_topic(m):
-        topic = (m @ centres.T).argmax(axis=1)
-        return np.concatenate([m[topic == k].sum(axis=0, dtype=np.int64) for k in range(len(centres))])
+        nearest = (m @ centres.T).argmax(axis=1)
+        return ((nearest == np.arange(len(centres))[:, None]).astype(float) @ m).ravel()
 
     before = None
     for _ in range(rounds):
@@ -137,10 +159,14 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 50) -> Topic
     return TopicModel(weights, centres)
 
 
-def with_topic_and_tokens(docs: DataFrame) -> DataFrame:
-    """Add n_tokens, the words of the whole text, and topic, unless ``docs`` has one."""
-    topics = "topic" not in docs.columns
-    model = docs.sparkSession.sparkContext.broadcast(fit_topics(docs)) if topics else None
+def _topic_names(found: np.ndarray) -> pa.Array:
+    return pa.array(["none" if k < 0 else f"topic{k}" for k in found.tolist()], pa.string())
+
+
+def with_topic_and_tokens(docs: DataFrame, model: TopicModel | None = None) -> DataFrame:
+    """Add n_tokens, the words of the whole text, and, with a ``model``, the topic."""
+    topics = model is not None
+    model = docs.sparkSession.sparkContext.broadcast(model) if topics else None
     kept = docs.drop("n_tokens")
 
     def describe(batches):
@@ -150,10 +176,10 @@ def with_topic_and_tokens(docs: DataFrame) -> DataFrame:
                 words = [(text or "").split() for text in batch["text"].slice(start, 256).to_pylist()]
                 sizes += map(len, words)
                 if topics:
-                    found += model.value.topics(np.array([word_places(w) for w in words])).tolist()
+                    found.append(model.value.topics(np.array([word_places(w) for w in words])))
             columns, names = [*batch.columns, pa.array(sizes, pa.int64())], [*batch.schema.names, "n_tokens"]
             if topics:
-                columns.append(pa.array(["none" if k < 0 else f"topic{k}" for k in found], pa.string()))
+                columns.append(_topic_names(np.concatenate([np.zeros(0, int), *found])))
                 names.append("topic")
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -161,6 +187,22 @@ def with_topic_and_tokens(docs: DataFrame) -> DataFrame:
     return kept.mapInArrow(describe, StructType([*kept.schema.fields, *added]))
 
 
+def counts_with_topic(counts: DataFrame, model: TopicModel) -> DataFrame:
+    """What ``with_topic_and_tokens`` adds, from ``word_counts`` instead of texts."""
+    shared = counts.sparkSession.sparkContext.broadcast(model)
+    schema = counts.drop("places").schema
+    kept = schema.names
+
+    def describe(batches):
+        for batch in (b for b in batches if b.num_rows):
+            matrix = _matrix(batch)
+            added = [pa.array(matrix.sum(axis=1).astype(np.int64)), _topic_names(shared.value.topics(matrix))]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *added], names=[*kept, "n_tokens", "topic"])
+
+    return counts.mapInArrow(describe, StructType(
+        [*schema.fields, StructField("n_tokens", LongType()), StructField("topic", StringType())]))
+
+
 def rake(tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], total: float,
          rounds: int = 500) -> np.ndarray:
     """The sampling probability of each cell.
@@ -229,9 +271,14 @@ def sampling_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]]
     gives an empty one.
     """
     shared_dir(docs.sparkSession)
-    described = with_topic_and_tokens(docs)
+    if "topic" in docs.columns:
+        described = weighed = with_topic_and_tokens(docs)
+    else:
+        counts = word_counts(docs.select("source", "lang", "text"))
+        model = fit_counts(counts)
+        described, weighed = with_topic_and_tokens(docs, model), counts_with_topic(counts, model)
     keys = {m: F.coalesce(F.col(m).cast("string"), F.lit(NONE)) for m in MARGINS}
-    cells = described.groupBy(*(key.alias(m) for m, key in keys.items())).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
+    cells = weighed.groupBy(*(key.alias(m) for m, key in keys.items())).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     count, total = cells.agg(F.count(F.lit(1)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     shares = {m: target_shares(cells, m, (targets or {}).get(m)) for m in MARGINS}
     if count <= LOCAL_CELLS:

@@ -7,6 +7,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridwalk.llm import mixing
 from gridwalk.llm.contamination import drop_contaminated, find_contained_items
@@ -165,6 +166,21 @@ def test_topics_group_texts_by_their_words(spark):
     assert len(fit_topics(docs.limit(0)).centres) == 0
 
 
+def test_mixing_reads_each_text_twice(spark):
+    """Once to learn from it and once to describe it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def text(k):
+        read.add(1)
+        return f"word{k % 7} and word{k % 5}" if k else None
+
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("en").alias("lang"),
+                                   F.udf(text, "string")("id").alias("text"))
+    rows = sampling_probabilities(docs).select("n_tokens", "topic").collect()
+    assert read.value == 200 and len(rows) == 100 and sum(r.n_tokens for r in rows) == 297
+    assert [r.topic for r in rows if not r.n_tokens] == ["none"]
+
+
 def test_topics_are_fitted_on_every_text(spark):
     docs = spark.range(15_000).selectExpr("concat('word', id) text")
     texts = sum(word_places([f"word{i}"]) for i in range(15_000))
